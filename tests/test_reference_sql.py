@@ -1,0 +1,53 @@
+"""Every job with reference SQL returns the same bag of rows as DuckDB."""
+
+import pytest
+
+from compare import assert_same_bag
+from conftest import data_dir
+from tickerpulse.plans import post_jobs, ranking_jobs, topic_jobs, warehouse_jobs
+from tickerpulse.plans.reference_sql import reference_queries
+
+JOBS = {
+    "eligible_posts": post_jobs.eligible_posts,
+    "ticker_mentions": post_jobs.ticker_mentions,
+    "recent_posts_per_ticker": post_jobs.recent_posts_per_ticker,
+    "mask_post_text": post_jobs.mask_post_text,
+    "lexicon_label_probabilities": post_jobs.lexicon_label_probabilities,
+    "label_counts_per_stock": ranking_jobs.label_counts_per_stock,
+    "lexicon_sentiment_ranking": ranking_jobs.lexicon_sentiment_ranking,
+    "unmatched_basket_stocks": post_jobs.unmatched_basket_stocks,
+    "daily_mention_counts": post_jobs.daily_mention_counts,
+    "mention_share_by_sector": post_jobs.mention_share_by_sector,
+    "ticker_cooccurrence": post_jobs.ticker_cooccurrence,
+    "top_mentioned_tickers": post_jobs.top_mentioned_tickers,
+    "dedupe_posts": post_jobs.dedupe_posts,
+    "latest_post_versions": post_jobs.latest_post_versions,
+    "late_post_report": post_jobs.late_post_report,
+    "resolve_quote_chains": post_jobs.resolve_quote_chains,
+    "parse_screener": post_jobs.parse_screener,
+    "select_stock_basket": post_jobs.select_stock_basket,
+    "human_label_majority": ranking_jobs.human_label_majority,
+    "sentiment_distribution_by_day": warehouse_jobs.sentiment_distribution_by_day,
+    "country_sentiment_summary": warehouse_jobs.country_sentiment_summary,
+    "rank_changes_day_over_day": warehouse_jobs.rank_changes_day_over_day,
+    "top_ranked_per_day": warehouse_jobs.top_ranked_per_day,
+    "upsert_daily_scores": warehouse_jobs.upsert_daily_scores,
+    "rolling_sentiment_7d": warehouse_jobs.rolling_sentiment_7d,
+    "shape_warehouse_rows": warehouse_jobs.shape_warehouse_rows,
+    "validate_lake_snapshot": warehouse_jobs.validate_lake_snapshot,
+    "score_sentiment_table": warehouse_jobs.score_sentiment_table,
+    "read_topic_values": topic_jobs.read_topic_values,
+    "duplicate_message_report": topic_jobs.duplicate_message_report,
+    "human_label_ranking": ranking_jobs.human_label_ranking,
+}
+
+
+def test_every_reference_query_has_a_job():
+    assert set(reference_queries()) == set(JOBS)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, name, scale):
+    base = data_dir(scale)
+    assert_same_bag(JOBS[name](spark, base), base, reference_queries()[name])

@@ -29,7 +29,8 @@ from tickerpulse.sources.screener import stock_descriptors
 RANKING_COLUMNS = ("Symbol", "Name", "Market_Cap_B", "Country", "Sector", "Indutry", "data", "score", "R")
 
 
-def kept_posts(run_posts: DataFrame, keys: SymbolKeys, run_keys: list[str], k: int) -> DataFrame:
+def kept_posts(run_posts: DataFrame, keys: SymbolKeys, run_keys: list[str], k: int,
+               carry: tuple[str, ...] = ()) -> DataFrame:
     """(run keys, Symbol, id, created_at, text, pos): the k newest posts per run and ticker.
 
     ``run_posts`` holds (run keys, id, text, created_at) of eligible posts,
@@ -45,7 +46,7 @@ def kept_posts(run_posts: DataFrame, keys: SymbolKeys, run_keys: list[str], k: i
     if not run_keys and keys.count * k <= MAX_BROADCAST_SYMBOLS:
         # One run keeps at most k posts per listed symbol: a bounded set.
         kept = F.broadcast(kept)
-    texts = run_posts.select(*run_keys, "id", "text")
+    texts = run_posts.select(*run_keys, "id", "text", *carry)
     return kept.join(texts, [*run_keys, "id"]).dropDuplicates([*run_keys, "Symbol", "id"])
 
 
