@@ -62,28 +62,29 @@ def _text_features(df: DataFrame, text_col: str) -> DataFrame:
     return df.withColumn("_lex_neg", neg).withColumn("_lex_pos", pos).withColumn("_text", F.lower(F.col(text_col)))
 
 
-def text_classifier_pipeline(num_features: int = 1 << 14, reg: float = 0.01, max_iter: int = 100):
-    """Tokens and token pairs, hashed and IDF-weighted, plus the two word-list
-    counts, into a multinomial logistic regression."""
+def text_classifier_pipeline(hashed_features: int = 0, reg: float = 0.0, max_iter: int = 100):
+    """A multinomial logistic regression over the two word-list counts of the
+    masked text, optionally with hashed word counts.
+
+    On the human labels, the word counts alone generalise best: hashed words
+    add thousands of weights that a few thousand labels cannot pin down, and
+    held-out accuracy drops.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, VectorAssembler
-
-    tok = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\s]+", gaps=False,
-                         toLowercase=True)
-    words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern="[a-z]+", gaps=False,
-                           toLowercase=True)
-    pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
-    tf1 = HashingTF(inputCol="_tokens", outputCol="_tf1", numFeatures=num_features)
-    tf2 = HashingTF(inputCol="_pairs", outputCol="_tf2", numFeatures=num_features)
-    idf1 = IDF(inputCol="_tf1", outputCol="_idf1")
-    idf2 = IDF(inputCol="_tf2", outputCol="_idf2")
-    assemble = VectorAssembler(inputCols=["_idf1", "_idf2", "_lex_neg", "_lex_pos"], outputCol="_features")
-    lr = LogisticRegression(featuresCol="_features", labelCol="_target", family="multinomial",
-                            regParam=reg, elasticNetParam=0.0, maxIter=max_iter,
-                            probabilityCol="_probability", predictionCol="_prediction",
-                            rawPredictionCol="_raw")
-    return Pipeline(stages=[tok, words, pairs, tf1, tf2, idf1, idf2, assemble, lr])
+    from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
+
+    stages = []
+    inputs = ["_lex_neg", "_lex_pos"]
+    if hashed_features:
+        stages.append(RegexTokenizer(inputCol="_text", outputCol="_words", pattern="[a-z]+", gaps=False))
+        stages.append(HashingTF(inputCol="_words", outputCol="_tf", numFeatures=hashed_features))
+        inputs.append("_tf")
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="_features"))
+    stages.append(LogisticRegression(featuresCol="_features", labelCol="_target", family="multinomial",
+                                     regParam=reg, maxIter=max_iter, probabilityCol="_probability",
+                                     predictionCol="_prediction", rawPredictionCol="_raw"))
+    return Pipeline(stages=stages)
 
 
 def fit_text_classifier(examples: DataFrame, text_col: str = "masked_text", target_col: str = "label"):
