@@ -60,10 +60,13 @@ def committed_offsets(spark: SparkSession, root: str, group: str) -> tuple[DataF
 
 
 def drain_records(spark: SparkSession, records: DataFrame, root: str, group: str,
-                  topics: tuple[str, ...], before=None) -> tuple[DataFrame, int, str]:
+                  topics: tuple[str, ...], before=None, commit: bool = True) -> tuple[DataFrame, int, str]:
     """Land the group's unread records of ``topics``; returns (landed rows, count, run id).
 
     ``before`` limits the drain to records published before that instant.
+    ``commit=False`` lands without committing, as a drain that stops before
+    its commit does; the next drain lands the same records again under the
+    same run id, replacing them.
     """
     committed, version = committed_offsets(spark, root, group)
     marks = committed.collect()  # one row per topic partition
@@ -85,7 +88,7 @@ def drain_records(spark: SparkSession, records: DataFrame, root: str, group: str
 
     advanced = landed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
     n = landed.count()
-    if n:
+    if n and commit:
         merged = (committed.join(advanced.withColumnRenamed("next_offset", "_new"),
                                  ["topic", "partition"], "full")
                   .select("topic", "partition",
