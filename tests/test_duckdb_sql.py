@@ -1,11 +1,11 @@
-"""Every job with reference SQL returns the same bag of rows as DuckDB."""
+"""Every job with DuckDB SQL returns the same bag of rows as DuckDB."""
 
 import pytest
 
 from compare import assert_same_bag
 from conftest import data_dir
 from tickerpulse.plans import post_jobs, ranking_jobs, topic_jobs, warehouse_jobs
-from tickerpulse.plans.reference_sql import reference_queries
+from tickerpulse.plans.duckdb_sql import duckdb_queries
 
 JOBS = {
     "eligible_posts": post_jobs.eligible_posts,
@@ -42,12 +42,12 @@ JOBS = {
 }
 
 
-def test_every_reference_query_has_a_job():
-    assert set(reference_queries()) == set(JOBS)
+def test_every_duckdb_query_has_a_job():
+    assert set(duckdb_queries()) == set(JOBS)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_duckdb_sql(spark, name, scale):
     base = data_dir(scale)
-    assert_same_bag(JOBS[name](spark, base), base, reference_queries()[name])
+    assert_same_bag(JOBS[name](spark, base), base, duckdb_queries()[name])

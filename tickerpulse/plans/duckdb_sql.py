@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: the same queries, stated independently, for checking.
+"""The same queries stated independently as DuckDB SQL, for checking the Spark jobs.
 
 Each constant is one SELECT over the input tables registered as views under
 their own names (posts, screener, post_labels, topic_records, lake_snapshot,
@@ -347,7 +347,7 @@ scored AS (
 SELECT *, row_number() OVER (ORDER BY score DESC, Symbol)::BIGINT AS R FROM scored"""
 
 
-def reference_queries() -> dict[str, str]:
+def duckdb_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
         "eligible_posts": ELIGIBLE_POSTS_SQL,
