@@ -30,6 +30,23 @@ def newest_first(created_at: str = "created_at", post_id: str = "id"):
     return [F.col(created_at).desc(), id_number(F.col(post_id)).desc()]
 
 
+def newest_k(pairs: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """The k newest distinct posts per key, with ``pos`` 1..k (1 is the newest).
+
+    ``pairs`` may hold repeated rows of a post.  Copies of one post share a
+    ``dense_rank``, so the limit ``dense_rank <= k`` keeps every copy of the k
+    newest posts and nothing else.  Spark applies that limit inside each task
+    before the shuffle (a partial group limit), so a hot key ships at most k
+    posts' copies per task instead of all its mentions.  Repeats are dropped
+    after the shuffle, on at most k posts per key, and numbered.
+    """
+    order = newest_first()
+    w = Window.partitionBy(*keys).orderBy(*order)
+    limited = (pairs.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= k)
+               .drop("_rank").dropDuplicates([*keys, "id"]))
+    return limited.withColumn("pos", F.row_number().over(w).cast("bigint"))
+
+
 def recent_posts_per_ticker(posts: DataFrame, screener: DataFrame, as_of,
                             lookback: dt.timedelta = DEFAULT_LOOKBACK,
                             lag: dt.timedelta = DEFAULT_LAG,
@@ -37,13 +54,9 @@ def recent_posts_per_ticker(posts: DataFrame, screener: DataFrame, as_of,
                             keys: SymbolKeys | None = None) -> DataFrame:
     """(Symbol, id, created_at, pos) for the k newest eligible posts of each ticker."""
     keys = keys or symbol_keys(screener)
-    candidates = (mention_pairs(window_posts(posts, as_of, lookback, lag, language)
-                                .select("id", "text", "created_at"), keys)
-                  .dropDuplicates(["Symbol", "id"]))
-    w = Window.partitionBy("Symbol").orderBy(*newest_first())
-    return (candidates.withColumn("pos", F.row_number().over(w).cast("bigint"))
-            .where(F.col("pos") <= k)
-            .select("Symbol", "id", "created_at", "pos"))
+    candidates = mention_pairs(window_posts(posts, as_of, lookback, lag, language)
+                               .select("id", "text", "created_at"), keys)
+    return newest_k(candidates, ["Symbol"], k).select("Symbol", "id", "created_at", "pos")
 
 
 def kept_posts_with_text(posts: DataFrame, kept: DataFrame, as_of,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.numbers import id_number, label_score
@@ -21,7 +21,7 @@ from tickerpulse.functions.text import mask_text
 from tickerpulse.operators.mentions import MAX_BROADCAST_SYMBOLS, SymbolKeys, mention_pairs, symbol_keys
 from tickerpulse.operators.posts import (DAY, DEFAULT_LAG, DEFAULT_LANGUAGE, DEFAULT_LOOKBACK,
                                          day_start, qualifying, utc, utc_day, window_posts)
-from tickerpulse.operators.search import DEFAULT_K, newest_first
+from tickerpulse.operators.search import DEFAULT_K, newest_k
 from tickerpulse.operators.votes import label_counts, plurality_vote, rank_rows
 from tickerpulse.scoring.model import LexiconScorer
 from tickerpulse.sources.screener import stock_descriptors
@@ -37,12 +37,9 @@ def kept_posts(run_posts: DataFrame, keys: SymbolKeys, run_keys: list[str], k: i
     repeats allowed.  Texts are joined back after the limit, so the mention
     explode carries only ids and timestamps.
     """
-    pairs = (mention_pairs(run_posts.select(*run_keys, "id", "text", "created_at"), keys,
-                           extra_cols=(*run_keys, "created_at"))
-             .dropDuplicates([*run_keys, "Symbol", "id"]))
-    w = Window.partitionBy(*run_keys, "Symbol").orderBy(*newest_first())
-    kept = (pairs.withColumn("pos", F.row_number().over(w).cast("bigint"))
-            .where(F.col("pos") <= k))
+    pairs = mention_pairs(run_posts.select(*run_keys, "id", "text", "created_at"), keys,
+                          extra_cols=(*run_keys, "created_at"))
+    kept = newest_k(pairs, [*run_keys, "Symbol"], k)
     if not run_keys and keys.count * k <= MAX_BROADCAST_SYMBOLS:
         # One run keeps at most k posts per listed symbol: a bounded set.
         kept = F.broadcast(kept)
