@@ -78,3 +78,24 @@ def test_classifier_meets_accuracy_on_held_out_posts(spark):
     held = R.fit_sentiment_scorer(spark, data_dir("sf0.01"))
     rows = held.collect()
     assert rows and sum(r["label"] == r["predicted"] for r in rows) / len(rows) >= 0.65
+
+
+def test_score_history_merge_is_idempotent_and_keyed(spark, scratch):
+    from tickerpulse.plans import warehouse_jobs
+    base = data_dir("sf0.001")
+    path = f"{scratch}/history"
+    full = warehouse_jobs.upsert_daily_scores(spark, base)
+    days = sorted(r["load_date"] for r in full.select("load_date").distinct().collect())
+    warehouse_jobs.upsert_daily_scores(spark, base, path, days=days[: len(days) // 2])
+    warehouse_jobs.upsert_daily_scores(spark, base, path, days=days[len(days) // 2:])
+    once = warehouse_jobs.upsert_daily_scores(spark, base, path, days=days[:1])
+    assert bag(once.collect()) == bag(full.collect())
+
+
+def test_stock_dimension_merge_in_any_order(spark, scratch):
+    from tickerpulse.plans import topic_jobs
+    base = data_dir("sf0.001")
+    direct = topic_jobs.latest_stock_rows(spark, base)
+    topic_jobs.latest_stock_rows(spark, base, f"{scratch}/dim")
+    again = topic_jobs.latest_stock_rows(spark, base, f"{scratch}/dim")
+    assert bag(again.collect()) == bag(direct.collect())

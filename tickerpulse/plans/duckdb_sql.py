@@ -256,12 +256,15 @@ SELECT post_id, votes::BIGINT AS votes,
   CASE WHEN same_n > 1 THEN NULL ELSE label END AS majority, (n / votes)::DOUBLE AS agreement
 FROM ranked WHERE k = 1"""
 
-_DAY_SCORES = """
+_SCORE = "CASE data WHEN 'Positive' THEN 1 WHEN 'Neutral' THEN 0 WHEN 'Negative' THEN -1 END"
+_DAY_SCORES = f"""
 day_scores AS (
   SELECT load_date, Symbol,
-    max(CASE data WHEN 'Positive' THEN 1 WHEN 'Neutral' THEN 0 WHEN 'Negative' THEN -1 END) AS score,
-    max(Market_Cap_B) AS Market_Cap_B
-  FROM sentiment_loads WHERE data IS NOT NULL GROUP BY ALL
+    max({_SCORE}) AS score,
+    max(Market_Cap_B) AS Market_Cap_B,
+    arg_max_null(Sector, ({_SCORE}, coalesce(Sector, ''))) FILTER (WHERE data IS NOT NULL) AS Sector,
+    arg_max_null(Country, ({_SCORE}, coalesce(Country, ''))) FILTER (WHERE data IS NOT NULL) AS Country
+  FROM sentiment_loads GROUP BY load_date, Symbol HAVING count(data) > 0
 ),
 ranks AS (
   SELECT *, row_number() OVER (PARTITION BY load_date ORDER BY score DESC, Symbol)::BIGINT AS R
@@ -273,11 +276,15 @@ SELECT load_date, data, count(*)::BIGINT AS n_rows, count(DISTINCT Symbol)::BIGI
 FROM sentiment_loads GROUP BY ALL"""
 
 COUNTRY_SENTIMENT_SUMMARY_SQL = f"""
-WITH {_DAY_SCORES},
-c AS (SELECT DISTINCT load_date, Symbol, Country FROM sentiment_loads WHERE data IS NOT NULL)
-SELECT c.Country, count(*) FILTER (WHERE score = 1)::BIGINT AS positive,
+WITH {_DAY_SCORES}
+SELECT Country, count(*) FILTER (WHERE score = 1)::BIGINT AS positive,
   count(*) FILTER (WHERE score = 0)::BIGINT AS neutral, count(*) FILTER (WHERE score = -1)::BIGINT AS negative
-FROM ranks r JOIN c USING (load_date, Symbol) GROUP BY ALL"""
+FROM ranks GROUP BY Country"""
+
+SECTOR_SENTIMENT_BY_DAY_SQL = f"""
+WITH {_DAY_SCORES}
+SELECT load_date, Sector, count(*)::BIGINT AS symbols, avg(score)::DOUBLE AS avg_score
+FROM ranks GROUP BY load_date, Sector"""
 
 RANK_CHANGES_DAY_OVER_DAY_SQL = f"""
 WITH {_DAY_SCORES}
@@ -371,6 +378,7 @@ def duckdb_queries() -> dict[str, str]:
         "human_label_majority": HUMAN_LABEL_MAJORITY_SQL,
         "sentiment_distribution_by_day": SENTIMENT_DISTRIBUTION_BY_DAY_SQL,
         "country_sentiment_summary": COUNTRY_SENTIMENT_SUMMARY_SQL,
+        "sector_sentiment_by_day": SECTOR_SENTIMENT_BY_DAY_SQL,
         "rank_changes_day_over_day": RANK_CHANGES_DAY_OVER_DAY_SQL,
         "top_ranked_per_day": TOP_RANKED_PER_DAY_SQL,
         "upsert_daily_scores": UPSERT_DAILY_SCORES_SQL,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from tickerpulse.session import use_utc, work_folder
 from tickerpulse.sources import tables
 from tickerpulse.sources import topics as TP
 from tickerpulse.sources.drain import drain_records
+from tickerpulse.sources.versioned import read_current, write_version
 
 STOCK_ATTRIBUTES = ("Name", "Market_Cap", "Country", "Sector", "Industry")
 LAKE_COLUMNS = ("Symbol", "data", "Name", "Market_Cap", "Country", "Sector", "Indutry")
@@ -81,23 +81,16 @@ def latest_stock_rows(spark: SparkSession, base_dir: str, table_path: str | None
     fresh = latest_rows(_stock_messages(tables.topic_records(spark, base_dir)))
     if not table_path:
         return fresh
-    from tickerpulse.sources.drain import _exists
-    path = table_path.rstrip("/")
-    current = None
-    if _exists(spark, f"{path}/_CURRENT"):
-        version = spark.read.text(f"{path}/_CURRENT").first()[0]
-        current = spark.read.parquet(f"{path}/{version}")
+    current = read_current(spark, table_path)
     merged = fresh
     if current is not None:
-        both = (current.select(*fresh.columns, F.lit(-1).alias("partition"), F.lit(-1).alias("offset"))
-                .unionByName(fresh.select(*fresh.columns, F.lit(0).alias("partition"), F.lit(0).alias("offset"))))
-        fields = [c for c in fresh.columns if c not in ("Symbol",)]
-        pick = F.max_by(F.struct(*fields), F.struct("updated_at", "partition", "offset"))
-        merged = both.groupBy("Symbol").agg(pick.alias("r")).select("Symbol", *[F.col(f"r.{c}").alias(c) for c in fields])
-    version = f"v{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
-    merged.write.mode("overwrite").parquet(f"{path}/{version}")
-    spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{path}/_CURRENT")
-    return spark.read.parquet(f"{path}/{version}")
+        tagged = (current.select(*fresh.columns).withColumn("_new", F.lit(0))
+                  .unionByName(fresh.withColumn("_new", F.lit(1))))
+        fields = [c for c in fresh.columns if c != "Symbol"]
+        pick = F.max_by(F.struct(*fields), F.struct("updated_at", "_new"))
+        merged = tagged.groupBy("Symbol").agg(pick.alias("r")).select(
+            "Symbol", *[F.col(f"r.{c}").alias(c) for c in fields])
+    return write_version(merged, table_path)
 
 
 def stock_dimension_history(spark: SparkSession, base_dir: str) -> DataFrame:

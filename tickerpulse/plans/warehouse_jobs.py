@@ -19,6 +19,7 @@ from tickerpulse.operators.votes import array_plurality, rank_rows
 from tickerpulse.scoring import lexicon
 from tickerpulse.session import use_utc, work_folder
 from tickerpulse.sources import tables
+from tickerpulse.sources.versioned import merge_by_key
 
 # The declared schema the classify stage binds snapshot columns to, by name.
 LAKE_SCHEMA = T.StructType([
@@ -180,12 +181,22 @@ def rank_scores_view(spark: SparkSession, base_dir: str, day=None, work_dir: str
 # --- dashboards over the daily loads ----------------------------------------
 
 def day_scores(loads: DataFrame) -> DataFrame:
-    """Per (load_date, Symbol): the best score among rows with a label, with the
-    day's Sector, Country and greatest cap."""
-    scored = loads.where(F.col("data").isNotNull()).withColumn("_s", strict_label_score(F.col("data")))
-    return (scored.groupBy("load_date", "Symbol")
-            .agg(F.max("_s").alias("score"), F.max_by("Sector", "_s").alias("Sector"),
-                 F.max_by("Country", "_s").alias("Country"), F.max("Market_Cap_B").alias("Market_Cap_B")))
+    """Per (load_date, Symbol) with a labelled row: the day score and descriptors.
+
+    The day score is the best score among the rows with a label.  Sector and
+    Country are those of the row holding it (ties to the greater value, NULL
+    lowest); Market_Cap_B is the greatest cap among all the Symbol's rows of
+    the day, labelled or not.  One aggregation, combined map-side.
+    """
+    labelled = F.col("data").isNotNull()
+    s = F.when(labelled, strict_label_score(F.col("data")))
+    pick = lambda c: F.max_by(F.when(labelled, F.col(c)),
+                              F.when(labelled, F.struct(s, F.coalesce(F.col(c), F.lit("")))))
+    return (loads.groupBy("load_date", "Symbol")
+            .agg(F.max(s).alias("score"), pick("Sector").alias("Sector"), pick("Country").alias("Country"),
+                 F.max("Market_Cap_B").alias("Market_Cap_B"),
+                 F.max(labelled.cast("int")).alias("_labelled"))
+            .where(F.col("_labelled") == 1).drop("_labelled"))
 
 
 def sentiment_distribution_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,19 +247,23 @@ def history_rows(loads: DataFrame) -> DataFrame:
                          score_label(F.col("score")).alias("data"), "Market_Cap_B")
 
 
-def upsert_daily_scores(spark: SparkSession, base_dir: str, history_path: str | None = None) -> DataFrame:
-    """The score history after merging every load date, keyed by (load_date, Symbol).
+def upsert_daily_scores(spark: SparkSession, base_dir: str, history_path: str | None = None,
+                        days: list | None = None) -> DataFrame:
+    """The score history after merging the loads, keyed by (load_date, Symbol).
 
-    With ``history_path``, each run's days replace those days' rows in the
-    history kept there (one partition per load date, dynamic overwrite), so
-    merging a day again changes nothing and other days are untouched.
+    With ``history_path``, the day scores of ``days`` (all load dates when
+    None) are merged into the history kept there: rows of the same
+    (load_date, Symbol) are replaced, new ones inserted and every other row is
+    left alone, so merging a day again changes nothing.
     """
-    rows = history_rows(tables.sentiment_loads(spark, base_dir))
+    loads = tables.sentiment_loads(spark, base_dir)
+    if days is not None:
+        loads = loads.where(F.col("load_date").isin(list(days)))
+    rows = history_rows(loads)
     if not history_path:
         return rows
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_date").parquet(history_path))
-    return spark.read.parquet(history_path).select("load_date", "Symbol", "score", "data", "Market_Cap_B")
+    merged = merge_by_key(spark, rows, history_path, ["load_date", "Symbol"])
+    return merged.select("load_date", "Symbol", "score", "data", "Market_Cap_B")
 
 
 def rolling_sentiment_7d(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -93,12 +93,13 @@ def with_verdict(records: DataFrame) -> DataFrame:
     parsed = _strict_json(F.col("text"))
     is_object = (F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
                  & F.rtrim(F.col("text")).endswith("}"))
-    reason = (F.when(~is_object, F.lit("invalid_json"))
+    reason = (F.when(~F.col("is_object"), F.lit("invalid_json"))
               .when((F.col("topic") == POST_TOPIC) & ~F.coalesce(_field_is_string(parsed, "ticker"), F.lit(False)),
                     F.lit("no_ticker"))
               .when((F.col("topic") == STOCK_TOPIC) & ~F.coalesce(_field_is_string(parsed, "Symbol"), F.lit(False)),
                     F.lit("no_symbol")))
-    return records.withColumn("text", text).withColumn("reason", reason)
+    return (records.withColumn("text", text).withColumn("is_object", is_object)
+            .withColumn("reason", reason.alias("reason")))
 
 
 def quarantine_bad_messages(records: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def quarantine_bad_messages(records: DataFrame) -> DataFrame:
 def usable(records: DataFrame, topic: str) -> DataFrame:
     """Records of ``topic`` that pass validation, with their value as ``text``."""
     return (with_verdict(records.where(F.col("topic") == F.lit(topic)))
-            .where(F.col("reason").isNull()).drop("reason"))
+            .where(F.col("reason").isNull()).drop("reason", "is_object"))
 
 
 def parse_bundles(text: Column) -> Column:
@@ -171,7 +172,7 @@ def topic_run_audit(records: DataFrame) -> DataFrame:
     judged = with_verdict(records)
     parsed = _strict_json(F.col("text"))
     data_kind = F.schema_of_variant(F.variant_get(parsed, "$.data", "variant"))
-    empty = ((F.col("topic") == POST_TOPIC) & F.col("reason").isNull()
+    empty = ((F.col("topic") == POST_TOPIC) & F.col("is_object")
              & (data_kind.isNull() | (data_kind == "VOID")
                 | (F.coalesce(F.array_size(F.try_variant_get(parsed, "$.data", "array<variant>")), F.lit(1)) == 0)))
     return (judged.withColumn("day", utc_day(F.col("timestamp")))
