@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same_bag
 from conftest import data_dir
-from tickerpulse.plans import post_jobs, ranking_jobs, topic_jobs, warehouse_jobs
+from tickerpulse.plans import post_jobs, ranking_jobs, staged, topic_jobs, warehouse_jobs
 from tickerpulse.plans.duckdb_sql import duckdb_queries
 
 JOBS = {
@@ -40,11 +40,25 @@ JOBS = {
     "read_topic_values": topic_jobs.read_topic_values,
     "duplicate_message_report": topic_jobs.duplicate_message_report,
     "human_label_ranking": ranking_jobs.human_label_ranking,
+    "masked_lake_texts": warehouse_jobs.masked_lake_texts,
+    "classify_lake_rows_lexicon": warehouse_jobs.classify_lake_rows_lexicon,
+    "classify_lake_rows": warehouse_jobs.classify_lake_rows,
+    "publish_stock_messages": ranking_jobs.publish_stock_messages,
+    "collect_post_bundles": ranking_jobs.collect_post_bundles,
+    "refresh_late_days": ranking_jobs.refresh_late_days,
+    "daily_lexicon_backfill": ranking_jobs.daily_lexicon_backfill,
+    "daily_sentiment_backfill": ranking_jobs.daily_sentiment_backfill,
+    "sentiment_ranking": ranking_jobs.sentiment_ranking,
+    "staged_lexicon_ranking": staged.staged_lexicon_ranking,
+    "staged_sentiment_ranking": staged.staged_sentiment_ranking,
+    "rank_scores_view": warehouse_jobs.rank_scores_view,
 }
 
 
 def test_every_duckdb_query_has_a_job():
-    assert set(duckdb_queries()) == set(JOBS)
+    streams = {"stream_ticker_mentions", "stream_daily_mention_counts", "stream_dedupe_posts",
+               "stream_daily_post_bundles"}
+    assert set(duckdb_queries()) == set(JOBS) | streams
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])

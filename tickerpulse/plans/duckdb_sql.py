@@ -354,6 +354,118 @@ scored AS (
 SELECT *, row_number() OVER (ORDER BY score DESC, Symbol)::BIGINT AS R FROM scored"""
 
 
+def _lexicon_label(masked: str) -> str:
+    """The word-list label of an already masked text expression."""
+    runs = f"regexp_extract_all(lower({masked}), '[a-z]+')"
+    neg = f"len(list_filter({runs}, lambda x: x IN ({_words(NEGATIVE_WORDS)})))"
+    pos = f"len(list_filter({runs}, lambda x: x IN ({_words(POSITIVE_WORDS)})))"
+    return (f"CASE WHEN {neg} >= 0.5 AND {neg} >= {pos} THEN 'Negative' "
+            f"WHEN 0.5 >= {pos} THEN 'Neutral' ELSE 'Positive' END")
+
+
+MASKED_LAKE_TEXTS_SQL = f"""
+SELECT Symbol, list_transform(data, lambda t: {MASK.format(t='t')}) AS data,
+       Name, Market_Cap, Country, Sector, Indutry
+FROM lake_snapshot"""
+
+CLASSIFY_LAKE_ROWS_LEXICON_SQL = f"""
+WITH rows AS (SELECT row_number() OVER () AS rid, * FROM lake_snapshot),
+pos AS (SELECT rid, unnest(range(1, len(data) + 1)) AS i, data FROM rows),
+lab AS (
+  SELECT rid, i, {_lexicon_label(MASK.format(t='data[i]'))} AS label FROM pos WHERE data[i] IS NOT NULL
+),
+per AS (SELECT rid, label, count(*) AS n, min(i) AS first FROM lab GROUP BY rid, label),
+vote AS (
+  SELECT rid, label FROM per QUALIFY row_number() OVER (PARTITION BY rid ORDER BY n DESC, first) = 1
+)
+SELECT r.Symbol, r.Name, {CAP_B.format(c='r.Market_Cap')} AS Market_Cap_B, r.Country, r.Sector, r.Indutry,
+       v.label AS data
+FROM rows r LEFT JOIN vote v ON r.rid = v.rid"""
+
+PUBLISH_STOCK_MESSAGES_SQL = """
+SELECT nullif(Symbol, '') AS Symbol, nullif(Name, '') AS Name, nullif(Last_Sale, '') AS Last_Sale,
+  TRY_CAST(nullif(Net_Change, '') AS DOUBLE) AS Net_Change, nullif(Pct_Change, '') AS Pct_Change,
+  TRY_CAST(nullif(Market_Cap, '') AS DOUBLE) AS Market_Cap, nullif(Country, '') AS Country,
+  TRY_CAST(nullif(IPO_Year, '') AS DOUBLE) AS IPO_Year, TRY_CAST(nullif(Volume, '') AS BIGINT) AS Volume,
+  nullif(Sector, '') AS Sector, nullif(Industry, '') AS Industry
+FROM screener"""
+
+_BUNDLE_ELEMENT = ("{'text': i.text, 'edit_history_tweet_ids': to_json(i.edit_history_tweet_ids)::VARCHAR, "
+                   "'created_at': strftime(i.created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ'), "
+                   "'id': i.id}")
+
+COLLECT_POST_BUNDLES_SQL = f"""
+WITH {ELIGIBLE}, {SYMBOLS}, {_mentions('eligible_mentions', 'eligible')}, {RECENT},
+info AS (SELECT DISTINCT id, text, edit_history_tweet_ids, created_at FROM posts)
+SELECT r.Symbol AS ticker, list({_BUNDLE_ELEMENT} ORDER BY r.pos) AS data
+FROM recent r JOIN info i ON r.id = i.id
+GROUP BY r.Symbol"""
+
+# Qualifying posts with the day whose run window [D, D+1 - 30 s) holds them.
+_DAILY = f"""
+daily AS (
+  SELECT DISTINCT p.id, p.text, p.created_at, p.ingested_at, p.edit_history_tweet_ids,
+         CAST(p.created_at {UTC} AS DATE) AS day
+  FROM posts p
+  WHERE p.lang = 'en' AND {ORIGINAL.format(p='p')}
+    AND p.created_at {UTC} < CAST(CAST(p.created_at {UTC} AS DATE) + 1 AS TIMESTAMP) - INTERVAL 30 SECOND
+)"""
+
+REFRESH_LATE_DAYS_SQL = f"""
+WITH {_DAILY},
+late AS (SELECT * FROM daily WHERE ingested_at {UTC} >= CAST(day + 1 AS TIMESTAMP)),
+{SYMBOLS[1:]}, {_mentions('late_mentions', 'late')}
+SELECT l.day, count(DISTINCT l.id)::BIGINT AS late_posts, count(DISTINCT m.Symbol)::BIGINT AS symbols
+FROM late l JOIN late_mentions m ON l.id = m.id
+GROUP BY l.day"""
+
+_DAILY_RECENT = f"""
+{_DAILY}, {SYMBOLS}, {_mentions('daily_mentions', 'daily')},
+recent AS (
+  SELECT d.day, m.Symbol, m.id, m.created_at, row_number() OVER (
+      PARTITION BY d.day, m.Symbol ORDER BY m.created_at DESC, m.id::HUGEINT DESC) AS pos
+  FROM daily_mentions m JOIN (SELECT DISTINCT id, day FROM daily) d ON m.id = d.id
+  QUALIFY pos <= 10
+)"""
+
+DAILY_LEXICON_BACKFILL_SQL = f"""
+WITH {_DAILY_RECENT},
+texts AS (SELECT DISTINCT id, text FROM daily),
+kept AS (
+  SELECT r.day, r.Symbol, r.id, r.created_at, {_lexicon_label(MASK.format(t='t.text'))} AS label
+  FROM recent r JOIN texts t ON r.id = t.id
+),
+per_label AS (
+  SELECT day, Symbol, label, count(*) AS n, max((created_at, id::HUGEINT)) AS newest FROM kept GROUP BY ALL
+),
+vote AS (
+  SELECT day, Symbol, label AS data FROM per_label
+  QUALIFY row_number() OVER (PARTITION BY day, Symbol ORDER BY n DESC, newest DESC) = 1
+),
+scored AS (
+  SELECT v.day, v.Symbol, {BLANK.format(c='s.Name')} AS Name,
+    {CAP_B.format(c="TRY_CAST(nullif(s.Market_Cap, '') AS DOUBLE)")} AS Market_Cap_B,
+    {BLANK.format(c='s.Country')} AS Country, {BLANK.format(c='s.Sector')} AS Sector,
+    {BLANK.format(c='s.Industry')} AS Indutry, v.data,
+    (CASE v.data WHEN 'Positive' THEN 1 WHEN 'Neutral' THEN 0 ELSE -1 END)::BIGINT AS score
+  FROM vote v JOIN screener s ON v.Symbol = s.Symbol
+)
+SELECT *, row_number() OVER (PARTITION BY day ORDER BY score DESC, Symbol)::BIGINT AS R FROM scored"""
+
+STREAM_DAILY_POST_BUNDLES_SQL = f"""
+WITH {_DAILY_RECENT}
+SELECT r.day, r.Symbol AS ticker, list({_BUNDLE_ELEMENT} ORDER BY r.pos) AS data
+FROM recent r JOIN (SELECT DISTINCT id, text, edit_history_tweet_ids, created_at FROM daily) i ON r.id = i.id
+GROUP BY r.day, r.Symbol"""
+
+STREAM_DEDUPE_POSTS_SQL = "SELECT DISTINCT id, text, created_at, author_id, lang, ingested_at FROM posts"
+
+RANK_SCORES_VIEW_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY score DESC, Symbol, Name NULLS FIRST, Market_Cap_B NULLS FIRST,
+    Country NULLS FIRST, Sector NULLS FIRST, Indutry NULLS FIRST, data NULLS FIRST)::BIGINT AS R
+FROM ({SCORE_SENTIMENT_TABLE_SQL})"""
+
+
 def duckdb_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -389,4 +501,20 @@ def duckdb_queries() -> dict[str, str]:
         "read_topic_values": READ_TOPIC_VALUES_SQL,
         "duplicate_message_report": DUPLICATE_MESSAGE_REPORT_SQL,
         "human_label_ranking": HUMAN_LABEL_RANKING_SQL,
+        "masked_lake_texts": MASKED_LAKE_TEXTS_SQL,
+        "classify_lake_rows_lexicon": CLASSIFY_LAKE_ROWS_LEXICON_SQL,
+        "classify_lake_rows": CLASSIFY_LAKE_ROWS_LEXICON_SQL,
+        "publish_stock_messages": PUBLISH_STOCK_MESSAGES_SQL,
+        "collect_post_bundles": COLLECT_POST_BUNDLES_SQL,
+        "refresh_late_days": REFRESH_LATE_DAYS_SQL,
+        "daily_lexicon_backfill": DAILY_LEXICON_BACKFILL_SQL,
+        "daily_sentiment_backfill": DAILY_LEXICON_BACKFILL_SQL,
+        "sentiment_ranking": LEXICON_SENTIMENT_RANKING_SQL,
+        "staged_lexicon_ranking": LEXICON_SENTIMENT_RANKING_SQL,
+        "staged_sentiment_ranking": LEXICON_SENTIMENT_RANKING_SQL,
+        "stream_ticker_mentions": TICKER_MENTIONS_SQL,
+        "stream_daily_mention_counts": DAILY_MENTION_COUNTS_SQL,
+        "stream_dedupe_posts": STREAM_DEDUPE_POSTS_SQL,
+        "stream_daily_post_bundles": STREAM_DAILY_POST_BUNDLES_SQL,
+        "rank_scores_view": RANK_SCORES_VIEW_SQL,
     }

@@ -155,8 +155,13 @@ def score_sentiment_table(spark: SparkSession, base_dir: str, day=None, work_dir
     return spark.read.parquet(path)
 
 
+# After score and Symbol, the remaining columns order rows of one Symbol
+# with equal score, so that R never depends on file or task order.
+TIE_ORDER = ("Name", "Market_Cap_B", "Country", "Sector", "Indutry", "data")
+
+
 def create_ranking_view(spark: SparkSession, scores_path: str, view: str = "sentiment_ranking_view",
-                        order_extra: tuple[str, ...] = ()) -> DataFrame:
+                        order_extra: tuple[str, ...] = TIE_ORDER) -> DataFrame:
     """Drop the ranking view if present and create it over the scores table.
 
     The view reads the table's files when queried, so a later overwrite of the
