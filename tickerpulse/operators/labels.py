@@ -20,12 +20,27 @@ def canonical_label(label):
 
 def annotator_votes(post_labels: DataFrame) -> DataFrame:
     """One vote per (post, annotator): the latest canonical label, ties to the
-    alphabetically first."""
+    alphabetically first.
+
+    The three labels are in alphabetical order, so (time, label) packs into one
+    number, ``micros * 4 + (3 - label index)``, whose maximum picks the vote:
+    a plain numeric max that Spark runs as a map-side combined hash
+    aggregation.
+    """
+    code = None
+    for i, name in enumerate(LABELS):
+        code = (F.when(F.col("label") == name, F.lit(i)) if code is None
+                else code.when(F.col("label") == name, F.lit(i)))
     votes = (post_labels.select("post_id", "annotator_id", "labelled_at",
                                 canonical_label(F.col("label")).alias("label"))
              .where(F.col("label").isNotNull()))
-    pick = F.min_by(F.col("label"), F.struct((-F.unix_micros("labelled_at")).alias("t"), F.col("label")))
-    return votes.groupBy("post_id", "annotator_id").agg(pick.alias("label"))
+    key = F.unix_micros("labelled_at") * F.lit(4) + (F.lit(3) - code)
+    best = votes.groupBy("post_id", "annotator_id").agg(F.max(key).alias("_k"))
+    picked = F.lit(3) - F.pmod(F.col("_k"), F.lit(4))
+    label = None
+    for i, name in enumerate(LABELS):
+        label = (F.when(picked == i, F.lit(name)) if label is None else label.when(picked == i, F.lit(name)))
+    return best.select("post_id", "annotator_id", label.alias("label"))
 
 
 def human_label_majority(post_labels: DataFrame) -> DataFrame:

@@ -102,17 +102,28 @@ def window_posts(posts: DataFrame, as_of, lookback: dt.timedelta = DEFAULT_LOOKB
     return qualifying(posts.where(in_window(F.col("created_at"), start, end)), language)
 
 
+def distinct_posts(posts: DataFrame) -> DataFrame:
+    """Posts (or a projection of them) with repeats removed.
+
+    Rows that share an id are identical copies, so dropping identical rows
+    leaves one row per id.  Grouping on the columns themselves plans as a
+    hash aggregation, combined map-side, instead of the sort that keeping
+    the first row per id would need for text columns.
+    """
+    return posts.distinct()
+
+
 def eligible_posts(posts: DataFrame, as_of, lookback: dt.timedelta = DEFAULT_LOOKBACK,
                    lag: dt.timedelta = DEFAULT_LAG, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """One row per distinct id of the run's window: id, text, created_at, author_id."""
     return (window_posts(posts, as_of, lookback, lag, language)
             .select("id", "text", "created_at", "author_id")
-            .dropDuplicates(["id"]))
+            .transform(distinct_posts))
 
 
 def dedupe_posts(posts: DataFrame) -> DataFrame:
     """One row per post id, all columns.  Repeats of an id are identical rows."""
-    return posts.dropDuplicates(["id"])
+    return distinct_posts(posts)
 
 
 def latest_post_versions(posts: DataFrame) -> DataFrame:
@@ -151,7 +162,7 @@ def pointer_edges(posts: DataFrame) -> DataFrame:
     return (posts.select("id", F.get(pointing, 0).alias("ref"))
             .where(F.col("ref").isNotNull())
             .select("id", F.col("ref.id").alias("target"))
-            .dropDuplicates(["id"]))
+            .transform(distinct_posts))
 
 
 def resolve_quote_chains(posts: DataFrame, max_rounds: int = 64) -> DataFrame:

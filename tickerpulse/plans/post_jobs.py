@@ -61,7 +61,7 @@ def resolve_quote_chains(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mask_post_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct post with mentions and links masked."""
-    posts = tables.posts(spark, base_dir).select("id", "text").dropDuplicates(["id"])
+    posts = P.distinct_posts(tables.posts(spark, base_dir).select("id", "text"))
     return posts.select("id", mask_text(F.col("text")).alias("masked_text"))
 
 

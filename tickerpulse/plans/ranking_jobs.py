@@ -33,7 +33,7 @@ def human_label_majority(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _labelled_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     majority = majority_of(tables.post_labels(spark, base_dir)).where(F.col("majority").isNotNull())
-    posts = tables.posts(spark, base_dir).select("id", "text").dropDuplicates(["id"])
+    posts = P.distinct_posts(tables.posts(spark, base_dir).select("id", "text"))
     return (posts.join(majority.select(F.col("post_id").alias("id"), F.col("majority").alias("label")), "id")
             .select("id", mask_text(F.col("text")).alias("masked_text"), "label"))
 
@@ -77,7 +77,7 @@ def classify_posts(spark: SparkSession, base_dir: str, scorer=None, model_path:
     classifier is trained on the human labels first.
     """
     model = _scorer(spark, base_dir, scorer, model_path)
-    posts = tables.posts(spark, base_dir).select("id", "text").dropDuplicates(["id"])
+    posts = P.distinct_posts(tables.posts(spark, base_dir).select("id", "text"))
     masked = posts.select("id", mask_text(F.col("text")).alias("masked_text"))
     return model.score(masked, "masked_text").select("id", "p_negative", "p_neutral", "p_positive", "label")
 
