@@ -52,6 +52,16 @@ JOBS = {
     "staged_lexicon_ranking": staged.staged_lexicon_ranking,
     "staged_sentiment_ranking": staged.staged_sentiment_ranking,
     "rank_scores_view": warehouse_jobs.rank_scores_view,
+    "quarantine_bad_messages": topic_jobs.quarantine_bad_messages,
+    "decode_post_bundles": topic_jobs.decode_post_bundles,
+    "decode_stock_messages": topic_jobs.decode_stock_messages,
+    "flatten_post_bundles": topic_jobs.flatten_post_bundles,
+    "topic_run_audit": topic_jobs.topic_run_audit,
+    "latest_stock_rows": topic_jobs.latest_stock_rows,
+    "stock_dimension_history": topic_jobs.stock_dimension_history,
+    "land_lake_snapshot": topic_jobs.land_lake_snapshot,
+    "resume_topic_drain": topic_jobs.resume_topic_drain,
+    "approx_top_mentioned_tickers": post_jobs.approx_top_mentioned_tickers,
 }
 
 
@@ -66,3 +76,17 @@ def test_every_duckdb_query_has_a_job():
 def test_job_matches_duckdb_sql(spark, name, scale):
     base = data_dir(scale)
     assert_same_bag(JOBS[name](spark, base), base, duckdb_queries()[name])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_distinct_author_estimates_within_tolerance(spark, scale):
+    base = data_dir(scale)
+    got = {r["Symbol"]: r["authors"] for r in post_jobs.approx_distinct_authors_per_ticker(spark, base).collect()}
+    from compare import duckdb_rows as rows_of
+    from tickerpulse.plans.duckdb_sql import SYMBOLS, _mentions
+    sql = (f"WITH {SYMBOLS}, {_mentions('mentions', 'posts')} "
+           "SELECT m.Symbol, count(DISTINCT p.author_id) FROM mentions m JOIN posts p ON m.id = p.id GROUP BY 1")
+    _, exact = rows_of(base, sql)
+    assert set(got) == {s for s, _ in exact}
+    for symbol, n in exact:
+        assert abs(got[symbol] - n) <= 0.05 * n, (symbol, got[symbol], n)

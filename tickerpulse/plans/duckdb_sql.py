@@ -466,6 +466,149 @@ SELECT *, row_number() OVER (ORDER BY score DESC, Symbol, Name NULLS FIRST, Mark
 FROM ({SCORE_SENTIMENT_TABLE_SQL})"""
 
 
+# Topic records with their text, the text with bare NaN tokens as null, and the
+# reason a record is set aside (NULL when usable).
+_VERDICT = r"""
+topic_text AS (
+  SELECT topic, "partition", "offset", "timestamp", value, decode(value) AS text,
+         regexp_replace(decode(value), '([:\[,]\s*)NaN(\s*[,}\]])', '\1null\2', 'g') AS cleaned
+  FROM topic_records
+),
+judged AS (
+  SELECT *, json_valid(cleaned) AND rtrim(text) LIKE '%}' AS parses FROM topic_text
+),
+shaped AS (
+  SELECT *, CASE WHEN parses THEN json_type(cleaned) = 'OBJECT' ELSE false END AS is_object FROM judged
+),
+verdict AS (
+  SELECT *,
+    CASE WHEN NOT is_object THEN 'invalid_json'
+         WHEN topic = 'twitter_topic' AND coalesce(json_type(cleaned, '$.ticker'), '') <> 'VARCHAR' THEN 'no_ticker'
+         WHEN topic = 'nasdaq_topic' AND coalesce(json_type(cleaned, '$.Symbol'), '') <> 'VARCHAR' THEN 'no_symbol'
+    END AS reason,
+    CASE WHEN is_object THEN json_type(cleaned, '$.data') END AS data_type,
+    CASE WHEN is_object AND json_type(cleaned, '$.data') = 'ARRAY' THEN json_array_length(cleaned, '$.data') END
+      AS data_len
+  FROM shaped
+)"""
+
+
+def _json_text(doc: str, key: str) -> str:
+    """A JSON field read into a string column: strings as themselves, other values as JSON text."""
+    t = f"json_type({doc}, '$.{key}')"
+    return (f"CASE {t} WHEN 'VARCHAR' THEN json_extract_string({doc}, '$.{key}') WHEN 'NULL' THEN NULL "
+            f"ELSE json_extract({doc}, '$.{key}')::VARCHAR END")
+
+
+def _json_double(key: str) -> str:
+    t = f"json_type(cleaned, '$.{key}')"
+    return (f"CASE WHEN regexp_matches(text, '\"{key}\"\\s*:\\s*NaN\\s*[,}}\\]]') THEN 'NaN'::DOUBLE "
+            f"WHEN {t} IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+            f"THEN CAST(json_extract_string(cleaned, '$.{key}') AS DOUBLE) END")
+
+
+def _json_bigint(key: str) -> str:
+    t = f"json_type(cleaned, '$.{key}')"
+    return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string(cleaned, '$.{key}') AS BIGINT) END")
+
+
+_BUNDLE_FIELDS = ", ".join(f"'{k}': {_json_text('e', k)}" for k in ("text", "edit_history_tweet_ids",
+                                                                      "created_at", "id"))
+_BUNDLES = f"""
+bundles AS (
+  SELECT "partition", "offset", "timestamp", json_extract_string(cleaned, '$.ticker') AS ticker,
+    CASE WHEN data_type = 'ARRAY' THEN list_transform(CAST(json_extract(cleaned, '$.data') AS JSON[]),
+      lambda e: CASE WHEN json_type(e) = 'OBJECT' THEN {{{_BUNDLE_FIELDS}}} END) END AS data
+  FROM verdict WHERE topic = 'twitter_topic' AND reason IS NULL
+)"""
+
+_STOCK_COLUMNS = ", ".join(
+    (_json_double(k) if k in ("Net_Change", "Market_Cap", "IPO_Year")
+     else _json_bigint(k) if k == "Volume" else _json_text("cleaned", k)) + f" AS {k}"
+    for k in ("Symbol", "Name", "Last_Sale", "Net_Change", "Pct_Change", "Market_Cap", "Country",
+              "IPO_Year", "Volume", "Sector", "Industry"))
+_STOCKS = f"""
+stocks AS (
+  SELECT "partition", "offset", "timestamp", value, {_STOCK_COLUMNS}
+  FROM verdict WHERE topic = 'nasdaq_topic' AND reason IS NULL
+)"""
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""
+WITH {_VERDICT}
+SELECT topic, "partition", "offset", text AS value, reason FROM verdict WHERE reason IS NOT NULL"""
+
+DECODE_POST_BUNDLES_SQL = f"""WITH {_VERDICT}, {_BUNDLES} SELECT "partition", "offset", ticker, data FROM bundles"""
+
+DECODE_STOCK_MESSAGES_SQL = f"""
+WITH {_VERDICT}, {_STOCKS}
+SELECT "partition", "offset", Symbol, Name, Last_Sale, Net_Change, Pct_Change, Market_Cap, Country, IPO_Year,
+       Volume, Sector, Industry
+FROM stocks"""
+
+FLATTEN_POST_BUNDLES_SQL = f"""
+WITH {_VERDICT}, {_BUNDLES},
+items AS (SELECT "partition", "offset", ticker, data, unnest(range(1, len(data) + 1)) AS i FROM bundles)
+SELECT "partition", "offset", ticker, i::BIGINT AS pos, data[i].id AS id, data[i].text AS text,
+  CASE WHEN regexp_full_match(data[i].created_at, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}Z')
+       THEN try_strptime(data[i].created_at, '%Y-%m-%dT%H:%M:%S.%gZ') END AS created_at
+FROM items"""
+
+TOPIC_RUN_AUDIT_SQL = f"""
+WITH {_VERDICT}
+SELECT CAST("timestamp" {UTC} AS DATE) AS day, topic, count(*)::BIGINT AS records,
+  count(DISTINCT value)::BIGINT AS distinct_values,
+  count(*) FILTER (WHERE topic = 'twitter_topic' AND is_object
+                   AND (data_type IS NULL OR data_type = 'NULL' OR data_len = 0))::BIGINT AS empty_bundles,
+  count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS bad
+FROM verdict GROUP BY ALL"""
+
+LATEST_STOCK_ROWS_SQL = f"""
+WITH {_VERDICT}, {_STOCKS}
+SELECT Symbol, Name, Last_Sale, Net_Change, Pct_Change, Market_Cap, Country, IPO_Year, Volume, Sector, Industry,
+       "timestamp" AS updated_at
+FROM stocks WHERE Symbol IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY Symbol ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1"""
+
+STOCK_DIMENSION_HISTORY_SQL = f"""
+WITH {_VERDICT}, {_STOCKS},
+firsts AS (
+  SELECT * FROM stocks WHERE Symbol IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY Symbol, value ORDER BY "timestamp", "partition", "offset") = 1
+),
+prev AS (
+  SELECT *, lag("timestamp") OVER w AS p_ts, lag(Name) OVER w AS p_name, lag(Market_Cap) OVER w AS p_cap,
+         lag(Country) OVER w AS p_country, lag(Sector) OVER w AS p_sector, lag(Industry) OVER w AS p_industry
+  FROM firsts WINDOW w AS (PARTITION BY Symbol ORDER BY "timestamp", "partition", "offset")
+),
+starts AS (
+  SELECT * FROM prev
+  WHERE p_ts IS NULL OR NOT (Name IS NOT DISTINCT FROM p_name AND Market_Cap IS NOT DISTINCT FROM p_cap
+    AND Country IS NOT DISTINCT FROM p_country AND Sector IS NOT DISTINCT FROM p_sector
+    AND Industry IS NOT DISTINCT FROM p_industry)
+)
+SELECT Symbol, "timestamp" AS valid_from,
+  lead("timestamp") OVER (PARTITION BY Symbol ORDER BY "timestamp", "partition", "offset") AS valid_to,
+  Name, Market_Cap, Country, Sector, Industry
+FROM starts"""
+
+LAND_LAKE_SNAPSHOT_SQL = f"""
+WITH {_VERDICT}, {_BUNDLES}, {_STOCKS}
+SELECT b.ticker AS Symbol, list_transform(b.data, lambda e: e.text) AS data, s.Name, s.Market_Cap, s.Country,
+       s.Sector, s.Industry AS Indutry
+FROM bundles b JOIN stocks s ON b.ticker = s.Symbol"""
+
+RESUME_TOPIC_DRAIN_SQL = f"""
+SELECT topic, "partition", "offset", decode(value) AS value FROM topic_records
+WHERE "timestamp" {UTC} >= (SELECT date_trunc('day', max("timestamp" {UTC})) FROM topic_records)"""
+
+
+APPROX_TOP_MENTIONED_TICKERS_SQL = f"""
+WITH {SYMBOLS}, {_mentions('mentions', 'posts')},
+counts AS (SELECT Symbol, count(*) AS n FROM mentions GROUP BY Symbol)
+SELECT Symbol, n::DOUBLE AS mentions FROM counts WHERE n >= 0.01 * (SELECT sum(n) FROM counts)"""
+
+
 def duckdb_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -517,4 +660,14 @@ def duckdb_queries() -> dict[str, str]:
         "stream_dedupe_posts": STREAM_DEDUPE_POSTS_SQL,
         "stream_daily_post_bundles": STREAM_DAILY_POST_BUNDLES_SQL,
         "rank_scores_view": RANK_SCORES_VIEW_SQL,
+        "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES_SQL,
+        "decode_post_bundles": DECODE_POST_BUNDLES_SQL,
+        "decode_stock_messages": DECODE_STOCK_MESSAGES_SQL,
+        "flatten_post_bundles": FLATTEN_POST_BUNDLES_SQL,
+        "topic_run_audit": TOPIC_RUN_AUDIT_SQL,
+        "latest_stock_rows": LATEST_STOCK_ROWS_SQL,
+        "stock_dimension_history": STOCK_DIMENSION_HISTORY_SQL,
+        "land_lake_snapshot": LAND_LAKE_SNAPSHOT_SQL,
+        "resume_topic_drain": RESUME_TOPIC_DRAIN_SQL,
+        "approx_top_mentioned_tickers": APPROX_TOP_MENTIONED_TICKERS_SQL,
     }
