@@ -14,7 +14,6 @@ from tickerpulse.functions.numbers import blank_to_null, cap_billions
 
 SCREENER_COLUMNS = ("Symbol", "Name", "Last_Sale", "Net_Change", "Pct_Change", "Market_Cap",
                     "Country", "IPO_Year", "Volume", "Sector", "Industry")
-TEXT_COLUMNS = ("Symbol", "Name", "Country", "Sector", "Industry")
 
 
 def read_screener_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -25,10 +24,10 @@ def read_screener_csv(spark: SparkSession, path: str) -> DataFrame:
     quoted fields are unescaped, and an empty field stays the empty string
     like the other raw fields, ready for :func:`parse_screener`.
     """
-    return (spark.read.option("header", "true").option("inferSchema", "false")
-            .option("escape", '"').option("multiLine", "true")
-            .option("nullValue", None).option("emptyValue", "")
-            .csv(path))
+    raw = (spark.read.option("header", "true").option("inferSchema", "false")
+           .option("escape", '"').option("multiLine", "true")
+           .csv(path))
+    return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in raw.columns])
 
 
 def _number(raw: Column, strip: str | None = None, kind: str = "double") -> Column:
@@ -122,14 +121,14 @@ def select_stock_basket(screener: DataFrame, n: int = 40, threshold: float = 50_
     Candidates have a known cap above ``threshold`` and a non-blank Country.
     Foreign candidates come first, then home-country ones, each by cap
     descending then Symbol; the first ``n`` form the basket, ``pick`` 1..n.
-    The stock list is a bounded dimension, so one ordered window suffices.
+    The first ``n`` are taken as a top-k (each task keeps its own best ``n``),
+    and only those ``n`` rows are numbered.
     """
     cap = _number(F.col("Market_Cap"))
     country = blank_to_null(F.col("Country"))
     cands = (screener.select("Symbol", country.alias("Country"), cap.alias("Market_Cap"))
              .where(F.col("Market_Cap").isNotNull() & ~F.isnan("Market_Cap")
                     & (F.col("Market_Cap") > F.lit(threshold)) & F.col("Country").isNotNull()))
-    home = (F.col("Country") == F.lit(home_country)).cast("int")
-    w = Window.orderBy(home, F.col("Market_Cap").desc(), F.col("Symbol"))
-    return (cands.withColumn("pick", F.row_number().over(w).cast("bigint"))
-            .where(F.col("pick") <= n))
+    order = [(F.col("Country") == F.lit(home_country)).cast("int"), F.col("Market_Cap").desc(), F.col("Symbol")]
+    top = cands.orderBy(*order).limit(n)
+    return top.withColumn("pick", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
