@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.text import ngrams, symbol_tokens, ticker_tokens
+from tickerpulse.sources.tables import spread
 
 # Largest symbol table that is broadcast to every task; above it the planner
 # picks the join itself.  The stock list is a small dimension (thousands of rows).
@@ -59,7 +60,8 @@ def mention_pairs(posts: DataFrame, keys: SymbolKeys, extra_cols: tuple[str, ...
 
     Repeated posts give repeated pairs; callers remove them where needed.
     """
-    toks = posts.select("id", *extra_cols, ticker_tokens(F.col("text")).alias("_toks"))
+    toks = spread(posts.select("id", "text", *extra_cols)).select(
+        "id", *extra_cols, ticker_tokens(F.col("text")).alias("_toks"))
     grams = toks.select("id", *extra_cols, F.explode(ngrams(F.col("_toks"), keys.max_tokens)).alias("key"))
     return grams.join(_symbol_side(keys), "key").select("id", "Symbol", *extra_cols)
 

@@ -78,7 +78,7 @@ def classify_posts(spark: SparkSession, base_dir: str, scorer=None, model_path:
     """
     model = _scorer(spark, base_dir, scorer, model_path)
     posts = P.distinct_posts(tables.posts(spark, base_dir).select("id", "text"))
-    masked = posts.select("id", mask_text(F.col("text")).alias("masked_text"))
+    masked = tables.spread(posts).select("id", mask_text(F.col("text")).alias("masked_text"))
     return model.score(masked, "masked_text").select("id", "p_negative", "p_neutral", "p_positive", "label")
 
 

@@ -25,6 +25,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan arrived in fewer splits than cores.
+
+    Parquet splits by row groups, so a small table written as one row group
+    is read by one task, and the per-row text work (regexes over post texts)
+    then runs on one core.  Only in that case are the rows dealt round-robin
+    to as many partitions as the session has cores; a large input already
+    has many more splits than cores and passes through untouched.  Streams
+    are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "posts")
 
