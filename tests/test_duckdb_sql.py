@@ -42,15 +42,11 @@ JOBS = {
     "human_label_ranking": ranking_jobs.human_label_ranking,
     "masked_lake_texts": warehouse_jobs.masked_lake_texts,
     "classify_lake_rows_lexicon": warehouse_jobs.classify_lake_rows_lexicon,
-    "classify_lake_rows": warehouse_jobs.classify_lake_rows,
     "publish_stock_messages": ranking_jobs.publish_stock_messages,
     "collect_post_bundles": ranking_jobs.collect_post_bundles,
     "refresh_late_days": ranking_jobs.refresh_late_days,
     "daily_lexicon_backfill": ranking_jobs.daily_lexicon_backfill,
-    "daily_sentiment_backfill": ranking_jobs.daily_sentiment_backfill,
-    "sentiment_ranking": ranking_jobs.sentiment_ranking,
     "staged_lexicon_ranking": staged.staged_lexicon_ranking,
-    "staged_sentiment_ranking": staged.staged_sentiment_ranking,
     "rank_scores_view": warehouse_jobs.rank_scores_view,
     "quarantine_bad_messages": topic_jobs.quarantine_bad_messages,
     "decode_post_bundles": topic_jobs.decode_post_bundles,

@@ -99,3 +99,20 @@ def test_stock_dimension_merge_in_any_order(spark, scratch):
     topic_jobs.latest_stock_rows(spark, base, f"{scratch}/dim")
     again = topic_jobs.latest_stock_rows(spark, base, f"{scratch}/dim")
     assert bag(again.collect()) == bag(direct.collect())
+
+
+def test_model_rankings_fix_everything_but_the_labels(spark, scratch):
+    from tickerpulse.plans import warehouse_jobs
+    from tickerpulse.scoring.training import sentiment_model
+    base = data_dir("sf0.01")
+    model = sentiment_model(spark, base)
+    fixed = ["Symbol", "Name", "Market_Cap_B", "Country", "Sector", "Indutry"]
+    direct = ranking_jobs.sentiment_ranking(spark, base, scorer=model)
+    lexicon = ranking_jobs.lexicon_sentiment_ranking(spark, base)
+    assert bag(direct.select(*fixed).collect()) == bag(lexicon.select(*fixed).collect())
+    assert {r["data"] for r in direct.collect()} <= {"Positive", "Neutral", "Negative"}
+    staged_rows = staged.staged_sentiment_ranking(spark, base, scorer=model, work_dir=scratch)
+    assert bag(staged_rows.collect()) == bag(direct.collect())
+    lake_model = warehouse_jobs.classify_lake_rows(spark, base, scorer=model, load=False)
+    lake_lexicon = warehouse_jobs.classify_lake_rows_lexicon(spark, base, load=False)
+    assert bag(lake_model.select(*fixed).collect()) == bag(lake_lexicon.select(*fixed).collect())

@@ -646,15 +646,11 @@ def duckdb_queries() -> dict[str, str]:
         "human_label_ranking": HUMAN_LABEL_RANKING_SQL,
         "masked_lake_texts": MASKED_LAKE_TEXTS_SQL,
         "classify_lake_rows_lexicon": CLASSIFY_LAKE_ROWS_LEXICON_SQL,
-        "classify_lake_rows": CLASSIFY_LAKE_ROWS_LEXICON_SQL,
         "publish_stock_messages": PUBLISH_STOCK_MESSAGES_SQL,
         "collect_post_bundles": COLLECT_POST_BUNDLES_SQL,
         "refresh_late_days": REFRESH_LATE_DAYS_SQL,
         "daily_lexicon_backfill": DAILY_LEXICON_BACKFILL_SQL,
-        "daily_sentiment_backfill": DAILY_LEXICON_BACKFILL_SQL,
-        "sentiment_ranking": LEXICON_SENTIMENT_RANKING_SQL,
         "staged_lexicon_ranking": LEXICON_SENTIMENT_RANKING_SQL,
-        "staged_sentiment_ranking": LEXICON_SENTIMENT_RANKING_SQL,
         "stream_ticker_mentions": TICKER_MENTIONS_SQL,
         "stream_daily_mention_counts": DAILY_MENTION_COUNTS_SQL,
         "stream_dedupe_posts": STREAM_DEDUPE_POSTS_SQL,

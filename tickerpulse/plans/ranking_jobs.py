@@ -16,67 +16,34 @@ from tickerpulse.operators.search import DEFAULT_K, bundle_posts, kept_posts_wit
 from tickerpulse.operators.search import recent_posts_per_ticker as recent_posts
 from tickerpulse.operators.votes import plurality_vote, rank_rows
 from tickerpulse.plans import ranking as R
-from tickerpulse.scoring.model import LexiconScorer, TrainedScorer, fit_text_classifier
+from tickerpulse.scoring.model import LexiconScorer
+from tickerpulse.scoring.training import held_out, labelled_examples, sentiment_model, train_scorer
 from tickerpulse.session import use_utc, work_folder
 from tickerpulse.sources import tables
 from tickerpulse.sources import topics as TP
 from tickerpulse.sources.screener import stock_message_fields
 
-# Posts whose id, as an integer, is divisible by this are held out of training.
-HOLDOUT_MODULUS = 5
-
-
 def human_label_majority(spark: SparkSession, base_dir: str) -> DataFrame:
     """One majority label per annotated post, with votes and agreement."""
     return majority_of(tables.post_labels(spark, base_dir))
 
 
-def _labelled_examples(spark: SparkSession, base_dir: str) -> DataFrame:
-    majority = majority_of(tables.post_labels(spark, base_dir)).where(F.col("majority").isNotNull())
-    posts = P.distinct_posts(tables.posts(spark, base_dir).select("id", "text"))
-    return (posts.join(majority.select(F.col("post_id").alias("id"), F.col("majority").alias("label")), "id")
-            .select("id", mask_text(F.col("text")).alias("masked_text"), "label"))
-
-
-def _held_out(col):
-    return (id_number(col) % HOLDOUT_MODULUS) == 0
-
-
-def train_scorer(spark: SparkSession, base_dir: str, model_path: str | None = None) -> TrainedScorer:
-    """Fit the text classifier on the human majorities of posts not held out; save it."""
-    examples = _labelled_examples(spark, base_dir)
-    model = fit_text_classifier(examples.where(~_held_out(F.col("id"))))
-    scorer = TrainedScorer(model)
-    if model_path:
-        scorer.save(model_path)
-        scorer = TrainedScorer(path=model_path)
-    return scorer
-
-
 def fit_sentiment_scorer(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Train the stand-in classifier, save it, and report its held-out predictions."""
     model_path = model_path or f"{work_folder(spark, None, 'scorer')}/model"
     scorer = train_scorer(spark, base_dir, model_path)
-    held = _labelled_examples(spark, base_dir).where(_held_out(F.col("id")))
+    held = labelled_examples(spark, base_dir).where(held_out(F.col("id")))
     predicted = scorer.score(held.withColumnRenamed("label", "_human"), "masked_text")
     return predicted.select("id", F.col("_human").alias("label"), F.col("label").alias("predicted"))
 
 
-def _scorer(spark: SparkSession, base_dir: str, scorer, model_path: str | None):
-    if scorer is not None:
-        return scorer
-    if model_path:
-        return TrainedScorer(path=model_path)
-    return train_scorer(spark, base_dir, f"{work_folder(spark, None, 'scorer')}/model")
-
-
 def classify_posts(spark: SparkSession, base_dir: str, scorer=None, model_path: str | None = None) -> DataFrame:
     """Every distinct post labelled by the sentiment model after masking.
 
     The model is the one saved at ``model_path``; without it, the stand-in
     classifier is trained on the human labels first.
     """
-    model = _scorer(spark, base_dir, scorer, model_path)
+    model = sentiment_model(spark, base_dir, scorer, model_path)
     posts = P.distinct_posts(tables.posts(spark, base_dir).select("id", "text"))
     masked = tables.spread(posts).select("id", mask_text(F.col("text")).alias("masked_text"))
     return model.score(masked, "masked_text").select("id", "p_negative", "p_neutral", "p_positive", "label")
@@ -127,13 +94,14 @@ def sentiment_ranking(spark: SparkSession, base_dir: str, as_of=None,
     """The end-to-end ranking for one run, labelled by a sentiment model.
 
     ``scorer`` or a saved model at ``model_path`` labels the posts; without
-    either, the word-list stand-in does.  Stocks without a vote are dropped.
+    either, the classifier trained on the human labels does
+    (:func:`tickerpulse.scoring.training.sentiment_model`).  Stocks without a
+    vote are dropped.
     """
     posts = tables.posts(spark, base_dir)
-    if scorer is None and model_path:
-        scorer = TrainedScorer(path=model_path)
+    model = sentiment_model(spark, base_dir, scorer, model_path)
     return R.sentiment_ranking(posts, tables.screener(spark, base_dir), P.resolve_as_of(posts, as_of),
-                               lookback, lag, language, k, scorer or LexiconScorer())
+                               lookback, lag, language, k, model)
 
 
 def label_counts_per_stock(spark: SparkSession, base_dir: str, as_of=None, k: int = DEFAULT_K) -> DataFrame:
@@ -244,11 +212,9 @@ def daily_sentiment_backfill(spark: SparkSession, base_dir: str, first_day=None,
                              lag: dt.timedelta = P.DEFAULT_LAG, lookback: dt.timedelta = P.DEFAULT_LOOKBACK,
                              scorer=None, model_path: str | None = None,
                              output_path: str | None = None) -> DataFrame:
-    """The daily backfill labelled by a sentiment model (word-list stand-in by default)."""
-    if scorer is None and model_path:
-        scorer = TrainedScorer(path=model_path)
-    return daily_backfill(spark, base_dir, first_day, last_day, lookback, lag, scorer=scorer,
-                          output_path=output_path)
+    """The daily backfill labelled by a sentiment model (the trained classifier by default)."""
+    return daily_backfill(spark, base_dir, first_day, last_day, lookback, lag,
+                          scorer=sentiment_model(spark, base_dir, scorer, model_path), output_path=output_path)
 
 
 def refresh_late_days(spark: SparkSession, base_dir: str, ranking_path: str | None = None,

@@ -112,8 +112,7 @@ def staged_lexicon_ranking(spark: SparkSession, base_dir: str, as_of=None, work_
 def staged_sentiment_ranking(spark: SparkSession, base_dir: str, as_of=None, scorer=None,
                              model_path: str | None = None, work_dir: str | None = None,
                              group: str = "staged") -> DataFrame:
-    """The staged daily run labelled by a sentiment model (word-list stand-in by default)."""
-    if scorer is None and model_path:
-        from tickerpulse.scoring.model import TrainedScorer
-        scorer = TrainedScorer(path=model_path)
-    return staged_ranking(spark, base_dir, as_of, scorer=scorer, work_dir=work_dir, group=group)
+    """The staged daily run labelled by a sentiment model (the trained classifier by default)."""
+    from tickerpulse.scoring.training import sentiment_model
+    return staged_ranking(spark, base_dir, as_of, scorer=sentiment_model(spark, base_dir, scorer, model_path),
+                          work_dir=work_dir, group=group)

@@ -123,11 +123,16 @@ def classify_lake_rows_lexicon(spark: SparkSession, base_dir: str, work_dir: str
     return load_sentiment_table(out, f"{work_folder(spark, work_dir, 'sentiment')}/sentiment")
 
 
-def classify_lake_rows(spark: SparkSession, base_dir: str, scorer=None, work_dir: str | None = None,
-                       load: bool = True) -> DataFrame:
-    """Stage three with a sentiment model (the word-list stand-in when none is given)."""
+def classify_lake_rows(spark: SparkSession, base_dir: str, scorer=None, model_path: str | None = None,
+                       work_dir: str | None = None, load: bool = True) -> DataFrame:
+    """Stage three with a sentiment model; truncate-loads the sentiment table.
+
+    The model is ``scorer``, or the one saved at ``model_path``, or else the
+    classifier trained on the human labels found beside the snapshot.
+    """
+    from tickerpulse.scoring.training import sentiment_model
     lake = conform_lake(tables.lake_snapshot(spark, base_dir))
-    out = classify_rows_lexicon(lake) if scorer is None else classify_rows_with(lake, scorer)
+    out = classify_rows_with(lake, sentiment_model(spark, base_dir, scorer, model_path))
     if not load:
         return out
     return load_sentiment_table(out, f"{work_folder(spark, work_dir, 'sentiment')}/sentiment")
