@@ -32,10 +32,19 @@ OFFSETS_SCHEMA = T.StructType([
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether ``path`` exists, asked of the cluster's file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
+    except Exception:
+        pass
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(1).collect()
+        return True
+    except Exception:
+        return False
 
 
 def offsets_path(root: str, group: str) -> str:
