@@ -116,3 +116,14 @@ def test_model_rankings_fix_everything_but_the_labels(spark, scratch):
     lake_model = warehouse_jobs.classify_lake_rows(spark, base, scorer=model, load=False)
     lake_lexicon = warehouse_jobs.classify_lake_rows_lexicon(spark, base, load=False)
     assert bag(lake_model.select(*fixed).collect()) == bag(lake_lexicon.select(*fixed).collect())
+
+
+def test_refresh_replaces_only_late_days(spark, scratch):
+    base = data_dir("sf0.01")
+    path = f"{scratch}/daily"
+    full = ranking_jobs.daily_lexicon_backfill(spark, base, output_path=path)
+    before = bag(full.collect())
+    report = ranking_jobs.refresh_late_days(spark, base, ranking_path=path)
+    late_days = {r["day"] for r in report.collect()}
+    after = spark.read.parquet(path).select(*full.columns)
+    assert late_days and bag(after.collect()) == before

@@ -20,6 +20,7 @@ from tickerpulse.operators.mentions import (daily_mention_counts as count_daily_
 from tickerpulse.operators.search import (DEFAULT_K, recent_posts_per_ticker as recent_posts,
                                           unmatched_stocks)
 from tickerpulse.scoring import lexicon
+from tickerpulse.session import work_folder
 from tickerpulse.sources import screener as S
 from tickerpulse.sources import tables
 
@@ -36,12 +37,14 @@ def eligible_posts(spark: SparkSession, base_dir: str, as_of=None,
 
 
 def dedupe_posts(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
-    """The posts table without redelivered repeats; optionally written as a table."""
+    """The posts table without redelivered repeats, written as a table and read back.
+
+    ``output_path`` defaults to a fresh folder under the shared checkpoint folder.
+    """
     out = P.dedupe_posts(tables.posts(spark, base_dir))
-    if output_path:
-        out.write.mode("overwrite").parquet(output_path)
-        return spark.read.parquet(output_path)
-    return out
+    path = output_path or f"{work_folder(spark, None, 'dedupe')}/posts"
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def latest_post_versions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,11 +193,13 @@ def approx_top_mentioned_tickers(spark: SparkSession, base_dir: str, share: floa
 # --- the stock list ---------------------------------------------------------
 
 def parse_screener(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Typed stock-list rows with a validity flag; invalid rows optionally quarantined raw."""
+    """Typed stock-list rows with a validity flag; invalid rows are appended, raw, to a quarantine table.
+
+    ``quarantine_path`` defaults to a fresh folder under the shared checkpoint folder.
+    """
     raw = tables.screener(spark, base_dir)
     parsed = S.parse_screener(raw)
-    if quarantine_path:
-        S.quarantine_invalid(raw, parsed, quarantine_path)
+    S.quarantine_invalid(raw, parsed, quarantine_path or f"{work_folder(spark, None, 'screener')}/quarantine")
     return parsed
 
 

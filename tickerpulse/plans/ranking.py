@@ -120,9 +120,12 @@ def day_range_posts(posts: DataFrame, first_day: dt.date, last_day: dt.date,
 
 def daily_ranking(posts: DataFrame, screener: DataFrame, first_day: dt.date, last_day: dt.date,
                   lookback: dt.timedelta = DEFAULT_LOOKBACK, lag: dt.timedelta = DEFAULT_LAG,
-                  language: str = DEFAULT_LANGUAGE, k: int = DEFAULT_K, scorer=None) -> DataFrame:
-    """One ranking per day of ``[first_day, last_day]``; R restarts each day."""
+                  language: str = DEFAULT_LANGUAGE, k: int = DEFAULT_K, scorer=None,
+                  only_days: list[dt.date] | None = None) -> DataFrame:
+    """One ranking per day of ``[first_day, last_day]`` (or of ``only_days`` in it); R restarts each day."""
     run_posts = day_range_posts(posts, first_day, last_day, lookback, lag, language)
+    if only_days is not None:
+        run_posts = run_posts.where(F.col("day").isin(list(only_days)))
     return rank_runs(run_posts, screener, ["day"], k, scorer)
 
 

@@ -218,30 +218,23 @@ def daily_sentiment_backfill(spark: SparkSession, base_dir: str, first_day=None,
 
 
 def refresh_late_days(spark: SparkSession, base_dir: str, ranking_path: str | None = None,
-                      lag: dt.timedelta = P.DEFAULT_LAG) -> DataFrame:
-    """Days whose run missed late eligible posts; with ``ranking_path``, recompute just those days.
+                      lag: dt.timedelta = P.DEFAULT_LAG, scorer=None) -> DataFrame:
+    """Days whose run missed late eligible posts, and a recompute of just those days.
 
-    The list of days is one row per day, small enough to bring to the driver.
+    The listed days of the daily ranking at ``ranking_path`` (a fresh folder
+    under the shared checkpoint folder by default) are recomputed and
+    replaced; other days are untouched.  The list of days is one row per day,
+    small enough to bring to the driver.
     """
+    ranking_path = ranking_path or f"{work_folder(spark, None, 'backfill')}/daily_ranking"
     use_utc(spark)
     posts = tables.posts(spark, base_dir)
     screener = tables.screener(spark, base_dir)
     report = R.late_posts_by_day(posts, screener, lag=lag).select(
         "day", F.col("late_posts").cast("bigint"), F.col("symbols").cast("bigint"))
-    if ranking_path:
-        days = sorted(r["day"] for r in report.select("day").collect())
-        for first, last in _runs_of_days(days):
-            ranking = R.daily_ranking(posts, screener, first, last, lag=lag, scorer=LexiconScorer())
-            late = ranking.join(F.broadcast(report.select("day")), "day", "left_semi")
-            R.write_days(late, ranking_path)
+    days = sorted(r["day"] for r in report.select("day").collect())
+    if days:
+        ranking = R.daily_ranking(posts, screener, days[0], days[-1], lag=lag, scorer=scorer or LexiconScorer(),
+                                  only_days=days)
+        R.write_days(ranking, ranking_path)
     return report
-
-
-def _runs_of_days(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
-    runs = []
-    for d in days:
-        if runs and (d - runs[-1][1]).days == 1:
-            runs[-1] = (runs[-1][0], d)
-        else:
-            runs.append((d, d))
-    return runs

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,11 +34,16 @@ def decode_stock_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Records set aside with a reason; optionally appended to a quarantine table."""
-    bad = TP.quarantine_bad_messages(tables.topic_records(spark, base_dir))
-    if quarantine_path:
-        bad.write.mode("append").parquet(quarantine_path)
-    return bad
+    """Records set aside with a reason, appended to a quarantine table.
+
+    Returns this run's set-aside records.  ``quarantine_path`` defaults to a
+    fresh folder under the shared checkpoint folder.
+    """
+    run = uuid.uuid4().hex
+    bad = TP.quarantine_bad_messages(tables.topic_records(spark, base_dir)).withColumn("run_id", F.lit(run))
+    path = quarantine_path or f"{work_folder(spark, None, 'quarantine')}/quarantine"
+    bad.write.mode("append").parquet(path)
+    return spark.read.parquet(path).where(F.col("run_id") == run).drop("run_id")
 
 
 def duplicate_message_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,14 +80,14 @@ def latest_rows(messages: DataFrame) -> DataFrame:
 def latest_stock_rows(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """The current stock dimension from the stock topic.
 
-    With ``table_path``, the result is merged into the dimension table kept
-    there: known Symbols are updated, new ones inserted.  The merge takes the
-    latest row per Symbol across old and new rows, so applying the same
-    messages again, in any order or in batches, gives the same table.
+    The result is merged into the dimension table at ``table_path`` (a fresh
+    folder under the shared checkpoint folder by default): known Symbols are
+    updated, new ones inserted.  The merge takes the latest row per Symbol
+    across old and new rows, so applying the same messages again, in any order
+    or in batches, gives the same table.  Returns the merged table.
     """
     fresh = latest_rows(_stock_messages(tables.topic_records(spark, base_dir)))
-    if not table_path:
-        return fresh
+    table_path = table_path or f"{work_folder(spark, None, 'stocks')}/stock_dimension"
     current = read_current(spark, table_path)
     merged = fresh
     if current is not None:
@@ -93,12 +100,14 @@ def latest_stock_rows(spark: SparkSession, base_dir: str, table_path: str | None
     return write_version(merged, table_path)
 
 
-def stock_dimension_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def stock_dimension_history(spark: SparkSession, base_dir: str, history_path: str | None = None) -> DataFrame:
     """Dated versions of each stock's attributes, a new one whenever an attribute changes.
 
     Exact repeats of a message are dropped first (the earliest copy stays), so
     retried runs never open a version.  Each Symbol's messages are one per
-    publish run, so the per-Symbol window stays small.
+    publish run, so the per-Symbol window stays small.  The history is derived
+    from every message seen, so a new message closes the open version of its
+    Symbol; it is stored as a new version of the table at ``history_path``.
     """
     msgs = _stock_messages(tables.topic_records(spark, base_dir))
     first_copy = F.min(F.struct("timestamp", "partition", "offset", *STOCK_ATTRIBUTES))
@@ -111,8 +120,9 @@ def stock_dimension_history(spark: SparkSession, base_dir: str) -> DataFrame:
         same = eq if same is None else same & eq
     starts = firsts.withColumn("_new", F.lag("timestamp").over(order).isNull() | ~same).where("_new")
     versions = Window.partitionBy("Symbol").orderBy("timestamp", "partition", "offset")
-    return starts.select("Symbol", F.col("timestamp").alias("valid_from"),
-                         F.lead("timestamp").over(versions).alias("valid_to"), *STOCK_ATTRIBUTES)
+    history = starts.select("Symbol", F.col("timestamp").alias("valid_from"),
+                            F.lead("timestamp").over(versions).alias("valid_to"), *STOCK_ATTRIBUTES)
+    return write_version(history, history_path or f"{work_folder(spark, None, 'stocks')}/stock_history")
 
 
 def lake_rows(bundles: DataFrame, stocks: DataFrame) -> DataFrame:

@@ -261,17 +261,17 @@ def upsert_daily_scores(spark: SparkSession, base_dir: str, history_path: str |
                         days: list | None = None) -> DataFrame:
     """The score history after merging the loads, keyed by (load_date, Symbol).
 
-    With ``history_path``, the day scores of ``days`` (all load dates when
-    None) are merged into the history kept there: rows of the same
-    (load_date, Symbol) are replaced, new ones inserted and every other row is
-    left alone, so merging a day again changes nothing.
+    The day scores of ``days`` (all load dates when None) are merged into
+    the history at ``history_path`` (a fresh folder under the shared
+    checkpoint folder by default): rows of the same (load_date, Symbol) are
+    replaced, new ones inserted and every other row is left alone, so merging
+    a day again changes nothing.  Returns the merged history.
     """
     loads = tables.sentiment_loads(spark, base_dir)
     if days is not None:
         loads = loads.where(F.col("load_date").isin(list(days)))
     rows = history_rows(loads)
-    if not history_path:
-        return rows
+    history_path = history_path or f"{work_folder(spark, None, 'history')}/daily_scores"
     merged = merge_by_key(spark, rows, history_path, ["load_date", "Symbol"])
     return merged.select("load_date", "Symbol", "score", "data", "Market_Cap_B")
 
