@@ -119,8 +119,10 @@ def bundle_messages(bundles: DataFrame, order: DataFrame) -> DataFrame:
         p["text"].alias("text"),
         F.from_json(p["edit_history_tweet_ids"], "array<string>").alias("edit_history_tweet_ids"),
         p["created_at"].alias("created_at"), p["id"].alias("id"))).alias("data")))
+    day_rank = (F.unix_date("day").cast("bigint") * F.lit(1_000_000_000) if "day" in bundles.columns
+                else F.lit(0).cast("bigint"))
     return bundles.join(order, bundles["ticker"] == order["Symbol"]).select(
-        value.alias("value"), (F.col("_i") * 2).alias("seq"))
+        value.alias("value"), (F.col("_i") * 2).alias("seq"), day_rank.alias("_day_rank"))
 
 
 def stock_messages(screener: DataFrame, order: DataFrame) -> DataFrame:

@@ -150,9 +150,9 @@ def stream_daily_post_bundles(posts: DataFrame, screener: DataFrame, work_dir: s
             kept = R.kept_posts(run_posts, keys, ["day"], k, carry=("edit_history_tweet_ids",))
             bundles = _bundles_by_day(kept)
             bundles = bundles.checkpoint()
-            for (day,) in bundles.select("day").distinct().collect():
-                TP.publish(bundle_messages(bundles.where(F.col("day") == day).drop("day"), order),
-                           work_dir, post_topic)
+            # One publish for all rebuilt days; within it, messages follow day then ticker.
+            TP.publish(bundle_messages(bundles, order).withColumn("seq", F.col("seq") + F.col("_day_rank")),
+                       work_dir, post_topic)
             (bundles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day").parquet(bundles_path))
         spark.createDataFrame([(now,)], "t timestamp").write.mode("append").parquet(clock_path)
