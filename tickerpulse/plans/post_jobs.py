@@ -69,10 +69,17 @@ def mask_post_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lexicon_label_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct post labelled by the word-list scorer, with class probabilities."""
-    masked = mask_post_text(spark, base_dir)
-    return lexicon.score_texts(masked, "masked_text").select(
+    """Every distinct post labelled by the word-list scorer, with class probabilities.
+
+    Copies of a post score the same, so each row is scored where it is read
+    and repeats are removed afterwards: the shuffle carries an id, three
+    numbers and a label instead of the text.
+    """
+    posts = tables.spread(tables.posts(spark, base_dir).select("id", "text"))
+    masked = posts.select("id", mask_text(F.col("text")).alias("masked_text"))
+    scored = lexicon.score_texts(masked, "masked_text").select(
         "id", "p_negative", "p_neutral", "p_positive", "label")
+    return P.distinct_posts(scored)
 
 
 def ticker_mentions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,9 +44,12 @@ def classify_posts(spark: SparkSession, base_dir: str, scorer=None, model_path:
     classifier is trained on the human labels first.
     """
     model = sentiment_model(spark, base_dir, scorer, model_path)
-    posts = P.distinct_posts(tables.posts(spark, base_dir).select("id", "text"))
-    masked = tables.spread(posts).select("id", mask_text(F.col("text")).alias("masked_text"))
-    return model.score(masked, "masked_text").select("id", "p_negative", "p_neutral", "p_positive", "label")
+    posts = tables.spread(tables.posts(spark, base_dir).select("id", "text"))
+    masked = posts.select("id", mask_text(F.col("text")).alias("masked_text"))
+    scored = model.score(masked, "masked_text").select("id", "p_negative", "p_neutral", "p_positive", "label")
+    # Copies of a post score the same; removing repeats after scoring shuffles
+    # the scores instead of the texts.
+    return P.distinct_posts(scored)
 
 
 def evaluate_sentiment_scorer(spark: SparkSession, base_dir: str, scorer=None,

@@ -28,9 +28,6 @@ from pyspark.sql import types as T
 from tickerpulse.functions.numbers import LABELS, argmax_label, softmax3
 from tickerpulse.scoring import lexicon
 
-PROB_COLUMNS = ("p_negative", "p_neutral", "p_positive")
-
-
 class LexiconScorer:
     """The word-list stand-in scorer."""
 
@@ -48,9 +45,6 @@ def _with_probabilities(df: DataFrame, probs: str) -> DataFrame:
 
 # --- a classifier trained with Spark ML --------------------------------------
 
-LABEL_INDEX = {label: float(i) for i, label in enumerate(LABELS)}
-
-
 def _label_index(col):
     return (F.when(col == LABELS[0], F.lit(0.0)).when(col == LABELS[1], F.lit(1.0))
             .when(col == LABELS[2], F.lit(2.0)))
@@ -127,12 +121,6 @@ def _cached_model(name: str, loader: Callable[[], Callable]) -> Callable:
         return _MODELS[name]
 
 
-def softmax_rows(logits: np.ndarray) -> np.ndarray:
-    shifted = logits - logits.max(axis=1, keepdims=True)
-    e = np.exp(shifted)
-    return e / e.sum(axis=1, keepdims=True)
-
-
 class BatchUDFScorer:
     """Scores texts with a Python model in batches.
 
