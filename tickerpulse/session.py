@@ -45,6 +45,12 @@ def build_session(app_name: str = "tickerpulse", master: str | None = None,
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
+    if checkpoint_dir:
+        try:
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(checkpoint_dir)
+        except Exception:
+            pass
     use_utc(spark)
     return spark
 
