@@ -127,3 +127,31 @@ def test_refresh_replaces_only_late_days(spark, scratch):
     late_days = {r["day"] for r in report.collect()}
     after = spark.read.parquet(path).select(*full.columns)
     assert late_days and bag(after.collect()) == before
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    base = data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = bag(ranking_jobs.lexicon_sentiment_ranking(spark, base).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        seven = bag(ranking_jobs.lexicon_sentiment_ranking(spark, base).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == seven
+
+
+def test_no_python_in_the_native_pipeline(spark):
+    df = ranking_jobs.lexicon_sentiment_ranking(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = _plan(df)
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_command_line_rank(spark, scratch):
+    from tickerpulse.__main__ import main
+    base = data_dir("sf0.001")
+    main(["rank", "--tables", base, "--out", f"{scratch}/rank"])
+    got = spark.read.parquet(f"{scratch}/rank")
+    assert bag(got.collect()) == bag(ranking_jobs.lexicon_sentiment_ranking(spark, base).collect())
