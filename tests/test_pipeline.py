@@ -155,3 +155,16 @@ def test_command_line_rank(spark, scratch):
     main(["rank", "--tables", base, "--out", f"{scratch}/rank"])
     got = spark.read.parquet(f"{scratch}/rank")
     assert bag(got.collect()) == bag(ranking_jobs.lexicon_sentiment_ranking(spark, base).collect())
+
+
+def test_label_agreement_lines_up_both_rankings(spark):
+    from tickerpulse.scoring.model import LexiconScorer
+    base = data_dir("sf0.01")
+    got = ranking_jobs.ranking_label_agreement(spark, base, scorer=LexiconScorer()).collect()
+    lexicon = {r["Symbol"]: (r["data"], r["R"]) for r in ranking_jobs.lexicon_sentiment_ranking(spark, base).collect()}
+    human = {r["Symbol"]: (r["data"], r["R"]) for r in ranking_jobs.human_label_ranking(spark, base).collect()}
+    assert {r["Symbol"] for r in got} == set(lexicon) | set(human)
+    for r in got:
+        m, h = lexicon.get(r["Symbol"], (None, None)), human.get(r["Symbol"], (None, None))
+        assert (r["model_label"], r["model_R"], r["human_label"], r["human_R"]) == (m[0], m[1], h[0], h[1])
+        assert r["agree"] == (None if m[0] is None or h[0] is None else m[0] == h[0])

@@ -243,3 +243,25 @@ def refresh_late_days(spark: SparkSession, base_dir: str, ranking_path: str | No
                                   only_days=days)
         R.write_days(ranking, ranking_path)
     return report
+
+
+def ranking_label_agreement(spark: SparkSession, base_dir: str, as_of=None, scorer=None,
+                            model_path: str | None = None) -> DataFrame:
+    """How the model-based ranking of one run agrees with the human-label ranking.
+
+    One row per Symbol ranked by either: the model's label and rank (from the
+    ten newest eligible posts) next to the human majority's label and rank
+    (from all eligible labelled posts), and whether the labels agree (NULL
+    when one side has no label).  Both sides are one row per listed stock, so
+    the full outer join is between two small tables.
+    """
+    posts = tables.posts(spark, base_dir)
+    as_of = P.resolve_as_of(posts, as_of)
+    model = sentiment_ranking(spark, base_dir, as_of=as_of, scorer=scorer, model_path=model_path).select(
+        "Symbol", F.col("data").alias("model_label"), F.col("R").alias("model_R"))
+    human = human_label_ranking(spark, base_dir, as_of=as_of).select(
+        "Symbol", F.col("data").alias("human_label"), F.col("R").alias("human_R"), F.col("posts").alias("human_posts"))
+    joined = model.join(human, "Symbol", "full")
+    return joined.select("Symbol", "model_label", "human_label",
+                         (F.col("model_label") == F.col("human_label")).alias("agree"),
+                         "model_R", "human_R", "human_posts")
