@@ -19,6 +19,7 @@ A new group has no offsets and starts from the earliest record.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,10 +69,34 @@ def committed_offsets(spark: SparkSession, root: str, group: str) -> tuple[DataF
             int(latest))
 
 
-def drain_records(spark: SparkSession, records: DataFrame, root: str, group: str,
-                  topics: tuple[str, ...], before=None, commit: bool = True) -> tuple[DataFrame, int, str]:
+def kafka_records(spark: SparkSession, servers: str, topics: tuple[str, ...], marks) -> DataFrame:
+    """A batch read of Kafka topics from the committed offsets (earliest where none).
+
+    Spark's Kafka source yields the same record columns as a record table, so
+    the rest of a drain is the same for both back ends.  Needs the Kafka
+    connector on the classpath.
+    """
+    starting = "earliest"
+    if marks:
+        per_topic: dict[str, dict[str, int]] = {}
+        for r in marks:
+            per_topic.setdefault(r["topic"], {})[str(r["partition"])] = int(r["next_offset"])
+        for t in topics:
+            per_topic.setdefault(t, {})
+        starting = json.dumps({t: (p or {"0": -2}) for t, p in per_topic.items() if t in topics})
+    return (spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("subscribe", ",".join(topics)).option("startingOffsets", starting)
+            .option("endingOffsets", "latest").load()
+            .select("topic", "partition", "offset", "timestamp", "key", "value"))
+
+
+def drain_records(spark: SparkSession, records: DataFrame | None, root: str, group: str,
+                  topics: tuple[str, ...], before=None, commit: bool = True,
+                  kafka_servers: str | None = None) -> tuple[DataFrame, int, str]:
     """Land the group's unread records of ``topics``; returns (landed rows, count, run id).
 
+    ``records`` is a record table; with ``kafka_servers`` (and ``records``
+    None) the records are read from Kafka starting at the committed offsets.
     ``before`` limits the drain to records published before that instant.
     ``commit=False`` lands without committing, as a drain that stops before
     its commit does; the next drain lands the same records again under the
@@ -83,6 +108,8 @@ def drain_records(spark: SparkSession, records: DataFrame, root: str, group: str
     bound = "" if before is None else str(before)
     run_id = hashlib.sha1(f"{group}|{','.join(topics)}|{fingerprint}|{bound}".encode()).hexdigest()[:16]
 
+    if records is None:
+        records = kafka_records(spark, kafka_servers, topics, marks)
     todo = records.where(F.col("topic").isin(*topics))
     if before is not None:
         todo = todo.where(F.col("timestamp") < F.lit(before))
