@@ -77,13 +77,13 @@ def kafka_records(spark: SparkSession, servers: str, topics: tuple[str, ...], ma
     connector on the classpath.
     """
     starting = "earliest"
-    if marks:
-        per_topic: dict[str, dict[str, int]] = {}
-        for r in marks:
-            per_topic.setdefault(r["topic"], {})[str(r["partition"])] = int(r["next_offset"])
-        for t in topics:
-            per_topic.setdefault(t, {})
-        starting = json.dumps({t: (p or {"0": -2}) for t, p in per_topic.items() if t in topics})
+    per_topic: dict[str, dict[str, int]] = {}
+    for r in marks or []:
+        per_topic.setdefault(r["topic"], {})[str(r["partition"])] = int(r["next_offset"])
+    if per_topic and all(t in per_topic for t in topics):
+        # Records before the committed offsets are filtered out again after the
+        # read, so starting earlier than needed is never wrong, only slower.
+        starting = json.dumps({t: per_topic[t] for t in topics})
     return (spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
             .option("subscribe", ",".join(topics)).option("startingOffsets", starting)
             .option("endingOffsets", "latest").load()
