@@ -50,10 +50,14 @@ def collect_stage(spark: SparkSession, posts: DataFrame, screener: DataFrame, ro
     TP.publish(stock_messages(screener, order), root, stock_topic, kafka_servers=kafka_servers)
 
 
-def land_stage(spark: SparkSession, root: str, group: str, post_topic: str, stock_topic: str) -> bool:
+def land_stage(spark: SparkSession, root: str, group: str, post_topic: str, stock_topic: str,
+               kafka_servers: str | None = None) -> bool:
     """Drain both topics; returns False when nothing new arrived."""
-    records = TP.read_topic(spark, root, post_topic).unionByName(TP.read_topic(spark, root, stock_topic))
-    landed, n, _ = drain_records(spark, records, root, group, (post_topic, stock_topic))
+    records = None
+    if not kafka_servers:
+        records = TP.read_topic(spark, root, post_topic).unionByName(TP.read_topic(spark, root, stock_topic))
+    landed, n, _ = drain_records(spark, records, root, group, (post_topic, stock_topic),
+                                 kafka_servers=kafka_servers)
     if n == 0:
         return False
     topic_jobs.land_snapshot_from(landed, root, post_topic, stock_topic, drop_repeats=True)
@@ -80,11 +84,13 @@ def staged_ranking(spark: SparkSession, base_dir: str, as_of=None,
                    language: str = P.DEFAULT_LANGUAGE, k: int = DEFAULT_K, scorer=None,
                    work_dir: str | None = None, group: str = "staged",
                    post_topic: str = TP.POST_TOPIC, stock_topic: str = TP.STOCK_TOPIC,
-                   publish: bool = True) -> DataFrame:
+                   publish: bool = True, kafka_servers: str | None = None) -> DataFrame:
     """Run the five stages for ``as_of`` and return the rows of the ranking view.
 
     ``work_dir`` holds topics, offsets, snapshot and tables; pass the same one
     to resume or re-run.  ``publish=False`` runs stages two to five only.
+    With ``kafka_servers`` the two topics live on Kafka instead of in
+    ``work_dir``.
     """
     use_utc(spark)
     root = work_folder(spark, work_dir, "staged")
@@ -92,8 +98,9 @@ def staged_ranking(spark: SparkSession, base_dir: str, as_of=None,
     screener = tables.screener(spark, base_dir)
     as_of = P.resolve_as_of(posts, as_of)
     if publish:
-        collect_stage(spark, posts, screener, root, as_of, lookback, lag, language, k, post_topic, stock_topic)
-    if land_stage(spark, root, group, post_topic, stock_topic):
+        collect_stage(spark, posts, screener, root, as_of, lookback, lag, language, k, post_topic, stock_topic,
+                      kafka_servers)
+    if land_stage(spark, root, group, post_topic, stock_topic, kafka_servers):
         classify_stage(spark, root, scorer)
         score_stage(spark, root)
     if not _exists(spark, f"{root}/scores"):
