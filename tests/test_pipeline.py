@@ -168,3 +168,19 @@ def test_label_agreement_lines_up_both_rankings(spark):
         m, h = lexicon.get(r["Symbol"], (None, None)), human.get(r["Symbol"], (None, None))
         assert (r["model_label"], r["model_R"], r["human_label"], r["human_R"]) == (m[0], m[1], h[0], h[1])
         assert r["agree"] == (None if m[0] is None or h[0] is None else m[0] == h[0])
+
+
+def test_view_sees_a_later_overwrite_of_the_scores_table(spark, scratch):
+    from tickerpulse.plans import warehouse_jobs
+    path = f"{scratch}/scores"
+    cols = "Symbol string, Name string, Market_Cap_B double, Country string, Sector string, Indutry string, " \
+           "data string, score bigint"
+    rows = [(f"S{i}", None, None, None, None, None, "Neutral", 0) for i in range(3)]
+    spark.createDataFrame(rows, cols).write.mode("overwrite").parquet(path)
+    warehouse_jobs.create_ranking_view(spark, path, "overwrite_test_view")
+    assert spark.table("overwrite_test_view").count() == 3
+    more = [(f"T{i}", None, None, None, None, None, "Positive", 1) for i in range(5)]
+    spark.createDataFrame(more, cols).write.mode("overwrite").parquet(path)
+    got = spark.table("overwrite_test_view").collect()
+    assert sorted(r["R"] for r in got) == [1, 2, 3, 4, 5]
+    assert all(r["Symbol"].startswith("T") for r in got)

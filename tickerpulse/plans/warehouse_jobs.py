@@ -169,15 +169,16 @@ def create_ranking_view(spark: SparkSession, scores_path: str, view: str = "sent
                         order_extra: tuple[str, ...] = TIE_ORDER) -> DataFrame:
     """Drop the ranking view if present and create it over the scores table.
 
-    The view reads the table's files when queried, so a later overwrite of the
-    scores table shows through it.
+    The view keeps its query text and names the table's folder, so each query
+    of the view lists the files anew and a later overwrite of the scores
+    table shows through it.
     """
     spark.sql(f"DROP VIEW IF EXISTS {view}")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view}_scores USING parquet OPTIONS (path '{scores_path}')")
     extra = "".join(f", {c}" for c in order_extra)
+    location = scores_path.replace("`", "``")
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT *, "
               f"CAST(ROW_NUMBER() OVER (ORDER BY score DESC, Symbol{extra}) AS BIGINT) AS R "
-              f"FROM {view}_scores")
+              f"FROM parquet.`{location}`")
     return spark.table(view)
 
 
