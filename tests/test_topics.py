@@ -76,3 +76,23 @@ def test_drain_stopped_before_commit_lands_once(spark, scratch):
     from tickerpulse.sources.drain import landed_records
     assert (n1, n2, n3) == (5, 5, 0) and run1 == run2
     assert landed_records(spark, scratch, "g").count() == 5
+
+
+def test_publish_then_drain_lands_only_new_messages(spark, scratch):
+    from tickerpulse.sources.drain import landed_records
+
+    def publish(n, start):
+        msgs = spark.createDataFrame([(f'{{"ticker": "T{start + i}"}}', i) for i in range(n)], "value string, seq int")
+        TP.publish(msgs, scratch, "twitter_topic")
+
+    def drain():
+        return drain_records(spark, TP.read_topic(spark, scratch, "twitter_topic"), scratch, "g", ("twitter_topic",))[1]
+
+    publish(3, 0)
+    first = drain()
+    publish(2, 3)
+    second = drain()
+    third = drain()
+    assert (first, second, third) == (3, 2, 0)
+    offsets = sorted(r["offset"] for r in landed_records(spark, scratch, "g").collect())
+    assert offsets == [0, 1, 2, 3, 4]
