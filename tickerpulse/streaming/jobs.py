@@ -87,15 +87,20 @@ def stream_daily_mention_counts(posts: DataFrame, screener: DataFrame, work_dir:
         q = P.qualifying(batch, language).select("id", "text", "created_at", "author_id")
         pairs = (mention_pairs(q, keys, extra_cols=("created_at", "author_id"))
                  .withColumn("day", P.utc_day(F.col("created_at")))
-                 .select("day", "Symbol", "id", "author_id"))
-        pairs.write.mode("append").partitionBy("day").parquet(pairs_path)
-        touched = [r["day"] for r in pairs.select("day").distinct().collect()]
+                 .select("day", "Symbol", "id", "author_id")).persist()
+        try:
+            pairs.repartition("day").write.mode("append").partitionBy("day").parquet(pairs_path)
+            touched = [r["day"] for r in pairs.select("day").distinct().collect()]
+        finally:
+            pairs.unpersist()
         if not touched:
             return
         recount = (spark.read.parquet(pairs_path).where(F.col("day").isin(touched))
                    .groupBy("day", "Symbol")
                    .agg(F.count_distinct("id").alias("posts"), F.count_distinct("author_id").alias("authors")))
-        (recount.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One task per day writes that day's partition, so files do not
+        # multiply with the shuffle partition count.
+        (recount.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(counts_path))
 
     _run(first_seen(posts).writeStream.foreachBatch(merge), checkpoint)
@@ -122,10 +127,18 @@ def stream_daily_post_bundles(posts: DataFrame, screener: DataFrame, work_dir: s
     clock_path = f"{work_dir}/clock"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch feeds three actions; keep it so its dedupe runs once.
+        batch = batch.persist()
+        try:
+            rebuild(batch)
+        finally:
+            batch.unpersist()
+
+    def rebuild(batch: DataFrame) -> None:
         q = P.qualifying(batch, language).select("id", "text", "created_at", "edit_history_tweet_ids",
                                                  "lang", "referenced_tweets")
         q = q.withColumn("created_day", P.utc_day(F.col("created_at")))
-        q.write.mode("append").partitionBy("created_day").parquet(seen_path)
+        q.repartition("created_day").write.mode("append").partitionBy("created_day").parquet(seen_path)
         now = batch.agg(F.max("ingested_at").alias("m")).first()["m"]
         before = None
         if _exists(spark, clock_path):
@@ -153,7 +166,7 @@ def stream_daily_post_bundles(posts: DataFrame, screener: DataFrame, work_dir: s
             # One publish for all rebuilt days; within it, messages follow day then ticker.
             TP.publish(bundle_messages(bundles, order).withColumn("seq", F.col("seq") + F.col("_day_rank")),
                        work_dir, post_topic)
-            (bundles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (bundles.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day").parquet(bundles_path))
         spark.createDataFrame([(now,)], "t timestamp").write.mode("append").parquet(clock_path)
 
