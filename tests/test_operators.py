@@ -148,3 +148,33 @@ def test_masking_laws_hold_for_random_text(spark, texts):
         expected = " ".join("@user" if p.startswith("@") and len(p) > 1 else "http" if p.startswith("http") else p
                             for p in r["t"].split(" "))
         assert r["m1"] == expected
+
+
+def _tokens(text: str) -> list[str]:
+    import re
+    pieces = [p for p in re.split(r"[ \t\n\x0b\f\r]+", text.lower()) if p and not p.startswith(("http", "@"))]
+    return [t for p in pieces for t in re.findall("[a-z0-9]+", p)]
+
+
+def _mentions(text: str, symbol: str) -> bool:
+    import re
+    want = re.findall("[a-z0-9]+", symbol.lower())
+    have = _tokens(text)
+    return bool(want) and any(have[i:i + len(want)] == want for i in range(len(have)))
+
+
+SYMBOLS = st.sampled_from(["AB", "ABC", "A", "BRK.B", "AB^C", "X/WS", "NA", "AB1"])
+POST_TEXT = st.lists(st.sampled_from(["ab", "$AB", "#abc", "brk.b", "brk", "b", "@ab", "http://ab", "ab's",
+                                      "x", "ws", "na", "ab1", "a", "\n", "\t", "  ", "(ab)", "c"]),
+                     max_size=12).map(" ".join)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(POST_TEXT, min_size=1, max_size=6), st.sets(SYMBOLS, min_size=1, max_size=5))
+def test_mentions_equal_the_token_rule(spark, texts, symbols):
+    screener = spark.createDataFrame([(s,) for s in sorted(symbols)], "Symbol string")
+    posts = spark.createDataFrame([(str(i), t, dt.datetime(2024, 1, 1)) for i, t in enumerate(texts)],
+                                  "id string, text string, created_at timestamp")
+    got = {(r["id"], r["Symbol"]) for r in mention_pairs(posts, symbol_keys(screener)).collect()}
+    want = {(str(i), s) for i, t in enumerate(texts) for s in symbols if _mentions(t, s)}
+    assert got == want
