@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.numbers import cap_billions, label_score
@@ -95,3 +97,18 @@ def test_batch_udf_scorer_equals_native(spark):
         assert native[i]["label"] == batch[i]["label"]
         if texts[i] is not None:
             assert math.isclose(native[i]["p_positive"], batch[i]["p_positive"], rel_tol=1e-9)
+
+
+CAPS = st.one_of(
+    st.integers(min_value=0, max_value=4_000_000).map(lambda k: k * 5e6),
+    st.floats(min_value=0, max_value=5e12, allow_nan=False, allow_infinity=False),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(CAPS, min_size=1, max_size=50))
+def test_cap_billions_equals_python_rounding(spark, caps):
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(caps)], "i int, c double")
+    got = {r["i"]: r["b"] for r in df.select("i", cap_billions(F.col("c")).alias("b")).collect()}
+    for i, c in enumerate(caps):
+        assert got[i] == round(c / 1e9, 2), (c, got[i])
