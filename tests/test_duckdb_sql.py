@@ -58,6 +58,7 @@ JOBS = {
     "land_lake_snapshot": topic_jobs.land_lake_snapshot,
     "resume_topic_drain": topic_jobs.resume_topic_drain,
     "approx_top_mentioned_tickers": post_jobs.approx_top_mentioned_tickers,
+    "sentiment_flip_alerts": warehouse_jobs.sentiment_flip_alerts,
 }
 
 

@@ -609,6 +609,22 @@ counts AS (SELECT Symbol, count(*) AS n FROM mentions GROUP BY Symbol)
 SELECT Symbol, n::DOUBLE AS mentions FROM counts WHERE n >= 0.01 * (SELECT sum(n) FROM counts)"""
 
 
+SENTIMENT_FLIP_ALERTS_SQL = f"""
+WITH {_DAY_SCORES},
+trend AS (
+  SELECT a.Symbol, a.load_date, a.score::BIGINT AS score, count(b.score)::BIGINT AS prior_days,
+         avg(b.score)::DOUBLE AS prior_avg
+  FROM ranks a LEFT JOIN ranks b ON a.Symbol = b.Symbol AND b.load_date BETWEEN a.load_date - 7 AND a.load_date - 1
+  GROUP BY a.Symbol, a.load_date, a.score
+)
+SELECT *, CASE WHEN score = 1 AND prior_avg <= -0.5 THEN 'up' WHEN score = -1 AND prior_avg >= 0.5 THEN 'down' END
+  AS direction
+FROM trend
+WHERE prior_days >= 3
+  AND (CASE WHEN score = 1 AND prior_avg <= -0.5 THEN 'up' WHEN score = -1 AND prior_avg >= 0.5 THEN 'down' END)
+      IS NOT NULL"""
+
+
 def duckdb_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -666,4 +682,5 @@ def duckdb_queries() -> dict[str, str]:
         "land_lake_snapshot": LAND_LAKE_SNAPSHOT_SQL,
         "resume_topic_drain": RESUME_TOPIC_DRAIN_SQL,
         "approx_top_mentioned_tickers": APPROX_TOP_MENTIONED_TICKERS_SQL,
+        "sentiment_flip_alerts": SENTIMENT_FLIP_ALERTS_SQL,
     }

@@ -285,3 +285,26 @@ def rolling_sentiment_7d(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores.select("Symbol", "load_date", F.col("score").cast("bigint"),
                          F.count("score").over(w).cast("bigint").alias("days"),
                          F.avg("score").over(w).cast("double").alias("avg_7d"))
+
+
+def sentiment_flip_alerts(spark: SparkSession, base_dir: str, min_days: int = 3,
+                          threshold: float = 0.5) -> DataFrame:
+    """Stocks whose day score turns against their recent trend, for a dashboard alert list.
+
+    For each scored (Symbol, load_date), the prior trend is the mean day score
+    over the 7 calendar days before it (the day itself excluded, missing days
+    skipped).  With at least ``min_days`` prior scored days, a Positive day
+    after a trend at or below ``-threshold`` is an 'up' flip and a Negative day
+    after a trend at or above ``threshold`` a 'down' flip.  The window runs per
+    Symbol over its days, so its size is bounded by the calendar.
+    """
+    use_utc(spark)
+    scores = day_scores(tables.sentiment_loads(spark, base_dir)).where(F.col("score").isNotNull())
+    prior = Window.partitionBy("Symbol").orderBy(F.unix_date("load_date")).rangeBetween(-7, -1)
+    trend = scores.select("Symbol", "load_date", F.col("score").cast("bigint"),
+                          F.count("score").over(prior).cast("bigint").alias("prior_days"),
+                          F.avg("score").over(prior).cast("double").alias("prior_avg"))
+    direction = (F.when((F.col("score") == 1) & (F.col("prior_avg") <= -threshold), F.lit("up"))
+                 .when((F.col("score") == -1) & (F.col("prior_avg") >= threshold), F.lit("down")))
+    return (trend.where(F.col("prior_days") >= min_days).withColumn("direction", direction)
+            .where(F.col("direction").isNotNull()))
