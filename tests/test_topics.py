@@ -96,3 +96,49 @@ def test_publish_then_drain_lands_only_new_messages(spark, scratch):
     assert (first, second, third) == (3, 2, 0)
     offsets = sorted(r["offset"] for r in landed_records(spark, scratch, "g").collect())
     assert offsets == [0, 1, 2, 3, 4]
+
+
+def _stock(symbol, cap, minute, name="Co", volume=1):
+    cap_text = "NaN" if cap != cap else repr(cap)
+    return ("nasdaq_topic", f'{{"Symbol": "{symbol}", "Name": "{name}", "Market_Cap": {cap_text}, '
+                            f'"Volume": {volume}}}', minute)
+
+
+def test_stock_history_opens_versions_only_on_attribute_changes(spark, scratch):
+    from tickerpulse.plans import topic_jobs
+    msgs = [_stock("AB", 1.0, 0), _stock("AB", 1.0, 1, volume=2), _stock("AB", 2.0, 2),
+            _stock("AB", 1.0, 3, volume=3), _stock("AB", 2.0, 4, volume=4), _stock("NN", float("nan"), 5),
+            _stock("NN", float("nan"), 6, volume=9)]
+    # A retry republishes the message of minute 2 later; it must not open a version.
+    msgs.append(_stock("AB", 2.0, 9))
+    rows = [(t, 0, i, T0 + dt.timedelta(minutes=m), None, v.encode()) for i, (t, v, m) in enumerate(msgs)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, "
+                                     "key binary, value binary")
+    path = f"{scratch}/topic_records.parquet"
+    df.write.parquet(path)
+    hist = topic_jobs.stock_dimension_history(spark, scratch, history_path=f"{scratch}/hist").collect()
+    ab = sorted((r["valid_from"], r["Market_Cap"]) for r in hist if r["Symbol"] == "AB")
+    assert [c for _, c in ab] == [1.0, 2.0, 1.0, 2.0]
+    nn = [r for r in hist if r["Symbol"] == "NN"]
+    assert len(nn) == 1 and nn[0]["valid_to"] is None
+    opened = {r["valid_from"]: r["valid_to"] for r in hist if r["Symbol"] == "AB"}
+    assert opened[dt.datetime(2026, 11, 2, 6, 0)] == dt.datetime(2026, 11, 2, 6, 2)
+
+
+def test_audit_counts_empty_bundles_of_any_object(spark):
+    got = {r["topic"]: r for r in TP.topic_run_audit(records(spark)).collect()}
+    tw = got["twitter_topic"]
+    assert (tw["records"], tw["bad"], tw["empty_bundles"]) == (5, 2, 2)
+    assert got["nasdaq_topic"]["empty_bundles"] == 0
+
+
+def test_snapshot_with_a_wrong_column_type_is_rejected(spark):
+    import pytest
+    from tickerpulse.plans.warehouse_jobs import conform_lake
+    bad = spark.createDataFrame([("A", "not an array", "n", 1.0, "c", "s", "i")],
+                                "Symbol string, data string, Name string, Market_Cap double, Country string, "
+                                "Sector string, Indutry string")
+    with pytest.raises(ValueError):
+        conform_lake(bad)
+    with pytest.raises(ValueError):
+        conform_lake(bad.drop("Indutry").withColumn("data", F.array(F.lit("x"))))
