@@ -54,10 +54,19 @@ def classify_posts(spark: SparkSession, base_dir: str, scorer=None, model_path:
 
 def evaluate_sentiment_scorer(spark: SparkSession, base_dir: str, scorer=None,
                               model_path: str | None = None) -> DataFrame:
-    """Confusion table of the scorer's labels against the human majorities."""
-    labels = classify_posts(spark, base_dir, scorer, model_path)
-    majority = majority_of(tables.post_labels(spark, base_dir)).where(F.col("majority").isNotNull())
-    return (majority.join(labels, majority["post_id"] == labels["id"])
+    """Confusion table of the scorer's labels against the human majorities.
+
+    The labels are those ``classify_posts`` gives; since a post's label
+    depends only on its own text, only the annotated posts are scored, not
+    the whole table.
+    """
+    model = sentiment_model(spark, base_dir, scorer, model_path)
+    majority = (majority_of(tables.post_labels(spark, base_dir)).where(F.col("majority").isNotNull())
+                .select(F.col("post_id").alias("id"), "majority"))
+    posts = tables.posts(spark, base_dir).select("id", "text").join(majority.select("id"), "id", "left_semi")
+    masked = posts.select("id", mask_text(F.col("text")).alias("masked_text"))
+    labels = P.distinct_posts(model.score(masked, "masked_text").select("id", "label"))
+    return (majority.join(labels, "id")
             .groupBy(F.col("majority").alias("label"), F.col("label").alias("predicted"))
             .agg(F.count(F.lit(1)).alias("n")))
 
