@@ -49,10 +49,17 @@ def symbol_keys(screener: DataFrame) -> SymbolKeys:
     return SymbolKeys(keys.select("Symbol", "key"), count, max_tokens)
 
 
+def bounded_broadcast(df: DataFrame, rows: int, limit: int = MAX_BROADCAST_SYMBOLS) -> DataFrame:
+    """Mark ``df`` for broadcast when its known row count is within ``limit``.
+
+    Above the limit the planner chooses the join, so a table that grows past
+    its expected size turns into a shuffle join instead of flooding executors.
+    """
+    return F.broadcast(df) if rows <= limit else df
+
+
 def _symbol_side(keys: SymbolKeys) -> DataFrame:
-    if keys.count <= MAX_BROADCAST_SYMBOLS:
-        return F.broadcast(keys.keys)
-    return keys.keys
+    return bounded_broadcast(keys.keys, keys.count)
 
 
 def mention_pairs(posts: DataFrame, keys: SymbolKeys, extra_cols: tuple[str, ...] = ("created_at",)) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions.numbers import blank_to_null
 from tickerpulse.functions.text import mask_text
 from tickerpulse.operators import posts as P
-from tickerpulse.operators.mentions import (daily_mention_counts as count_daily_mentions,
+from tickerpulse.operators.mentions import (bounded_broadcast, daily_mention_counts as count_daily_mentions,
                                             mention_pairs, symbol_keys)
 from tickerpulse.operators.search import (DEFAULT_K, recent_posts_per_ticker as recent_posts,
                                           unmatched_stocks)
@@ -110,9 +110,9 @@ def unmatched_basket_stocks(spark: SparkSession, base_dir: str, as_of=None,
     return unmatched_stocks(screener, matched)
 
 
-def _qualifying_mentions(spark: SparkSession, base_dir: str, language: str) -> DataFrame:
+def _qualifying_mentions(spark: SparkSession, base_dir: str, language: str, keys=None) -> DataFrame:
     posts = P.qualifying(tables.posts(spark, base_dir), language).select("id", "text", "created_at", "author_id")
-    pairs = mention_pairs(posts, symbol_keys(tables.screener(spark, base_dir)),
+    pairs = mention_pairs(posts, keys or symbol_keys(tables.screener(spark, base_dir)),
                           extra_cols=("created_at", "author_id"))
     return pairs.withColumn("day", P.utc_day(F.col("created_at")))
 
@@ -125,9 +125,11 @@ def daily_mention_counts(spark: SparkSession, base_dir: str, language: str = P.D
 
 def mention_share_by_sector(spark: SparkSession, base_dir: str, language: str = P.DEFAULT_LANGUAGE) -> DataFrame:
     """Share of each day's ticker mentions that falls on each sector."""
-    pairs = _qualifying_mentions(spark, base_dir, language).dropDuplicates(["id", "Symbol"])
-    sectors = tables.screener(spark, base_dir).select("Symbol", blank_to_null(F.col("Sector")).alias("Sector"))
-    per_sector = (pairs.join(F.broadcast(sectors), "Symbol")
+    screener = tables.screener(spark, base_dir)
+    keys = symbol_keys(screener)
+    pairs = _qualifying_mentions(spark, base_dir, language, keys).dropDuplicates(["id", "Symbol"])
+    sectors = screener.select("Symbol", blank_to_null(F.col("Sector")).alias("Sector"))
+    per_sector = (pairs.join(bounded_broadcast(sectors, keys.count), "Symbol")
                   .groupBy("day", "Sector").agg(F.count(F.lit(1)).alias("mentions")))
     day_total = F.sum("mentions").over(Window.partitionBy("day"))
     return per_sector.select("day", "Sector", F.col("mentions").cast("bigint"),

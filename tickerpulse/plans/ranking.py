@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions.numbers import id_number, label_score
 from tickerpulse.functions.text import mask_text
-from tickerpulse.operators.mentions import MAX_BROADCAST_SYMBOLS, SymbolKeys, mention_pairs, symbol_keys
+from tickerpulse.operators.mentions import (MAX_BROADCAST_SYMBOLS, SymbolKeys, bounded_broadcast, mention_pairs,
+                                            symbol_keys)
 from tickerpulse.operators.posts import (DAY, DEFAULT_LAG, DEFAULT_LANGUAGE, DEFAULT_LOOKBACK,
                                          day_start, qualifying, utc, utc_day, window_posts)
 from tickerpulse.operators.search import DEFAULT_K, newest_k
@@ -59,10 +60,16 @@ def vote_per_ticker(labelled: DataFrame, run_keys: list[str]) -> DataFrame:
                           order=[F.col("created_at"), id_number(F.col("id"))])
 
 
-def finish_ranking(votes: DataFrame, screener: DataFrame, run_keys: list[str]) -> DataFrame:
-    """Descriptors, score and R (score descending, then Symbol) per run."""
+def finish_ranking(votes: DataFrame, screener: DataFrame, run_keys: list[str],
+                   n_stocks: int | None = None) -> DataFrame:
+    """Descriptors, score and R (score descending, then Symbol) per run.
+
+    The stock list is broadcast when its counted size is within bounds.
+    """
     desc = stock_descriptors(screener)
-    scored = (votes.join(F.broadcast(desc), "Symbol")
+    if n_stocks is not None:
+        desc = bounded_broadcast(desc, n_stocks)
+    scored = (votes.join(desc, "Symbol")
               .withColumn("score", label_score(F.col("data"))))
     ranked = rank_rows(scored, [F.col("score").desc(), F.col("Symbol")], run_keys or None)
     return ranked.select(*run_keys, *RANKING_COLUMNS)
@@ -73,7 +80,7 @@ def rank_runs(run_posts: DataFrame, screener: DataFrame, run_keys: list[str], k:
     keys = keys or symbol_keys(screener)
     kept = kept_posts(run_posts, keys, run_keys, k)
     votes = vote_per_ticker(labelled_posts(kept, scorer), run_keys)
-    return finish_ranking(votes, screener, run_keys)
+    return finish_ranking(votes, screener, run_keys, keys.count)
 
 
 def sentiment_ranking(posts: DataFrame, screener: DataFrame, as_of,

@@ -114,7 +114,9 @@ def drain_records(spark: SparkSession, records: DataFrame | None, root: str, gro
     if before is not None:
         todo = todo.where(F.col("timestamp") < F.lit(before))
     if marks:
-        todo = (todo.join(F.broadcast(committed), ["topic", "partition"], "left")
+        # One row per topic partition: a small, counted table.
+        small = F.broadcast(committed) if len(marks) <= 100_000 else committed
+        todo = (todo.join(small, ["topic", "partition"], "left")
                 .where(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0)))
                 .drop("next_offset"))
     todo = todo.select("topic", "partition", "offset", "timestamp", "key", "value")
