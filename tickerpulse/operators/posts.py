@@ -20,9 +20,9 @@ DAY = dt.timedelta(days=1)
 DEFAULT_LOOKBACK = dt.timedelta(days=1)
 DEFAULT_LAG = dt.timedelta(seconds=30)
 DEFAULT_LANGUAGE = "en"
-# Reference types that make a post a reply or a repost rather than an original.
+# Types in referenced_tweets that make a post a reply or a repost rather than an original.
 NON_ORIGINAL_TYPES = ("replied_to", "retweeted")
-# Reference types that make a post point to the post it quotes or reposts.
+# Types in referenced_tweets that make a post point to the post it quotes or reposts.
 POINTER_TYPES = ("quoted", "retweeted")
 
 

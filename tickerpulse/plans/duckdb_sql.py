@@ -474,11 +474,11 @@ topic_text AS (
          regexp_replace(decode(value), '([:\[,]\s*)NaN(\s*[,}\]])', '\1null\2', 'g') AS cleaned
   FROM topic_records
 ),
-judged AS (
+checked AS (
   SELECT *, json_valid(cleaned) AND rtrim(text) LIKE '%}' AS parses FROM topic_text
 ),
 shaped AS (
-  SELECT *, CASE WHEN parses THEN json_type(cleaned) = 'OBJECT' ELSE false END AS is_object FROM judged
+  SELECT *, CASE WHEN parses THEN json_type(cleaned) = 'OBJECT' ELSE false END AS is_object FROM checked
 ),
 verdict AS (
   SELECT *,

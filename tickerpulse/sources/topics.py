@@ -179,13 +179,13 @@ def duplicate_message_report(records: DataFrame) -> DataFrame:
 def topic_run_audit(records: DataFrame) -> DataFrame:
     """Per publish day and topic: records, distinct values, empty bundles, bad records."""
     from tickerpulse.operators.posts import utc_day
-    judged = with_verdict(records)
+    checked = with_verdict(records)
     parsed = _strict_json(F.col("text"))
     data_kind = F.schema_of_variant(F.variant_get(parsed, "$.data", "variant"))
     empty = ((F.col("topic") == POST_TOPIC) & F.col("is_object")
              & (data_kind.isNull() | (data_kind == "VOID")
                 | (F.coalesce(F.array_size(F.try_variant_get(parsed, "$.data", "array<variant>")), F.lit(1)) == 0)))
-    return (judged.withColumn("day", utc_day(F.col("timestamp")))
+    return (checked.withColumn("day", utc_day(F.col("timestamp")))
             .groupBy("day", "topic")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_distinct("value").alias("distinct_values"),
