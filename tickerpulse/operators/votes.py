@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 
 
 def plurality_vote(labelled: DataFrame, keys: list[str], label: str = "label",
-                   order: list[Column] | None = None, out: str = "data") -> DataFrame:
+                   order: list[Column] | None = None, out: str = "data",
+                   total: str | None = None) -> DataFrame:
     """The most frequent label per key.
 
     A tie goes to the tied label whose newest row (by ``order``, compared as a
     struct, largest first) is the newest.  NULL labels cast no vote; keys
     without a vote get no row.  Two aggregations: per (key, label), which
     combines map-side so a hot key costs one row per label and task, then per
-    key over at most one row per label.
+    key over at most one row per label.  With ``total``, the number of votes
+    per key is returned in that column as well.
     """
     newest = F.struct(*order) if order else F.lit(0)
     per_label = (labelled.where(F.col(label).isNotNull())
                  .groupBy(*keys, label)
                  .agg(F.count(F.lit(1)).alias("_n"), F.max(newest).alias("_newest")))
-    return (per_label.groupBy(*keys)
-            .agg(F.max_by(F.col(label), F.struct("_n", "_newest")).alias(out)))
+    aggs = [F.max_by(F.col(label), F.struct("_n", "_newest")).alias(out)]
+    if total:
+        aggs.append(F.sum("_n").cast("bigint").alias(total))
+    return per_label.groupBy(*keys).agg(*aggs)
 
 
 def label_counts(labelled: DataFrame, keys: list[str], label: str = "label") -> DataFrame:

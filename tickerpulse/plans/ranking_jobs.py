@@ -83,9 +83,9 @@ def human_label_ranking(spark: SparkSession, base_dir: str, as_of=None,
     majority = (majority_of(tables.post_labels(spark, base_dir)).where(F.col("majority").isNotNull())
                 .select(F.col("post_id").alias("id"), F.col("majority").alias("label")))
     labelled = pairs.join(majority, "id")
-    votes = plurality_vote(labelled, ["Symbol"], "label", order=[F.col("created_at"), id_number(F.col("id"))])
-    counts = labelled.groupBy("Symbol").agg(F.count(F.lit(1)).alias("posts"))
-    scored = votes.join(counts, "Symbol").withColumn("score", label_score(F.col("data")))
+    votes = plurality_vote(labelled, ["Symbol"], "label", order=[F.col("created_at"), id_number(F.col("id"))],
+                           total="posts")
+    scored = votes.withColumn("score", label_score(F.col("data")))
     return rank_rows(scored, [F.col("score").desc(), F.col("Symbol")]).select(
         "Symbol", "data", F.col("posts").cast("bigint"), "score", "R")
 
