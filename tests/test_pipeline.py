@@ -184,3 +184,25 @@ def test_view_sees_a_later_overwrite_of_the_scores_table(spark, scratch):
     got = spark.table("overwrite_test_view").collect()
     assert sorted(r["R"] for r in got) == [1, 2, 3, 4, 5]
     assert all(r["Symbol"].startswith("T") for r in got)
+
+
+def test_batch_udf_scorer_over_all_posts_equals_native_labels(spark):
+    from tickerpulse.plans import post_jobs
+    from tickerpulse.scoring.model import BatchUDFScorer, lexicon_batch_model
+    base = data_dir("sf0.001")
+    batch = ranking_jobs.classify_posts(spark, base, scorer=BatchUDFScorer(lexicon_batch_model, "lexicon-posts"))
+    native = post_jobs.lexicon_label_probabilities(spark, base)
+    assert bag(batch.collect()) == bag(native.collect())
+    plan = _plan(batch)
+    assert "ArrowEvalPython" in plan or "MapInPandas" in plan or "EvalPython" in plan
+
+
+def test_trained_model_is_reused_within_a_session(spark):
+    from tickerpulse.scoring import training
+    base = data_dir("sf0.001")
+    first = training.sentiment_model(spark, base)
+    saved = dict(training._SAVED)
+    second = training.sentiment_model(spark, base)
+    assert saved == training._SAVED
+    texts = spark.createDataFrame([("moon rally",), ("crash dump",), ("meh",)], "masked_text string")
+    assert [r["label"] for r in first.score(texts).collect()] == [r["label"] for r in second.score(texts).collect()]
