@@ -206,3 +206,20 @@ def test_trained_model_is_reused_within_a_session(spark):
     assert saved == training._SAVED
     texts = spark.createDataFrame([("moon rally",), ("crash dump",), ("meh",)], "masked_text string")
     assert [r["label"] for r in first.score(texts).collect()] == [r["label"] for r in second.score(texts).collect()]
+
+
+def test_model_backfill_days_equal_model_single_runs(spark, scratch):
+    from tickerpulse.scoring.training import sentiment_model
+    base = data_dir("sf0.01")
+    model = sentiment_model(spark, base)
+    as_of = latest_day_as_of(tables.posts(spark, base))
+    last = as_of.date() - dt.timedelta(days=1)
+    first = last - dt.timedelta(days=1)
+    days = ranking_jobs.daily_sentiment_backfill(spark, base, first, last, scorer=model,
+                                                 output_path=f"{scratch}/daily")
+    for i in range(2):
+        day = first + dt.timedelta(days=i)
+        single = ranking_jobs.sentiment_ranking(
+            spark, base, as_of=dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc),
+            scorer=model)
+        assert bag(days.where(F.col("day") == F.lit(day)).drop("day").collect()) == bag(single.collect())
