@@ -40,3 +40,16 @@ def test_daily_counts_stream_restarts_and_counts_late_posts(spark, scratch):
     second.coalesce(1).write.parquet(f"{src}/part=1")
     got = SJ.stream_daily_mention_counts(SJ.post_stream(spark, f"{src}/*", schema), screener, scratch, ckpt)
     assert bag(got.collect()) == bag(post_jobs.daily_mention_counts(spark, base).collect())
+
+
+def test_dedupe_stream_restarts_and_keeps_each_id_once(spark, scratch):
+    base = data_dir("sf0.001")
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/posts", f"{scratch}/ckpt"
+    schema, first, second = _feed_in_two_parts(spark, base)
+    first.coalesce(1).write.parquet(f"{src}/part=0")
+    SJ.stream_dedupe_posts(SJ.post_stream(spark, f"{src}/*", schema), out, ckpt)
+    second.coalesce(1).write.parquet(f"{src}/part=1")
+    got = SJ.stream_dedupe_posts(SJ.post_stream(spark, f"{src}/*", schema), out, ckpt)
+    want = post_jobs.dedupe_posts(spark, base).select(*got.columns)
+    assert got.count() == got.select("id").distinct().count()
+    assert bag(got.collect()) == bag(want.collect())
