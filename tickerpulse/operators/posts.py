@@ -165,20 +165,30 @@ def pointer_edges(posts: DataFrame) -> DataFrame:
             .transform(distinct_posts))
 
 
+# Largest number of pointing posts whose jump table is broadcast in each round.
+MAX_BROADCAST_JUMPS = 2_000_000
+
+
 def resolve_quote_chains(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Follow quotes and reposts back to their source post.
 
     Pointer jumping: each round joins the current jumps with themselves, so a
-    chain of length L resolves in about log2(L) shuffle joins instead of L.  A
-    jump stops at the first id that points nowhere (or is not in the table).
-    Every round is checkpointed to keep the plan short.
+    chain of length L resolves in about log2(L) joins instead of L.  A jump
+    stops at the first id that points nowhere (or is not in the table).  The
+    jump table has one row per pointing post; it is counted once and
+    broadcast when small, else the rounds are shuffle joins, where AQE splits
+    a hot target (a post reposted by very many).  Every round is checkpointed
+    to keep the plan short.
     """
     edges = pointer_edges(posts)
     jumps = edges.select("id", F.col("target").alias("jump"), F.lit(1).cast("bigint").alias("hops"))
     jumps = jumps.checkpoint()
+    small = jumps.count() <= MAX_BROADCAST_JUMPS
     for _ in range(max_rounds):
         nxt = jumps.select(F.col("id").alias("mid"), F.col("jump").alias("jump2"),
                            F.col("hops").alias("hops2"))
+        if small:
+            nxt = F.broadcast(nxt)
         stepped = (jumps.join(nxt, jumps["jump"] == nxt["mid"], "left")
                    .select("id",
                            F.coalesce(F.col("jump2"), F.col("jump")).alias("jump"),
