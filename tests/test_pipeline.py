@@ -223,3 +223,23 @@ def test_model_backfill_days_equal_model_single_runs(spark, scratch):
             spark, base, as_of=dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc),
             scorer=model)
         assert bag(days.where(F.col("day") == F.lit(day)).drop("day").collect()) == bag(single.collect())
+
+
+def test_backfill_plan_limits_before_the_shuffle(spark):
+    from tickerpulse.plans import ranking as R
+    from tickerpulse.scoring.model import LexiconScorer
+    posts = tables.posts(spark, data_dir("sf0.001"))
+    first, last = R.post_day_range(posts)
+    df = R.daily_ranking(posts, tables.screener(spark, data_dir("sf0.001")), first, last, scorer=LexiconScorer())
+    df.collect()
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan and "BroadcastHashJoin" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_post_dedupe_is_a_hash_aggregation(spark):
+    from tickerpulse.plans import post_jobs
+    for df in (post_jobs.eligible_posts(spark, data_dir("sf0.001")),
+               post_jobs.mask_post_text(spark, data_dir("sf0.001"))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
