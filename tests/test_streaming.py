@@ -53,3 +53,20 @@ def test_dedupe_stream_restarts_and_keeps_each_id_once(spark, scratch):
     want = post_jobs.dedupe_posts(spark, base).select(*got.columns)
     assert got.count() == got.select("id").distinct().count()
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_daily_bundles_stream_restarts_and_republishes_changed_days(spark, scratch):
+    from compare import assert_same_bag
+    from tickerpulse.plans.duckdb_sql import STREAM_DAILY_POST_BUNDLES_SQL
+    from tickerpulse.sources import topics as TP
+    base = data_dir("sf0.001")
+    src, ckpt = f"{scratch}/src", f"{scratch}/ckpt"
+    schema, first, second = _feed_in_two_parts(spark, base)
+    screener = tables.screener(spark, base)
+    first.coalesce(1).write.parquet(f"{src}/part=0")
+    SJ.stream_daily_post_bundles(SJ.post_stream(spark, f"{src}/*", schema), screener, scratch, ckpt)
+    published_before = TP.read_topic(spark, scratch, TP.POST_TOPIC).count()
+    second.coalesce(1).write.parquet(f"{src}/part=1")
+    got = SJ.stream_daily_post_bundles(SJ.post_stream(spark, f"{src}/*", schema), screener, scratch, ckpt)
+    assert TP.read_topic(spark, scratch, TP.POST_TOPIC).count() > published_before
+    assert_same_bag(got, base, STREAM_DAILY_POST_BUNDLES_SQL)
