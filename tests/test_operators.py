@@ -178,3 +178,20 @@ def test_mentions_equal_the_token_rule(spark, texts, symbols):
     got = {(r["id"], r["Symbol"]) for r in mention_pairs(posts, symbol_keys(screener)).collect()}
     want = {(str(i), s) for i, t in enumerate(texts) for s in symbols if _mentions(t, s)}
     assert got == want
+
+
+def test_invalid_stock_rows_are_quarantined_raw(spark, scratch):
+    from tickerpulse.sources.screener import quarantine_invalid
+    cols = "Symbol string, Name string, Last_Sale string, Net_Change string, Pct_Change string, " \
+           "Market_Cap string, Country string, IPO_Year string, Volume string, Sector string, Industry string"
+    raw = spark.createDataFrame([
+        ("OK", "Fine Co", "$1.00", "0.1", "1.0%", "100.00", "Canada", "2001", "10", "Energy", "Oil"),
+        ("BAD", "Odd Co", "$1.00", "x", "1.0%", "100.00", "Canada", "2001", "10", "Energy", "Oil"),
+        ("", "No Symbol", "", "", "", "", "", "", "", "", ""),
+    ], cols)
+    parsed = parse_screener(raw)
+    assert {r["Symbol"]: r["valid"] for r in parsed.collect()} == {"OK": True, "BAD": False, None: False}
+    quarantine_invalid(raw, parsed, f"{scratch}/quarantine")
+    kept = spark.read.parquet(f"{scratch}/quarantine")
+    assert sorted(r["Symbol"] for r in kept.collect()) == ["", "BAD"]
+    assert kept.where(F.col("Symbol") == "BAD").first()["Net_Change"] == "x"
