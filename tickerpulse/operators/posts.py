@@ -75,6 +75,7 @@ def latest_day_as_of(posts: DataFrame) -> dt.datetime:
 
 
 def resolve_as_of(posts: DataFrame, as_of) -> dt.datetime:
+    """``as_of`` as a UTC datetime, or the default run time when it is None."""
     return utc(as_of) if as_of is not None else latest_day_as_of(posts)
 
 

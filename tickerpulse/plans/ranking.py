@@ -77,6 +77,7 @@ def finish_ranking(votes: DataFrame, screener: DataFrame, run_keys: list[str],
 
 def rank_runs(run_posts: DataFrame, screener: DataFrame, run_keys: list[str], k: int = DEFAULT_K,
               scorer=None, keys: SymbolKeys | None = None) -> DataFrame:
+    """Rank every run in ``run_posts``: k newest per ticker, labels, vote, descriptors, score, R."""
     keys = keys or symbol_keys(screener)
     kept = kept_posts(run_posts, keys, run_keys, k)
     votes = vote_per_ticker(labelled_posts(kept, scorer), run_keys)
