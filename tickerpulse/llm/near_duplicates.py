@@ -29,7 +29,7 @@ from tickerpulse.llm.words import run_hashes, word_hashes
 #: Hash functions, bits kept of each minimum, and the accepted chance to miss a link at the threshold.
 HASHES, BITS, MISS = 256, 4, 1e-6
 #: Standard deviations by which an estimate may fall short before a pair is given up.
-MARGIN = 4
+MARGIN = 3.5
 #: Documents of a bucket that are compared with each other at once.
 TOGETHER = 1000
 _DRAW = np.random.default_rng(20)
@@ -107,17 +107,21 @@ def _tree(ids: np.ndarray, signatures: np.ndarray, least: float) -> Iterator[tup
             yield int(ids[partner[at]]), int(ids[at])
 
 
-def _across(ids: np.ndarray, signatures: np.ndarray, groups: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
-    """All similar pairs between different groups; the largest group is compared with the others only."""
+def _across(ids: np.ndarray, signatures: np.ndarray, groups: np.ndarray, bands: np.ndarray, band: int, least: float) -> Iterator[tuple[int, int]]:
+    """All similar pairs between different groups; the largest group is compared with the others only.
+
+    A pair that shares several bands comes from the first of them alone.
+    """
+    place = int((bands[0] == band).argmax())
     names, sizes = np.unique(groups, return_counts=True)
     for at in np.flatnonzero(groups != names[sizes.argmax()]):
-        near = (similarity(signatures[at], signatures) >= least) & (groups != groups[at])
-        for other in ids[near].tolist():
+        near = np.flatnonzero((similarity(signatures[at], signatures) >= least) & (groups != groups[at]))
+        for other in ids[near[(bands[near] == bands[at]).argmax(axis=1) == place]].tolist():
             yield min(other, int(ids[at])), max(other, int(ids[at]))
 
 
 def _candidates(members: DataFrame, least: float, across: bool) -> DataFrame:
-    """Pairs ``a``, ``b`` from rows of ``band``, ``id``, ``component`` and ``signature``."""
+    """Pairs ``a``, ``b`` from rows of ``band``, ``id``, ``component``, ``signature`` and, for ``across``, ``bands``."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
@@ -125,7 +129,7 @@ def _candidates(members: DataFrame, least: float, across: bool) -> DataFrame:
             ids = np.array([x[1] for x in held])
             signatures = np.frombuffer(b"".join([x[3] for x in held]), np.uint64).reshape(len(held), -1)
             if across:
-                return set(_across(ids, signatures, np.array([x[2] for x in held]), least))
+                return set(_across(ids, signatures, np.array([x[2] for x in held]), np.array([x[4] for x in held]), held[0][0], least))
             return {(min(p), max(p)) for p in _tree(ids, signatures, least)}
 
         found: set = set()
@@ -144,7 +148,7 @@ def _candidates(members: DataFrame, least: float, across: bool) -> DataFrame:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], names=["a", "b"])
 
-    return (members.select("band", "id", "component", "signature").repartition("band").sortWithinPartitions("band", "id")
+    return (members.select("band", "id", "component", "signature", *(["bands"] if across else [])).repartition("band").sortWithinPartitions("band", "id")
             .mapInArrow(link, "a long, b long").distinct())
 
 
@@ -192,7 +196,7 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
 
     placed = stored(shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), folder, "placed")
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
-    rest = _candidates(placed.join(mixed, "band").join(heads.select("id", "signature"), "id"), least, across=True)
+    rest = _candidates(placed.join(mixed, "band").join(heads, "id"), least, across=True)
     more = stored(_confirmed(stored(rest.join(tree, ["a", "b"], "left_anti"), folder, "rest"), texts, size, percent), folder, "more")
     groups = components(links.unionByName(more), f"{folder}/second")
 
