@@ -6,11 +6,6 @@ import pytest
 os.environ.setdefault("TZ", "UTC")
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the input tables, under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from tickerpulse.session import build_session

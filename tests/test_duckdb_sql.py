@@ -2,8 +2,7 @@
 
 import pytest
 
-from compare import assert_same_bag
-from conftest import data_dir
+from compare import assert_same_bag, data_dir
 from tickerpulse.plans import post_jobs, ranking_jobs, staged, topic_jobs, warehouse_jobs
 from tickerpulse.plans.duckdb_sql import duckdb_queries
 

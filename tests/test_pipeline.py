@@ -4,8 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from compare import bag
-from conftest import data_dir
+from compare import bag, data_dir
 from tickerpulse.operators.posts import latest_day_as_of
 from tickerpulse.plans import ranking_jobs, staged
 from tickerpulse.sources import tables

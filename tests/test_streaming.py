@@ -1,9 +1,9 @@
 """Streaming jobs resume from their checkpoints without losing or repeating rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from compare import bag
-from conftest import data_dir
+from compare import bag, data_dir
 from tickerpulse.plans import post_jobs
 from tickerpulse.sources import tables
 from tickerpulse.streaming import jobs as SJ
@@ -70,3 +70,19 @@ def test_daily_bundles_stream_restarts_and_republishes_changed_days(spark, scrat
     got = SJ.stream_daily_post_bundles(SJ.post_stream(spark, f"{src}/*", schema), screener, scratch, ckpt)
     assert TP.read_topic(spark, scratch, TP.POST_TOPIC).count() > published_before
     assert_same_bag(got, base, STREAM_DAILY_POST_BUNDLES_SQL)
+
+
+@pytest.mark.parametrize("job", ["mentions", "posts", "counts"])
+def test_streams_keep_posts_whose_files_come_in_reverse(spark, scratch, job):
+    base = data_dir("sf0.001")
+    src, ckpt = f"{scratch}/src", f"{scratch}/ckpt"
+    schema, older, newer = _feed_in_two_parts(spark, base)
+    screener = tables.screener(spark, base)
+    run = {"mentions": lambda s: SJ.stream_ticker_mentions(s, screener, f"{scratch}/out", ckpt),
+           "posts": lambda s: SJ.stream_dedupe_posts(s, f"{scratch}/out", ckpt),
+           "counts": lambda s: SJ.stream_daily_mention_counts(s, screener, scratch, ckpt)}[job]
+    want = {"mentions": post_jobs.ticker_mentions, "posts": post_jobs.dedupe_posts, "counts": post_jobs.daily_mention_counts}[job]
+    for i, part in enumerate((newer, older, newer)):
+        part.write.parquet(f"{src}/part={i}")
+        got = run(SJ.post_stream(spark, f"{src}/*", schema))
+    assert bag(got.collect()) == bag(want(spark, base).select(*got.columns).collect())

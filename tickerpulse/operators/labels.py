@@ -10,7 +10,7 @@ from tickerpulse.functions.numbers import LABELS
 
 def canonical_label(label):
     """Negative, Neutral or Positive after trimming and ignoring case; else NULL."""
-    key = F.lower(F.trim(label))
+    key = F.lower(F.regexp_replace(label, r"^\s+|\s+$", ""))
     out = None
     for name in LABELS:
         out = (F.when(key == name.lower(), F.lit(name)) if out is None

@@ -64,8 +64,8 @@ def resolve_quote_chains(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mask_post_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct post with mentions and links masked."""
-    posts = P.distinct_posts(tables.posts(spark, base_dir).select("id", "text"))
-    return tables.spread(posts).select("id", mask_text(F.col("text")).alias("masked_text"))
+    masked = tables.posts(spark, base_dir).select("id", mask_text(F.col("text")).alias("masked_text"))
+    return P.distinct_posts(masked)
 
 
 def lexicon_label_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ from tickerpulse.plans.ranking_jobs import bundle_messages, publish_order, stock
 from tickerpulse.session import use_utc, work_folder
 from tickerpulse.sources import tables
 from tickerpulse.sources import topics as TP
-from tickerpulse.sources.drain import _exists, drain_records
+from tickerpulse.sources.drain import _exists, commit_drain, drain_records
 
 VIEW = "staged_sentiment_ranking_view"
 
@@ -51,16 +51,22 @@ def collect_stage(spark: SparkSession, posts: DataFrame, screener: DataFrame, ro
 
 
 def land_stage(spark: SparkSession, root: str, group: str, post_topic: str, stock_topic: str,
-               kafka_servers: str | None = None) -> bool:
-    """Drain both topics; returns False when nothing new arrived."""
+               kafka_servers: str | None = None, since: dt.datetime | None = None) -> bool:
+    """Drain both topics; returns False when nothing new arrived.
+
+    With ``since``, messages published before it are passed over: they are left
+    from a run that died before its drain, and belong to another day's ranking.
+    """
     records = None
     if not kafka_servers:
         records = TP.read_topic(spark, root, post_topic).unionByName(TP.read_topic(spark, root, stock_topic))
     landed, n, _ = drain_records(spark, records, root, group, (post_topic, stock_topic),
-                                 kafka_servers=kafka_servers)
+                                 kafka_servers=kafka_servers, commit=False)
     if n == 0:
         return False
-    topic_jobs.land_snapshot_from(landed, root, post_topic, stock_topic, drop_repeats=True)
+    own = landed if since is None else landed.where(F.col("timestamp") >= F.lit(since))
+    topic_jobs.land_snapshot_from(own, root, post_topic, stock_topic, drop_repeats=True)
+    commit_drain(landed, root, group)
     return True
 
 
@@ -97,10 +103,11 @@ def staged_ranking(spark: SparkSession, base_dir: str, as_of=None,
     posts = tables.posts(spark, base_dir)
     screener = tables.screener(spark, base_dir)
     as_of = P.resolve_as_of(posts, as_of)
+    since = dt.datetime.now(dt.timezone.utc) if publish and not kafka_servers else None
     if publish:
         collect_stage(spark, posts, screener, root, as_of, lookback, lag, language, k, post_topic, stock_topic,
                       kafka_servers)
-    if land_stage(spark, root, group, post_topic, stock_topic, kafka_servers):
+    if land_stage(spark, root, group, post_topic, stock_topic, kafka_servers, since):
         classify_stage(spark, root, scorer)
         score_stage(spark, root)
     if not _exists(spark, f"{root}/scores"):
@@ -110,16 +117,14 @@ def staged_ranking(spark: SparkSession, base_dir: str, as_of=None,
     return view.select(*RANKING_COLUMNS)
 
 
-def staged_lexicon_ranking(spark: SparkSession, base_dir: str, as_of=None, work_dir: str | None = None,
-                           group: str = "staged") -> DataFrame:
-    """The staged daily run labelled by the word-list scorer."""
-    return staged_ranking(spark, base_dir, as_of, work_dir=work_dir, group=group)
+def staged_lexicon_ranking(spark: SparkSession, base_dir: str, as_of=None, **params) -> DataFrame:
+    """The staged daily run labelled by the word-list scorer; ``params`` as in :func:`staged_ranking`."""
+    return staged_ranking(spark, base_dir, as_of, **params)
 
 
 def staged_sentiment_ranking(spark: SparkSession, base_dir: str, as_of=None, scorer=None,
-                             model_path: str | None = None, work_dir: str | None = None,
-                             group: str = "staged") -> DataFrame:
+                             model_path: str | None = None, **params) -> DataFrame:
     """The staged daily run labelled by a sentiment model (the trained classifier by default)."""
     from tickerpulse.scoring.training import sentiment_model
     return staged_ranking(spark, base_dir, as_of, scorer=sentiment_model(spark, base_dir, scorer, model_path),
-                          work_dir=work_dir, group=group)
+                          **params)

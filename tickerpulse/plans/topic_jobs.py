@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickerpulse.session import use_utc, work_folder
 from tickerpulse.sources import tables
 from tickerpulse.sources import topics as TP
-from tickerpulse.sources.drain import drain_records
+from tickerpulse.sources.drain import _exists, commit_drain, drain_records
 from tickerpulse.sources.versioned import read_current, write_version
 
 STOCK_ATTRIBUTES = ("Name", "Market_Cap", "Country", "Sector", "Industry")
@@ -147,13 +147,19 @@ def land_lake_snapshot(spark: SparkSession, base_dir: str, work_dir: str | None
     """Drain both topics, decode, join on ticker and overwrite the lake snapshot.
 
     Positions are tracked per topic and consumer group under ``work_dir``;
-    unusable records are quarantined there, never fatal.
+    unusable records are quarantined there, never fatal.  Positions move only
+    after the snapshot is written, and a run without new records leaves it as it is.
     """
     use_utc(spark)
     root = work_folder(spark, work_dir, "land")
     records = tables.topic_records(spark, base_dir)
-    landed, _, run_id = drain_records(spark, records, root, group, (post_topic, stock_topic))
-    return land_snapshot_from(landed, root, post_topic, stock_topic, drop_repeats)
+    landed, new, _ = drain_records(spark, records, root, group, (post_topic, stock_topic), commit=False)
+    if not new and _exists(spark, f"{root}/lake_snapshot"):
+        return spark.read.parquet(f"{root}/lake_snapshot")
+    lake = land_snapshot_from(landed, root, post_topic, stock_topic, drop_repeats)
+    if new:
+        commit_drain(landed, root, group)
+    return lake
 
 
 def land_snapshot_from(landed: DataFrame, root: str, post_topic: str, stock_topic: str,

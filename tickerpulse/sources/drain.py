@@ -102,7 +102,7 @@ def drain_records(spark: SparkSession, records: DataFrame | None, root: str, gro
     its commit does; the next drain lands the same records again under the
     same run id, replacing them.
     """
-    committed, version = committed_offsets(spark, root, group)
+    committed, _ = committed_offsets(spark, root, group)
     marks = committed.collect()  # one row per topic partition
     fingerprint = ";".join(sorted(f"{r['topic']}/{r['partition']}/{r['next_offset']}" for r in marks))
     bound = "" if before is None else str(before)
@@ -124,18 +124,26 @@ def drain_records(spark: SparkSession, records: DataFrame | None, root: str, gro
     todo.write.mode("overwrite").parquet(target)
     landed = spark.read.parquet(target)
 
-    advanced = landed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
     n = landed.count()
     if n and commit:
-        merged = (committed.join(advanced.withColumnRenamed("next_offset", "_new"),
-                                 ["topic", "partition"], "full")
-                  .select("topic", "partition",
-                          F.greatest(F.col("next_offset"), F.col("_new")).alias("next_offset")))
-        (merged.withColumn("version", F.lit(version + 1))
-         .write.mode("append").partitionBy("version").parquet(offsets_path(root, group)))
+        commit_drain(landed, root, group)
     return landed.withColumn("run_id", F.lit(run_id)), n, run_id
 
 
+def commit_drain(landed: DataFrame, root: str, group: str) -> None:
+    """Move the group's offsets past the ``landed`` records.
+
+    A job that builds something from a drain calls this once that is stored, so
+    that a crash in between leaves the records unread.
+    """
+    committed, version = committed_offsets(landed.sparkSession, root, group)
+    advanced = landed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_new"))
+    merged = (committed.join(advanced, ["topic", "partition"], "full")
+              .select("topic", "partition", F.greatest(F.col("next_offset"), F.col("_new")).alias("next_offset")))
+    (merged.withColumn("version", F.lit(version + 1))
+     .write.mode("append").partitionBy("version").parquet(offsets_path(root, group)))
+
+
 def landed_records(spark: SparkSession, root: str, group: str) -> DataFrame:
     """Everything the group has landed so far, with its run id."""
     return spark.read.parquet(landing_path(root, group))

@@ -56,8 +56,9 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
     T.StructField("run_id", T.StringType()),
 ])
-# A bare NaN value token (after ':', '[' or ',' and before ',', '}' or ']').
-BARE_NAN = r"([:\[,]\s*)NaN(?=\s*[,}\]])"
+# A bare NaN as the value of a field.  The quote that ends a field's name is never
+# escaped; inside a text every quote is, so NaN within texts does not match.
+BARE_NAN = r"((?<!\\)\"\s*:\s*)NaN(?=\s*[,}])"
 # created_at text of a bundled post.
 BUNDLE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
 BUNDLE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -91,8 +92,11 @@ def with_verdict(records: DataFrame) -> DataFrame:
     """
     text = value_text(F.col("value"))
     parsed = _strict_json(F.col("text"))
+    # The JSON parser stops after the first value.  In a list before a closing mark,
+    # anything but one value shows as a list of another length.
+    listed = F.try_variant_get(_strict_json(F.concat(F.lit("["), F.col("text"), F.lit(',"end"]'))), "$", "array<variant>")
     is_object = (F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-                 & F.rtrim(F.col("text")).endswith("}"))
+                 & F.coalesce(F.size(listed) == 2, F.lit(False)))
     reason = (F.when(~F.col("is_object"), F.lit("invalid_json"))
               .when((F.col("topic") == POST_TOPIC) & ~F.coalesce(_field_is_string(parsed, "ticker"), F.lit(False)),
                     F.lit("no_ticker"))

@@ -5,9 +5,9 @@ The post source is a folder of Parquet files that grows as posts arrive
 restarted query resumes at the last committed micro-batch, and writes
 idempotently, so a replayed batch never double counts.
 
-Repeats of a post id are identical and arrive at the same ``ingested_at``,
-so dropping them needs state only for ids seen within a short watermark,
-not for every id ever seen.
+Repeats of a post id are identical and carry the same ``ingested_at``.  So a
+micro-batch is compared with what is stored for its own ingestion days only,
+however late or out of order its files come, and no post is ever too late.
 """
 
 from __future__ import annotations
@@ -27,9 +27,6 @@ from tickerpulse.session import use_utc
 from tickerpulse.sources import topics as TP
 from tickerpulse.sources.drain import _exists
 
-# How far behind the newest ingested_at a repeat may still arrive.
-REPEAT_WATERMARK = "10 minutes"
-
 
 def post_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A streaming read of the post files in ``source_dir``."""
@@ -40,9 +37,23 @@ def post_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: i
     return reader.parquet(source_dir)
 
 
-def first_seen(posts: DataFrame) -> DataFrame:
-    """Each post id once: repeats within the watermark are dropped, state stays bounded."""
-    return posts.withWatermark("ingested_at", REPEAT_WATERMARK).dropDuplicatesWithinWatermark(["id"])
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` are not stored yet, filed by the day of ``ingested_at``.
+
+    Only the stored days that ``rows`` touch are read.  A replayed batch finds
+    all its rows there and appends nothing.
+    """
+    spark = rows.sparkSession
+    rows = rows.dropDuplicates(keys).withColumn("ingested_day", F.to_date("ingested_at")).persist()
+    try:
+        new = rows
+        if _exists(spark, path):
+            days = [r[0] for r in rows.select("ingested_day").distinct().collect()]
+            stored = spark.read.parquet(path).where(F.col("ingested_day").isin(days)).select(*keys)
+            new = rows.join(stored, keys, "left_anti")
+        new.write.mode("append").partitionBy("ingested_day").parquet(path)
+    finally:
+        rows.unpersist()
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -53,22 +64,29 @@ def _run(query_builder, checkpoint: str) -> None:
 def stream_ticker_mentions(posts: DataFrame, screener: DataFrame, output_path: str, checkpoint: str) -> DataFrame:
     """Append each (id, Symbol, created_at) mention pair once to the table at ``output_path``.
 
-    The symbols are a static broadcast side of a stream-static join; the file
-    sink's commit log makes a replayed batch land once.
+    A redelivered post, or a replayed micro-batch, adds nothing.
     """
     keys = symbol_keys(screener)
-    pairs = mention_pairs(first_seen(posts).select("id", "text", "created_at", "ingested_at"), keys)
-    _run(pairs.writeStream.format("parquet").option("path", output_path).outputMode("append"), checkpoint)
-    return posts.sparkSession.read.parquet(output_path)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        pairs = mention_pairs(batch.select("id", "text", "created_at", "ingested_at"), keys, extra_cols=("created_at", "ingested_at"))
+        append_new(pairs, output_path, ["id", "Symbol"])
+
+    _run(posts.writeStream.foreachBatch(append), checkpoint)
+    if not _exists(posts.sparkSession, output_path):
+        return posts.sparkSession.createDataFrame([], "id string, Symbol string, created_at timestamp")
+    return posts.sparkSession.read.parquet(output_path).select("id", "Symbol", "created_at")
 
 
 def stream_dedupe_posts(posts: DataFrame, output_path: str, checkpoint: str,
                         columns: tuple[str, ...] = ("id", "text", "created_at", "author_id", "lang",
                                                     "ingested_at")) -> DataFrame:
-    """Append every first-seen post to the table at ``output_path``."""
-    out = first_seen(posts).select(*columns)
-    _run(out.writeStream.format("parquet").option("path", output_path).outputMode("append"), checkpoint)
-    return posts.sparkSession.read.parquet(output_path)
+    """Append every post to the table at ``output_path`` once."""
+    _run(posts.select(*dict.fromkeys((*columns, "ingested_at"))).writeStream.foreachBatch(
+        lambda batch, _: append_new(batch, output_path, ["id"])), checkpoint)
+    if not _exists(posts.sparkSession, output_path):
+        return posts.sparkSession.createDataFrame([], posts.select(*columns).schema)
+    return posts.sparkSession.read.parquet(output_path).select(*columns)
 
 
 def stream_daily_mention_counts(posts: DataFrame, screener: DataFrame, work_dir: str, checkpoint: str,
@@ -89,7 +107,7 @@ def stream_daily_mention_counts(posts: DataFrame, screener: DataFrame, work_dir:
                  .withColumn("day", P.utc_day(F.col("created_at")))
                  .select("day", "Symbol", "id", "author_id")).persist()
         try:
-            pairs.repartition("day").write.mode("append").partitionBy("day").parquet(pairs_path)
+            pairs.write.mode("append").partitionBy("day").parquet(pairs_path)
             touched = [r["day"] for r in pairs.select("day").distinct().collect()]
         finally:
             pairs.unpersist()
@@ -103,7 +121,7 @@ def stream_daily_mention_counts(posts: DataFrame, screener: DataFrame, work_dir:
         (recount.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(counts_path))
 
-    _run(first_seen(posts).writeStream.foreachBatch(merge), checkpoint)
+    _run(posts.writeStream.foreachBatch(merge), checkpoint)
     if not _exists(spark, counts_path):
         return spark.createDataFrame([], "day date, Symbol string, posts bigint, authors bigint")
     return spark.read.parquet(counts_path).select("day", "Symbol", "posts", "authors")
@@ -138,7 +156,7 @@ def stream_daily_post_bundles(posts: DataFrame, screener: DataFrame, work_dir: s
         q = P.qualifying(batch, language).select("id", "text", "created_at", "edit_history_tweet_ids",
                                                  "lang", "referenced_tweets")
         q = q.withColumn("created_day", P.utc_day(F.col("created_at")))
-        q.repartition("created_day").write.mode("append").partitionBy("created_day").parquet(seen_path)
+        q.write.mode("append").partitionBy("created_day").parquet(seen_path)
         now = batch.agg(F.max("ingested_at").alias("m")).first()["m"]
         before = None
         if _exists(spark, clock_path):
@@ -170,7 +188,7 @@ def stream_daily_post_bundles(posts: DataFrame, screener: DataFrame, work_dir: s
              .partitionBy("day").parquet(bundles_path))
         spark.createDataFrame([(now,)], "t timestamp").write.mode("append").parquet(clock_path)
 
-    _run(first_seen(posts).writeStream.foreachBatch(merge), checkpoint)
+    _run(posts.writeStream.foreachBatch(merge), checkpoint)
     if not _exists(spark, bundles_path):
         return spark.createDataFrame([], "day date, ticker string, data array<struct<text:string,"
                                          "edit_history_tweet_ids:string,created_at:string,id:string>>")
@@ -188,5 +206,5 @@ def _bundles_by_day(kept: DataFrame) -> DataFrame:
             .select("day", "ticker", F.transform("items", lambda x: x["post"]).alias("data")))
 
 
-__all__ = ["post_stream", "first_seen", "stream_ticker_mentions", "stream_dedupe_posts",
+__all__ = ["post_stream", "append_new", "stream_ticker_mentions", "stream_dedupe_posts",
            "stream_daily_mention_counts", "stream_daily_post_bundles"]
