@@ -88,5 +88,6 @@ def common_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as WARC archives, read them back, and list the records."""
-    archives = warc.write_archives(warc.record_chunks(_table(spark, folder, "pages")), work_folder(spark, None, "archives"))
+    place = work_folder(spark, None, "archives")
+    archives = warc.write_archives(warc.record_chunks(_table(spark, folder, "pages"), place), place)
     return warc.read_archives(archives, with_data=False).where("last").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -24,17 +24,17 @@ CHUNK, ARCHIVE = 256 * 1024, 256 * 1024 * 1024
 CHUNKS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, chunk int, last boolean, data binary"
 
 
-def record_chunks(pages: DataFrame, least: int = 100) -> DataFrame:
+def record_chunks(pages: DataFrame, folder: str, least: int = 100) -> DataFrame:
     """The chunk table of ``pages`` (``page_id``, ``url``, ``html``; other columns are ignored).
 
     Of pages with equal payloads of ``least`` bytes or more, the one with the smallest
     ``page_id`` is a response and the others are revisits of it, which carry no data.  A
     null html is an empty payload: one chunk without data.  Of rows that repeat a page_id
-    each gives a record.
+    each gives a record.  ``folder`` keeps the digests, so that payloads are read for them once.
     """
     html = F.coalesce("html", F.lit(""))
     marked = pages.select("page_id", "url", html.alias("html"), F.octet_length(html).cast("long").alias("payload_bytes"), F.sha2(html, 256).alias("payload_digest"))
-    facts = marked.where(F.col("payload_bytes") >= least).select("page_id", "payload_digest")
+    facts = storage.stored(marked.where(F.col("payload_bytes") >= least).select("page_id", "payload_digest"), folder, "digests")
     first = facts.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = facts.join(first, "payload_digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
     payload = F.when(F.col("refers_to").isNull(), F.encode("html", "UTF-8")).otherwise(F.lit(b""))
