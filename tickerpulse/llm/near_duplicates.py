@@ -29,7 +29,7 @@ from tickerpulse.llm.words import run_hashes, word_hashes
 #: Hash functions, bits kept of each minimum, and the accepted chance to miss a link at the threshold.
 HASHES, BITS, MISS = 256, 4, 1e-6
 #: Standard deviations by which an estimate may fall short before a pair is given up.
-MARGIN = 3.5
+MARGIN = 4
 #: Documents of a bucket that are compared with each other at once.
 TOGETHER = 1000
 _DRAW = np.random.default_rng(20)
