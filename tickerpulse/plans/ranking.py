@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.numbers import id_number, label_score
@@ -137,10 +137,29 @@ def daily_ranking(posts: DataFrame, screener: DataFrame, first_day: dt.date, las
     return rank_runs(run_posts, screener, ["day"], k, scorer)
 
 
-def write_days(ranking: DataFrame, path: str) -> None:
-    """Write one partition per day, replacing only the days present in ``ranking``."""
-    (ranking.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+def write_days(ranking: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Write one partition per day, replacing exactly ``days``.
+
+    A day without rows gets a single row of NULLs, which takes the place of
+    what an earlier run stored for it; :func:`read_days` leaves it out.  The
+    ranking has one row per stock and day, so it is kept while it is written.
+    """
+    ranking = ranking.persist()
+    try:
+        ranked = {r["day"] for r in ranking.select("day").distinct().collect()}
+        empty = [(d,) for d in days if d not in ranked]
+        rows = ranking
+        if empty:
+            rows = ranking.unionByName(ranking.sparkSession.createDataFrame(empty, "day date"), allowMissingColumns=True)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(path))
+    finally:
+        ranking.unpersist()
+
+
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rankings of all days."""
+    return spark.read.parquet(path).where(F.col("Symbol").isNotNull()).select("day", *RANKING_COLUMNS)
 
 
 def post_day_range(posts: DataFrame) -> tuple[dt.date, dt.date]:

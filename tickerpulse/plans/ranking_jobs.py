@@ -202,7 +202,7 @@ def daily_backfill(spark: SparkSession, base_dir: str, first_day=None, last_day=
     """One ranking per day of the range in one job, written one partition per day.
 
     Days default to the first and last day with posts.  A re-run replaces
-    only the days it produces.
+    every day of its range, also those that have no rows any more.
     """
     use_utc(spark)
     posts = tables.posts(spark, base_dir)
@@ -210,9 +210,8 @@ def daily_backfill(spark: SparkSession, base_dir: str, first_day=None, last_day=
     ranking = R.daily_ranking(posts, tables.screener(spark, base_dir), first_day, last_day,
                               lookback, lag, language, k, scorer or LexiconScorer())
     path = output_path or f"{work_folder(spark, None, 'backfill')}/daily_ranking"
-    R.write_days(ranking, path)
-    out = spark.read.parquet(path).where((F.col("day") >= F.lit(first_day)) & (F.col("day") <= F.lit(last_day)))
-    return out.select("day", *R.RANKING_COLUMNS)
+    R.write_days(ranking, path, [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)])
+    return R.read_days(spark, path).where((F.col("day") >= F.lit(first_day)) & (F.col("day") <= F.lit(last_day)))
 
 
 def daily_lexicon_backfill(spark: SparkSession, base_dir: str, first_day=None, last_day=None,
@@ -250,7 +249,7 @@ def refresh_late_days(spark: SparkSession, base_dir: str, ranking_path: str | No
     if days:
         ranking = R.daily_ranking(posts, screener, days[0], days[-1], lag=lag, scorer=scorer or LexiconScorer(),
                                   only_days=days)
-        R.write_days(ranking, ranking_path)
+        R.write_days(ranking, ranking_path, days)
     return report
 
 

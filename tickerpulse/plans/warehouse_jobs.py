@@ -266,14 +266,14 @@ def upsert_daily_scores(spark: SparkSession, base_dir: str, history_path: str |
     the history at ``history_path`` (a fresh folder under the shared
     checkpoint folder by default): rows of the same (load_date, Symbol) are
     replaced, new ones inserted and every other row is left alone, so merging
-    a day again changes nothing.  Returns the merged history.
+    a day again changes nothing.  A stock loaded again without a label loses its row.  Returns the merged history.
     """
     loads = tables.sentiment_loads(spark, base_dir)
     if days is not None:
         loads = loads.where(F.col("load_date").isin(list(days)))
     rows = history_rows(loads)
     history_path = history_path or f"{work_folder(spark, None, 'history')}/daily_scores"
-    merged = merge_by_key(spark, rows, history_path, ["load_date", "Symbol"])
+    merged = merge_by_key(spark, rows, history_path, ["load_date", "Symbol"], replaced=loads)
     return merged.select("load_date", "Symbol", "score", "data", "Market_Cap_B")
 
 

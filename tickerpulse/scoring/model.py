@@ -183,11 +183,25 @@ def lexicon_batch_model() -> Callable:
     return predict
 
 
+def text_windows(tokenizer, texts: list[str]) -> tuple[list, np.ndarray]:
+    """Encodings that cover the whole of every text, and the index of the text each belongs to.
+
+    The tokenizer's truncation length is the length of a window.
+    """
+    windows, owners = [], []
+    for i, first in enumerate(tokenizer.encode_batch(texts)):
+        parts = [first, *first.overflowing]
+        windows += parts
+        owners += [i] * len(parts)
+    return windows, np.asarray(owners, dtype=np.int64)
+
+
 def onnx_model_loader(model_path: str, tokenizer_path: str, max_length: int = 128) -> Callable[[], Callable]:
     """Loader for a three-class sequence classifier exported to ONNX.
 
-    Texts are tokenized with a Hugging Face ``tokenizer.json``, padded and
-    truncated to ``max_length``.  Needs ``onnxruntime`` and ``tokenizers`` on
+    Texts are tokenized with a Hugging Face ``tokenizer.json`` and padded.  A
+    text longer than ``max_length`` tokens is scored in several windows, whose
+    logits are averaged by their number of tokens.  Needs ``onnxruntime`` and ``tokenizers`` on
     the workers and both files on shared storage.
     """
     def load() -> Callable:
@@ -201,10 +215,15 @@ def onnx_model_loader(model_path: str, tokenizer_path: str, max_length: int = 12
         names = {i.name for i in session.get_inputs()}
 
         def predict(texts: list[str]) -> np.ndarray:
-            enc = tok.encode_batch(texts)
-            feeds = {"input_ids": np.asarray([e.ids for e in enc], dtype=np.int64),
-                     "attention_mask": np.asarray([e.attention_mask for e in enc], dtype=np.int64)}
-            return session.run(None, {k: v for k, v in feeds.items() if k in names})[0]
+            enc, owners = text_windows(tok, texts)
+            mask = np.asarray([e.attention_mask for e in enc], dtype=np.int64)
+            feeds = {"input_ids": np.asarray([e.ids for e in enc], dtype=np.int64), "attention_mask": mask}
+            logits = session.run(None, {k: v for k, v in feeds.items() if k in names})[0]
+            weights = np.maximum(mask.sum(axis=1), 1)[:, None]
+            sums, totals = np.zeros((len(texts), logits.shape[1])), np.zeros((len(texts), 1))
+            np.add.at(sums, owners, logits * weights)
+            np.add.at(totals, owners, weights)
+            return sums / totals
 
         return predict
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tickerpulse.functions.numbers import id_number
 from tickerpulse.functions.text import mask_text
 from tickerpulse.operators.labels import human_label_majority
-from tickerpulse.operators.posts import distinct_posts
 from tickerpulse.scoring.model import TrainedScorer, fit_text_classifier
 from tickerpulse.session import checkpoint_root, work_folder
 from tickerpulse.sources import tables
@@ -29,8 +28,10 @@ _SAVED: dict[tuple[str, str], str] = {}
 def labelled_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     """(id, masked_text, label) for every post with a human majority label."""
     majority = human_label_majority(tables.post_labels(spark, base_dir)).where(F.col("majority").isNotNull())
-    posts = distinct_posts(tables.posts(spark, base_dir).select("id", "text"))
+    posts = tables.posts(spark, base_dir).select("id", "text")
+    # The join leaves the rows dealt by id, so repeats go without another shuffle.
     return (posts.join(majority.select(F.col("post_id").alias("id"), F.col("majority").alias("label")), "id")
+            .dropDuplicates(["id"])
             .select("id", mask_text(F.col("text")).alias("masked_text"), "label"))
 
 

@@ -164,16 +164,9 @@ def flatten_post_bundles(bundles: DataFrame) -> DataFrame:
 def duplicate_message_report(records: DataFrame) -> DataFrame:
     """Messages published more than once, grouped by topic and exact value bytes.
 
-    Most messages are unique, so the values themselves are not shuffled
-    first: a pass over 64-bit hashes finds the (topic, hash) groups with more
-    than one record, only records in those groups go on, and they are grouped
-    by their exact bytes, so a hash collision never merges two messages.
+    One scan and one shuffle; copies within a task are combined before it.
     """
-    hashed = records.select("topic", "value", "timestamp", F.xxhash64("value").alias("_h"))
-    repeated = (hashed.groupBy("topic", "_h").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("topic", "_h"))
-    candidates = hashed.join(repeated, ["topic", "_h"], "left_semi")
-    return (candidates.groupBy("topic", "value")
+    return (records.groupBy("topic", "value")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_seen"),
                  F.max("timestamp").alias("last_seen"))
             .where(F.col("copies") > 1)
