@@ -5,9 +5,10 @@ the low bits are kept, packed, and comparing two packed signatures takes a few b
 Bands of full minima decide which documents are compared.  Whatever the signatures find
 similar enough is confirmed on the full sets.
 
-Equal sets are first reduced to one.  Within a band's bucket, documents are then joined
-along the most similar pairs, a tree and not all pairs.  A second pass compares only what
-is still in different groups, so a large group of copies costs little more than its size.
+Equal sets are first reduced to one.  Within the buckets of a few bands, documents are then
+joined along the most similar pairs, a tree and not all pairs.  A second pass over all bands
+compares only what is still in different groups, by longer signatures, so a large group of
+copies costs little more than its size.
 """
 
 from __future__ import annotations
@@ -28,13 +29,17 @@ from tickerpulse.llm.words import run_hashes, word_hashes
 
 #: Hash functions, bits kept of each minimum, and the accepted chance to miss a link at the threshold.
 HASHES, BITS, MISS = 256, 4, 1e-6
-#: Standard deviations by which an estimate may fall short before a pair is given up.
-MARGIN = 4
+#: Hash functions of the second pass, whose estimates have to be sharper: it compares whole groups.
+MORE_HASHES = 1024
+#: Standard deviations by which an estimate may fall short before a pair is given up; 5 are as rare as ``MISS``.
+MARGIN = 5
 #: Documents of a bucket that are compared with each other at once.
 TOGETHER = 1000
+#: Bands of the first pass.  They join nearly all of a group; the second pass uses every band.
+FIRST_BANDS = 6
 _DRAW = np.random.default_rng(20)
-_FACTORS = _DRAW.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_OFFSETS = _DRAW.integers(0, 1 << 32, HASHES, dtype=np.uint32)
+_FACTORS = _DRAW.integers(0, 1 << 31, MORE_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_OFFSETS = _DRAW.integers(0, 1 << 32, MORE_HASHES, dtype=np.uint32)
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -48,11 +53,11 @@ def banding(threshold: float) -> tuple[int, int]:
     return max((x for x in options if x[0] * x[1] <= HASHES), key=lambda x: x[1])
 
 
-def minima(own: np.ndarray) -> np.ndarray:
-    """The smallest value of a non-empty set under each hash function."""
-    least, short = np.full(HASHES, 0xFFFFFFFF, np.uint32), (own >> np.uint64(32)).astype(np.uint32)
+def minima(own: np.ndarray, hashes: int = HASHES) -> np.ndarray:
+    """The smallest value of a non-empty set under each of the first ``hashes`` hash functions."""
+    least, short = np.full(hashes, 0xFFFFFFFF, np.uint32), (own >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(short), 256):
-        np.minimum(least, (short[at:at + 256, None] * _FACTORS + _OFFSETS).min(axis=0), out=least)
+        np.minimum(least, (short[at:at + 256, None] * _FACTORS[:hashes] + _OFFSETS[:hashes]).min(axis=0), out=least)
     return least
 
 
@@ -67,13 +72,13 @@ def similarity(signature: np.ndarray, others: np.ndarray) -> np.ndarray:
     differ = signature ^ others
     differ |= differ >> np.uint64(2)
     differ |= differ >> np.uint64(1)
-    equal = 1 - np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=-1, dtype=np.int64) / HASHES
+    equal = 1 - np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=-1, dtype=np.int64) / (16 * signature.shape[-1])
     return (equal - 2.0 ** -BITS) / (1 - 2.0 ** -BITS)
 
 
-def _least_estimate(threshold: float) -> float:
+def _least_estimate(threshold: float, hashes: int) -> float:
     equal = threshold + (1 - threshold) * 2.0 ** -BITS
-    return threshold - MARGIN * math.sqrt(equal * (1 - equal) / HASHES) / (1 - 2.0 ** -BITS)
+    return threshold - MARGIN * math.sqrt(equal * (1 - equal) / hashes) / (1 - 2.0 ** -BITS)
 
 
 def _sketches(docs: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -93,6 +98,12 @@ def _sketches(docs: DataFrame, size: int, threshold: float) -> DataFrame:
     return flat_map(docs, prepare, "doc_id long, n_shingles long, same binary, bands array<long>, signature binary")
 
 
+def _longer_signatures(texts: DataFrame, size: int) -> DataFrame:
+    """``id`` and the ``signature`` of the second pass."""
+    return flat_map(texts.select("id", "text"), lambda: lambda id, text: [(id, pack(minima(shingles(text, size), MORE_HASHES)).tobytes())],
+                    "id long, signature binary")
+
+
 def _tree(ids: np.ndarray, signatures: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
     """The most similar pairs that join all documents which similar pairs can join."""
     best, partner, rest = np.full(len(ids), -1.0), np.zeros(len(ids), np.int64), np.ones(len(ids), bool)
@@ -179,16 +190,16 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     nothing.  Rows that repeat a doc_id stay, and count as one document.  ``folder`` keeps the
     tables between steps.
     """
-    least, docs = _least_estimate(percent / 100), docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text")
     sketches = stored(_sketches(docs, size, percent / 100), folder, "sketches")
     alike = sketches.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("id"))
     heads = stored(sketches.join(alike, "same").where("doc_id = id").dropDuplicates(["same"]).select("id", "bands", "signature"), folder, "heads")
 
-    banded = heads.select("id", F.explode("bands").alias("band"))
+    banded = heads.select("id", F.posexplode("bands").alias("place", "band"))
     common = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     shared = stored(banded.join(common, "band"), folder, "shared")
-    members = shared.join(heads.select("id", "signature"), "id")
-    tree = stored(_candidates(members.withColumn("component", F.col("id")), least, across=False), folder, "tree")
+    members = shared.where(F.col("place") < FIRST_BANDS).join(heads.select("id", "signature"), "id")
+    tree = stored(_candidates(members.withColumn("component", F.col("id")), _least_estimate(percent / 100, HASHES), across=False), folder, "tree")
     involved = shared.select("id").distinct()
     texts = stored(docs.join(involved, docs["doc_id"] == involved["id"], "left_semi").select(F.col("doc_id").alias("id"), "text").dropDuplicates(["id"]), folder, "texts")
     links = stored(_confirmed(tree, texts, size, percent), folder, "links")
@@ -196,7 +207,9 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
 
     placed = stored(shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), folder, "placed")
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
-    rest = _candidates(placed.join(mixed, "band").join(heads, "id"), least, across=True)
+    apart = placed.join(mixed, "band")
+    longer = stored(_longer_signatures(texts.join(apart, "id", "left_semi"), size), folder, "longer")
+    rest = _candidates(apart.join(heads.select("id", "bands"), "id").join(longer, "id"), _least_estimate(percent / 100, MORE_HASHES), across=True)
     more = stored(_confirmed(stored(rest.join(tree, ["a", "b"], "left_anti"), folder, "rest"), texts, size, percent), folder, "more")
     groups = components(links.unionByName(more), f"{folder}/second")
 
