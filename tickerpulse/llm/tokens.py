@@ -7,12 +7,12 @@ which bounds a task's memory whatever the size of its partition.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,11 +26,6 @@ PIECES = 1_000_000
 #: A space that is followed by white space, or that ends the text.
 _ODD_SPACE = re.compile(r" (?:\s|$)")
 _CUT = re.compile(r"(?= \S)")
-#: How byte-level BPE vocabularies of this family split text before merging.
-_PRE_TOKENS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: How their vocabularies write bytes: printable ones as they are, the others from U+0100 on.
-_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_ALPHABET = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
 class PieceEncoder:
@@ -42,38 +37,33 @@ class PieceEncoder:
     """
 
     def __init__(self, tokenizer_file: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.model = self.tokenizer.model
         self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
         self.dtype = np.dtype("<u2" if self.bits <= 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        tokens = [text] if text[1:].isalpha() and text[0] == " " else _PRE_TOKENS.findall(text)
-        merge = self.model.tokenize
-        return np.array([x.id for t in tokens for x in merge(t.encode().decode("latin-1").translate(_ALPHABET))], dtype=self.dtype).tobytes()
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, dtype=self.dtype).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian integers of ``dtype``.
 
-        Strings of special tokens in a text are ordinary text.
+        A special token's string in a text becomes that token, as the tokenizer has it.
         """
         if _ODD_SPACE.search(text):
             first, *rest = _CUT.split(text)
             rest = [x[1:] for x in rest]
         else:
             first, *rest = text.split(" ")
-        known = self.known
-        try:
-            return self._ids(first) + b"".join([known[x] for x in rest])
-        except KeyError:
-            if len(known) > PIECES:
-                known.clear()
-            for x in set(rest).difference(known):
-                known[x] = self._ids(" " + x)
-            return self._ids(first) + b"".join([known[x] for x in rest])
+        if len(self.known) > PIECES:
+            self.known.clear()
+        new = list(set(rest).difference(self.known))
+        start, *ids = self._ids([first, *(" " + x for x in new)])
+        self.known.update(zip(new, ids, strict=True))
+        return start + b"".join([self.known[x] for x in rest])
 
 
 def write_token_shards(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0) -> DataFrame:
