@@ -48,7 +48,7 @@ def _earlier(window: int):
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("first", "ascending"), ("key", "ascending")])
-        passages = [t.split() for t in table["words"].to_pylist()]
+        passages = [t.split(" ") for t in table["words"].to_pylist()]
         firsts = table["first"].to_pylist()
         # A window that only one passage has is nowhere else: its words stay out of the automaton.
         hashes = [run_hashes(word_hashes(t), window).tolist() for t in table["words"].to_pylist()]
