@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -29,15 +30,33 @@ from tickerpulse.llm.rows import flat_map
 BUCKETS, SIZE, GRAMS, KNOWN = 1 << 17, 8, (1, 2, 3), 500_000
 #: The vector of words that follow themselves.
 REPEAT = BUCKETS
+#: Characters up to which a word's buckets are listed and remembered, and bytes of a longer word that are hashed at once.
+SHORT, PIECE = 60, 1 << 16
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+_CRC = np.array([zlib.crc32(bytes([b]), 0xFFFFFFFF) ^ 0xFFFFFFFF for b in range(256)], np.uint32)
+
+
 def _features(word: str) -> list[int]:
     """Buckets of the word and of its character n-grams, which know the word's ends."""
-    data = f"<{word[:60]}>".encode()
+    data = f"<{word}>".encode()
     return [zlib.crc32(word.encode()) % BUCKETS] + [zlib.crc32(data[i:i + n], n) % BUCKETS for n in GRAMS for i in range(len(data) - n + 1)]
 
 
+def _pieces(word: str) -> Iterator[np.ndarray]:
+    """The buckets of ``_features`` for a long word, a bounded number at a time."""
+    yield np.array([zlib.crc32(word.encode()) % BUCKETS])
+    data = np.frombuffer(f"<{word}>".encode(), np.uint8)
+    for n in GRAMS:
+        for at in range(0, len(data) - n + 1, PIECE):
+            part = data[at:at + PIECE + n - 1]
+            crc = np.full(len(part) - n + 1, n ^ 0xFFFFFFFF, np.uint32)
+            for i in range(n):
+                crc = _CRC[(crc ^ part[i:i + len(crc)]) & np.uint32(255)] ^ crc >> np.uint32(8)
+            yield (crc ^ np.uint32(0xFFFFFFFF)) % np.uint32(BUCKETS)
+
+
 def _repeats(words: list[str]) -> float:
     """The share of words that follow themselves."""
     return sum(map(eq, words, islice(words, 1, None))) / len(words)
@@ -60,13 +79,21 @@ class QualityModel:
         def prepare():
             known: dict[str, float] = {}
 
+            def long_word(word):
+                sums = [(float(shares[ids].sum(dtype=float)), len(ids)) for ids in _pieces(word)]
+                return sum(s for s, _ in sums) / sum(n for _, n in sums)
+
             def score(doc_id, text):
                 words = _WORD.findall(text or "")
                 if len(known) > KNOWN:
                     known.clear()
+                own = {}
                 for word in set(words).difference(known):
-                    known[word] = float(shares[_features(word)].mean())
-                logit = bias + (sum([known[w] for w in words]) / len(words) + shares[REPEAT] * _repeats(words) if words else 0.0)
+                    if len(word) > SHORT:
+                        own[word] = long_word(word)
+                    else:
+                        known[word] = float(shares[_features(word)].mean())
+                logit = bias + (sum([own[w] if w in own else known[w] for w in words] if own else [known[w] for w in words]) / len(words) + shares[REPEAT] * _repeats(words) if words else 0.0)
                 return [(doc_id, float(1 / (1 + np.exp(-np.clip(logit, -500, 500)))))]
 
             return score
@@ -83,11 +110,16 @@ def _learn(texts: list[str], labels: list[int], epochs: int, rate: float, seed:
     rows = []
     for text in texts:
         words = _WORD.findall(text or "")
-        for w in set(words).difference(known):
+        short = [w for w in words if len(w) <= SHORT]
+        for w in set(short).difference(known):
             known[w] = _features(w)
-        ids = np.array([i for w in words for i in known[w]], dtype=np.int32)
-        parts = np.repeat(np.array([1 / len(known[w]) / len(words) for w in words], np.float32), [len(known[w]) for w in words])
-        sums = np.bincount(ids, parts, BUCKETS + 1)
+        ids = np.array([i for w in short for i in known[w]], dtype=np.int32)
+        parts = np.repeat(np.array([1 / len(known[w]) / len(words) for w in short], np.float32), np.array([len(known[w]) for w in short], int))
+        sums = np.bincount(ids, parts, BUCKETS + 1).astype(float)
+        for w, times in Counter(w for w in words if len(w) > SHORT).items():
+            count = sum(len(ids) for ids in _pieces(w))
+            for ids in _pieces(w):
+                np.add.at(sums, ids, times / count / len(words))
         sums[REPEAT] = _repeats(words) if words else 0
         own = np.flatnonzero(sums)
         rows.append((own.astype(np.int32), sums[own].astype(np.float32)[:, None]))
