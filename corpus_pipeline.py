@@ -7,6 +7,7 @@ Each stage takes what the one before it kept.  All but the last return the colum
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words in a row of a benchmark item."""
-    found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where(F.size("spans") > 0).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that repeat ten words in a row of a benchmark item, or are a shorter item as a whole.
+
+    A short answer inside a longer text, such as a name or a year, says nothing about where the text is from.
+    """
+    # The words that decontamination compares, joined by single spaces.
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = F.trim(F.regexp_replace(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+    is_short = F.size(F.split(words, " ", 10)) < 10
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    passages = decontamination.contamination(docs, items.where(~is_short)).where(F.size("spans") > 0).select("doc_id")
+    answers = items.where(is_short & (words != "")).select(words.alias("words")).distinct()
+    whole = docs.where(is_short).select("doc_id", words.alias("words")).join(answers, "words", "left_semi").select("doc_id")
+    return docs.join(passages.unionByName(whole), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
