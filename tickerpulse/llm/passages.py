@@ -4,7 +4,8 @@ Passages are compared by suffix automata of reference shards.  So that equal pas
 in one shard, every window of words is filed under its anchor, the run of a few words
 inside it with the smallest hash.  Anchors that only one document has need no comparing.
 Around each of the others its passage is cut out, equal passages are reduced to one, and a
-shard's passages pass through its automaton in the order of their first documents.
+shard's passages pass through its automaton in the order of their first documents.  An
+anchor with more passages than a shard holds is dealt to several.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ def _earlier(window: int):
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("first", "ascending"), ("key", "ascending")])
+        keys = table["key"].to_pylist()
+        table = table.take([i for i, key in enumerate(keys) if not i or key != keys[i - 1]])
         passages = [t.split(" ") for t in table["words"].to_pylist()]
         firsts = table["first"].to_pylist()
         # A window that only one passage has is nowhere else: its words stay out of the automaton.
@@ -74,6 +77,26 @@ def _earlier(window: int):
     return compare
 
 
+def _batches(passages: DataFrame, folder: str, window: int) -> DataFrame:
+    """Shards of bounded size for anchors with ``n`` passages each, too many for one shard.
+
+    To know what is earlier, a passage need only meet those of documents that are the first to
+    have some repeated window.  However many documents share a text, these are few.  Every batch of
+    an anchor's passages meets every block of them.
+    """
+    def windows():
+        return lambda first, words: [(h, first) for h in np.unique(run_hashes(word_hashes(words), window)).view(np.int64).tolist()]
+
+    repeated = flat_map(passages.select("first", "words"), windows, "window long, first long").groupBy("window").agg(
+        F.min("first").alias("first"), F.max("first").alias("last")).where("first < last")
+    holders = stored(passages.join(repeated.select("first").distinct(), "first").select(passages.columns), folder, "holders")
+    blocks = F.broadcast(holders.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD).alias("blocks")))
+    batches, every = F.ceil(F.col("n") / SHARD), lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    asked = passages.join(blocks, "anchor").withColumn("batch", F.pmod(F.xxhash64("key"), batches)).withColumn("block", every(F.col("blocks")))
+    given = holders.join(blocks, "anchor").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks"))).withColumn("batch", every(batches))
+    return asked.unionByName(given).select(F.xxhash64("anchor", "batch", "block").alias("shard"), "key", "first", "words")
+
+
 def drop_repeated_passages(docs: DataFrame, folder: str, window: int = 50) -> DataFrame:
     """Remove every word inside ``window`` consecutive words that also stand in a smaller ``doc_id``.
 
@@ -106,10 +129,13 @@ def drop_repeated_passages(docs: DataFrame, folder: str, window: int = 50) -> Da
     cut = stored(flat_map(docs.join(wanted, "doc_id"), passages, "anchor long, key binary, doc_id long, start int, end int, words string"), folder, "passages")
     distinct = stored(cut.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.any_value("words").alias("words")), folder, "distinct")
     # An anchor with a single passage is settled by the passage's first document.
-    several = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    compared = distinct.join(several, "anchor")
-    shards = max(1, -(-distinct.count() // SHARD))
-    earlier = compared.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).select("shard", "key", "first", "words").groupBy("shard").applyInArrow(
+    several = stored(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), folder, "several")
+    shards, large = max(1, -(-distinct.count() // SHARD)), several.where(F.col("n") > SHARD)
+    compared = distinct.join(F.broadcast(large), "anchor", "left_anti").join(several, "anchor").select(
+        F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "key", "first", "words")
+    if not large.isEmpty():
+        compared = compared.unionByName(_batches(distinct.join(F.broadcast(large), "anchor"), folder, window))
+    earlier = compared.groupBy("shard").applyInArrow(
         _earlier(window), "key binary, earlier array<struct<from:int,to:int>>").where(F.size("earlier") > 0)
 
     # In its first document a passage loses what smaller documents have; in all others, everything.
