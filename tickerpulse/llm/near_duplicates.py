@@ -9,6 +9,10 @@ Equal sets are first reduced to one.  Within the buckets of a few bands, documen
 joined along the most similar pairs, a tree and not all pairs.  A second pass over all bands
 compares only what is still in different groups, by longer signatures, so a large group of
 copies costs little more than its size.
+
+Documents from one template can be alike without being near duplicates, and then fill large
+buckets in which no group absorbs them.  Such crowds are compared on the full sets, in pairs
+of blocks, and only links that join two groups come out.
 """
 
 from __future__ import annotations
@@ -33,8 +37,8 @@ HASHES, BITS, MISS = 256, 4, 1e-6
 MORE_HASHES = 1024
 #: Standard deviations by which an estimate may fall short before a pair is given up; 5 are as rare as ``MISS``.
 MARGIN = 5
-#: Documents of a bucket that are compared with each other at once.
-TOGETHER = 1000
+#: Documents of a bucket that are compared with each other at once, and of a crowd's block.
+TOGETHER, BLOCK = 1000, 2000
 #: Bands of the first pass.  They join nearly all of a group; the second pass uses every band.
 FIRST_BANDS = 6
 _DRAW = np.random.default_rng(20)
@@ -118,21 +122,21 @@ def _tree(ids: np.ndarray, signatures: np.ndarray, least: float) -> Iterator[tup
             yield int(ids[partner[at]]), int(ids[at])
 
 
-def _across(ids: np.ndarray, signatures: np.ndarray, groups: np.ndarray, bands: np.ndarray, band: int, least: float) -> Iterator[tuple[int, int]]:
-    """All similar pairs between different groups; the largest group is compared with the others only.
+def _across(ids: np.ndarray, signatures: np.ndarray, groups: np.ndarray, crowds: np.ndarray, bands: np.ndarray, band: int, least: float) -> Iterator[tuple[int, int]]:
+    """All similar pairs between different groups and crowds; the largest group is compared with the others only.
 
     A pair that shares several bands comes from the first of them alone.
     """
     place = int((bands[0] == band).argmax())
     names, sizes = np.unique(groups, return_counts=True)
     for at in np.flatnonzero(groups != names[sizes.argmax()]):
-        near = np.flatnonzero((similarity(signatures[at], signatures) >= least) & (groups != groups[at]))
+        near = np.flatnonzero((similarity(signatures[at], signatures) >= least) & (groups != groups[at]) & (crowds != crowds[at]))
         for other in ids[near[(bands[near] == bands[at]).argmax(axis=1) == place]].tolist():
             yield min(other, int(ids[at])), max(other, int(ids[at]))
 
 
 def _candidates(members: DataFrame, least: float, across: bool) -> DataFrame:
-    """Pairs ``a``, ``b`` from rows of ``band``, ``id``, ``component``, ``signature`` and, for ``across``, ``bands``."""
+    """Pairs ``a``, ``b`` from rows of ``band``, ``id``, ``component``, ``signature`` and, for ``across``, ``crowd`` and ``bands``."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
@@ -140,7 +144,7 @@ def _candidates(members: DataFrame, least: float, across: bool) -> DataFrame:
             ids = np.array([x[1] for x in held])
             signatures = np.frombuffer(b"".join([x[3] for x in held]), np.uint64).reshape(len(held), -1)
             if across:
-                return set(_across(ids, signatures, np.array([x[2] for x in held]), np.array([x[4] for x in held]), held[0][0], least))
+                return set(_across(ids, signatures, *(np.array([x[i] for x in held]) for i in (2, 4, 5)), held[0][0], least))
             return {(min(p), max(p)) for p in _tree(ids, signatures, least)}
 
         found: set = set()
@@ -159,7 +163,7 @@ def _candidates(members: DataFrame, least: float, across: bool) -> DataFrame:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], names=["a", "b"])
 
-    return (members.select("band", "id", "component", "signature", *(["bands"] if across else [])).repartition("band").sortWithinPartitions("band", "id")
+    return (members.select("band", "id", "component", "signature", *(["crowd", "bands"] if across else [])).repartition("band").sortWithinPartitions("band", "id")
             .mapInArrow(link, "a long, b long").distinct())
 
 
@@ -181,6 +185,50 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return flat_map(pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b"), prepare, "a long, b long")
 
 
+def _joining(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Links between documents of ``left`` and ``right`` (places in ``ids``) that join all groups which such links can join."""
+    names, sizes = np.unique(groups, return_counts=True)
+    largest = groups == names[sizes.argmax()]
+    lengths = np.array([len(x) for x in sets])
+    codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(lengths)[:-1])
+    own, groups = np.zeros(lengths.sum(), np.uint8), groups.copy()
+    # The largest group is not compared with itself.
+    for rows, others in ((left[~largest[left]], right), (right[~largest[right]], left[largest[left]])):
+        if not len(rows) or not len(others):
+            continue
+        held, starts = np.concatenate([codes[i] for i in others]), np.concatenate([[0], np.cumsum(lengths[others])[:-1]])
+        for at in rows:
+            if (groups[others] == groups[at]).all():
+                continue
+            own[codes[at]] = 1
+            both = np.add.reduceat(own[held], starts, dtype=np.int64)
+            own[codes[at]] = 0
+            for other in others[100 * both >= percent * (lengths[others] + lengths[at] - both)]:
+                if groups[other] != groups[at]:
+                    groups[groups == groups[other]] = groups[at]
+                    yield int(ids[at]), int(ids[other])
+
+
+def _crowd_links(members: DataFrame, texts: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
+    """True links between groups within each crowd, from rows of ``id``, ``component`` and ``crowd``."""
+    def sets():
+        return lambda id, component, crowd, text: [(id, component, crowd, shingles(text, size).tobytes())]
+
+    held = stored(flat_map(members.join(texts, "id").select("id", "component", "crowd", "text"), sets, "id long, component long, crowd long, own binary"), folder, "crowd-sets")
+    blocks = held.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = (held.join(F.broadcast(blocks), "crowd").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("crowd", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "id", "component", "own"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        block, x, y = (table[c].to_numpy() for c in ("block", "x", "y"))
+        found = list(_joining(table["id"].to_numpy(), table["component"].to_numpy(), [np.frombuffer(b.as_py(), np.uint64) for b in table["own"]],
+                              np.flatnonzero(block == x), np.flatnonzero(block == y), percent))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return dealt.groupBy("crowd", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that share at least ``percent`` % of the union of their shingles.
 
@@ -206,8 +254,15 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     groups = components(links, f"{folder}/first")
 
     placed = stored(shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), folder, "placed")
-    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
-    apart = placed.join(mixed, "band")
+    mixed = stored(placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("id").alias("head"), F.count("*").alias("n"))
+                   .where("x <> y").select("band", "head", "n"), folder, "mixed")
+    large, apart = mixed.where(F.col("n") > TOGETHER), placed.join(mixed.where(F.col("n") <= TOGETHER).select("band"), "band").withColumn("crowd", F.col("id"))
+    if not large.isEmpty():
+        # Documents that large buckets connect are a crowd.
+        crowded = placed.join(F.broadcast(large), "band")
+        crowds = components(crowded.select(F.col("id").alias("a"), F.col("head").alias("b")), f"{folder}/crowds").withColumnRenamed("component", "crowd")
+        links = links.unionByName(stored(_crowd_links(crowded.select("id", "component").distinct().join(crowds, "id"), texts, folder, size, percent), folder, "crowd-links"))
+        apart = apart.drop("crowd").join(crowds, "id", "left").withColumn("crowd", F.coalesce("crowd", "id"))
     longer = stored(_longer_signatures(texts.join(apart, "id", "left_semi"), size), folder, "longer")
     rest = _candidates(apart.join(heads.select("id", "bands"), "id").join(longer, "id"), _least_estimate(percent / 100, MORE_HASHES), across=True)
     more = stored(_confirmed(stored(rest.join(tree, ["a", "b"], "left_anti"), folder, "rest"), texts, size, percent), folder, "more")
