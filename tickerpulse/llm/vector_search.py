@@ -51,7 +51,7 @@ def search_tree(tree: dict[str, np.ndarray], query_id: int, query: np.ndarray, k
     bounds = np.minimum((norm + tree["longest"] ** 2 - nearest ** 2) / 2, np.sqrt(norm) * tree["longest"])
     ids, scores, least = np.empty(0, np.int64), np.empty(0), -np.inf
     for page in np.argsort(-bounds, kind="stable"):
-        if bounds[page] * (1 + SLACK) + SLACK < least:
+        if bounds[page] + abs(bounds[page]) * SLACK + SLACK < least:
             break
         own = slice(tree["ends"][page - 1] if page else 0, tree["ends"][page])
         reach = (norm + tree["norms"][own] - (to_route[page] - tree["parent"][own]) ** 2) / 2
