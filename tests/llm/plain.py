@@ -111,3 +111,20 @@ def archived_pages(pages):
         if len(html.encode()) >= 100:
             first.setdefault(html, page_id)
     return [(p, len((h or "").encode()), sha(h or ""), *(("revisit", first[h]) if first.get(h, p) != p else ("response", None))) for p, h in pages]
+
+
+def prefix_trie(conversations):
+    """Nodes of the trie over {conv_id: [(role, text), ...]}."""
+    members, children, leaves, saved = defaultdict(list), defaultdict(int), defaultdict(int), defaultdict(int)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    for node in members:
+        if node:
+            children[node[:-1]] += 1
+    for node, own in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children.get(node)
+            saved[node[:depth]] += (len(own) - 1) * len(node[-1][1].encode()) if node else 0
+    return [(own[0], len(node), members[node[:-1]][0] if node else None, len(own), children.get(node, 0), leaves[node], saved[node],
+             sha(",".join(str(c) for c in own if len(conversations[c]) == len(node)))) for node, own in members.items()]

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm import decontamination, lines, mixing, near_duplicates, passages, quality, secrets, tokens, vector_search, warc
+from tickerpulse.llm import (decontamination, lines, mixing, near_duplicates, page_text, passages, quality, secrets, tokens, vector_search,
+                             warc, whitening)
 from tickerpulse.session import work_folder
 
 
@@ -91,3 +92,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     place = work_folder(spark, None, "archives")
     archives = warc.write_archives(warc.record_chunks(_table(spark, folder, "pages"), place), place)
     return warc.read_archives(archives, with_data=False).where("last").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in its four leading principal components, scaled to unit variance."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return whitening.whiten(vectors, work_folder(spark, None, "whitening"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.page_text(_table(spark, folder, "pages"), work_folder(spark, None, "page-text"))
