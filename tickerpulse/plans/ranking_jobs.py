@@ -12,6 +12,7 @@ from tickerpulse.functions.text import mask_text
 from tickerpulse.operators import posts as P
 from tickerpulse.operators.labels import human_label_majority as majority_of
 from tickerpulse.operators.mentions import mention_pairs, symbol_keys
+from tickerpulse.operators.numbering import number_rows
 from tickerpulse.operators.search import DEFAULT_K, bundle_posts, kept_posts_with_text
 from tickerpulse.operators.search import recent_posts_per_ticker as recent_posts
 from tickerpulse.operators.votes import plurality_vote, rank_rows
@@ -138,16 +139,21 @@ def bundle_messages(bundles: DataFrame, order: DataFrame) -> DataFrame:
 
 
 def stock_messages(screener: DataFrame, order: DataFrame) -> DataFrame:
-    """Stock-list rows as JSON messages (value, seq), each after its ticker's bundle."""
-    fields = stock_message_fields(screener)
-    value = F.to_json(F.struct(*[F.col(c) for c in fields.columns]), {"ignoreNullFields": "false"})
-    return fields.join(order, "Symbol").select(value.alias("value"), (F.col("_i") * 2 + 1).alias("seq"))
+    """Stock-list rows as JSON messages (value, seq), each after its ticker's bundle.
+
+    A row with a blank Symbol is published as well, with a null Symbol.
+    """
+    ordered = screener.join(order, "Symbol")
+    value = F.to_json(F.struct("message.*"), {"ignoreNullFields": "false"})
+    fields = stock_message_fields(ordered, "_i")
+    return fields.select(F.struct(*[c for c in fields.columns if c != "_i"]).alias("message"), "_i").select(
+        value.alias("value"), (F.col("_i") * 2 + 1).alias("seq"))
 
 
 def publish_order(screener: DataFrame) -> DataFrame:
-    """The stock list's publish order: one number per Symbol, by Symbol."""
-    from pyspark.sql import Window
-    return screener.select("Symbol").withColumn("_i", F.row_number().over(Window.orderBy("Symbol")))
+    """The stock list's publish order: one number per distinct Symbol, by Symbol."""
+    symbols = screener.select("Symbol").distinct()
+    return number_rows(symbols, F.substring("Symbol", 1, 2), [F.col("Symbol")], "_i")
 
 
 def collect_post_bundles(spark: SparkSession, base_dir: str, as_of=None,

@@ -20,6 +20,7 @@ from tickerpulse.scoring import lexicon
 from tickerpulse.session import use_utc, work_folder
 from tickerpulse.sources import tables
 from tickerpulse.sources.versioned import merge_by_key
+from tickerpulse.sources.views import publish_view
 
 # The declared schema the classify stage binds snapshot columns to, by name.
 LAKE_SCHEMA = T.StructType([
@@ -165,21 +166,35 @@ def score_sentiment_table(spark: SparkSession, base_dir: str, day=None, work_dir
 TIE_ORDER = ("Name", "Market_Cap_B", "Country", "Sector", "Indutry", "data")
 
 
+def ranking_query(scores_path: str, order_extra: tuple[str, ...] = TIE_ORDER) -> str:
+    """SQL that numbers the rows of a scores table 1..N by score, then Symbol.
+
+    Rows are numbered within each score and first two characters of the Symbol.
+    The counts of those groups, a few thousand at most, tell how many rows come
+    before a group, so that the rows themselves never meet in one task.
+    """
+    source = "parquet.`" + scores_path.replace("`", "``") + "`"
+    extra = "".join(f", {c}" for c in order_extra)
+    return f"""
+        SELECT s.*, CAST(g.earlier + ROW_NUMBER() OVER (PARTITION BY s.score, LEFT(s.Symbol, 2)
+                                                        ORDER BY Symbol{extra}) AS BIGINT) AS R
+        FROM {source} AS s
+        JOIN (SELECT score, start, COALESCE(SUM(n) OVER (ORDER BY score DESC, start
+                                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+              FROM (SELECT score, LEFT(Symbol, 2) AS start, COUNT(*) AS n FROM {source} GROUP BY ALL)) AS g
+          ON s.score <=> g.score AND LEFT(s.Symbol, 2) <=> g.start"""
+
+
 def create_ranking_view(spark: SparkSession, scores_path: str, view: str = "sentiment_ranking_view",
-                        order_extra: tuple[str, ...] = TIE_ORDER) -> DataFrame:
+                        folder: str | None = None) -> DataFrame:
     """Drop the ranking view if present and create it over the scores table.
 
     The view keeps its query text and names the table's folder, so each query
     of the view lists the files anew and a later overwrite of the scores
-    table shows through it.
+    table shows through it.  Other sessions see it; with ``folder``, its query is
+    stored there as well, for applications that share no catalog.
     """
-    spark.sql(f"DROP VIEW IF EXISTS {view}")
-    extra = "".join(f", {c}" for c in order_extra)
-    location = scores_path.replace("`", "``")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT *, "
-              f"CAST(ROW_NUMBER() OVER (ORDER BY score DESC, Symbol{extra}) AS BIGINT) AS R "
-              f"FROM parquet.`{location}`")
-    return spark.table(view)
+    return publish_view(spark, view, ranking_query(scores_path), folder)
 
 
 def rank_scores_view(spark: SparkSession, base_dir: str, day=None, work_dir: str | None = None) -> DataFrame:

@@ -78,8 +78,8 @@ def quarantine_invalid(screener: DataFrame, parsed: DataFrame, path: str) -> Non
     raw.write.mode("append").parquet(path)
 
 
-def stock_message_fields(screener: DataFrame) -> DataFrame:
-    """A stock-list row as its stock message carries it.
+def stock_message_fields(screener: DataFrame, *carried: str) -> DataFrame:
+    """A stock-list row as its stock message carries it, with the ``carried`` columns as they are.
 
     Net_Change, Market_Cap and IPO_Year as doubles and Volume as bigint;
     Last_Sale and Pct_Change stay text; a blank field is NULL.
@@ -96,6 +96,7 @@ def stock_message_fields(screener: DataFrame) -> DataFrame:
         _number(F.col("Volume"), kind="bigint").alias("Volume"),
         blank_to_null(F.col("Sector")).alias("Sector"),
         blank_to_null(F.col("Industry")).alias("Industry"),
+        *carried,
     )
 
 

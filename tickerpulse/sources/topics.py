@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerpulse.operators.numbering import number_rows
+
 POST_TOPIC = "twitter_topic"
 STOCK_TOPIC = "nasdaq_topic"
 
@@ -201,17 +203,14 @@ def message_records(messages: DataFrame, topic: str, run_id: str, first_offset:
     """Shape (value, seq) rows as topic records of one publish run.
 
     Offsets continue the topic's log from ``first_offset`` in ``seq`` order.
-    One run publishes one message per listed stock, a bounded set, so the
-    numbering window runs in one task.
+    ``messages`` is read twice, to count and to number them.
     """
-    from pyspark.sql import Window
-
     published_at = published_at or dt.datetime.now(dt.timezone.utc)
-    order = Window.orderBy(F.col("seq"), F.col("value"))
-    return messages.select(
+    numbered = number_rows(messages, F.floor(F.col("seq") / 1000), [F.col("seq"), F.col("value")], "_at")
+    return numbered.select(
         F.lit(topic).alias("topic"),
         F.lit(0).cast("int").alias("partition"),
-        (F.lit(first_offset) + F.row_number().over(order) - 1).cast("bigint").alias("offset"),
+        (F.lit(first_offset) + F.col("_at") - 1).cast("bigint").alias("offset"),
         F.lit(published_at).cast("timestamp").alias("timestamp"),
         F.lit(None).cast("binary").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),
@@ -243,6 +242,9 @@ def publish(messages: DataFrame, root: str | None, topic: str, run_id: str | Non
     spark = messages.sparkSession
     current = read_topic(spark, root, topic).agg(F.max("offset").alias("m")).first()["m"]
     first = 0 if current is None else int(current) + 1
-    (message_records(messages, topic, run_id, first)
-     .write.mode("append").parquet(topic_path(root, topic)))
+    messages = messages.select("value", "seq").persist()
+    try:
+        message_records(messages, topic, run_id, first).write.mode("append").parquet(topic_path(root, topic))
+    finally:
+        messages.unpersist()
     return run_id
