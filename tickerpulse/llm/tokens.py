@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,12 @@ from tickerpulse.llm import storage, wavelet
 
 #: Tokens after which a shard is closed.
 SHARD_TOKENS = 2_000_000
-#: Distinct pieces that a task keeps encoded; beyond it the memory starts anew.
-PIECES = 1_000_000
+#: Memory for encoded pieces in a worker process; beyond it the memory starts anew.
+CACHE_BYTES = 200_000_000
+#: What an entry takes beside its characters and ids.
+ENTRY_BYTES = 200
+#: Documents, and characters, whose new pieces are encoded together.
+TOGETHER, CHARACTERS = 500, 4_000_000
 #: A space that is followed by white space, or that ends the text.
 _ODD_SPACE = re.compile(r" (?:\s|$)")
 _CUT = re.compile(r"(?= \S)")
@@ -34,6 +39,8 @@ class PieceEncoder:
     The tokenizer never joins characters across a space that stands before
     another character, so a text may be cut there and the pieces encoded apart.
     Words repeat, and looking up a piece is far cheaper than encoding it again.
+    For the same reason, new pieces are encoded as one text: a piece begins
+    wherever a token begins with a space.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -41,29 +48,64 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab()
         self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
         self.dtype = np.dtype("<u2" if self.bits <= 16 else "<u4")
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how the vocabulary writes a space
         self.known: dict[str, bytes] = {}
+        self.size = 0
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, dtype=self.dtype) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of ``pieces``, which begin with a space."""
+        ids = self._ids(["".join(pieces)])[0]
+        cuts = np.flatnonzero(self.opens[ids])
+        if len(cuts) == len(pieces) and cuts[0] == 0:
+            data, width = ids.tobytes(), self.dtype.itemsize
+            ends = [*(cuts[1:] * width).tolist(), len(data)]
+            found = [data[a:b] for a, b in zip((cuts * width).tolist(), ends, strict=True)]
+        else:
+            found = [x.tobytes() for x in self._ids(pieces)]
+        self.known.update(zip(pieces, found, strict=True))
+        self.size += sum(map(len, pieces)) + sum(map(len, found)) + ENTRY_BYTES * len(pieces)
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype=self.dtype).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian integers of ``dtype``.
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian integers of ``dtype``.
 
         A special token's string in a text becomes that token, as the tokenizer has it.
         """
-        if _ODD_SPACE.search(text):
-            first, *rest = _CUT.split(text)
-            rest = [x[1:] for x in rest]
-        else:
-            first, *rest = text.split(" ")
-        if len(self.known) > PIECES:
+        if self.size > CACHE_BYTES:
             self.known.clear()
-        new = list(set(rest).difference(self.known))
-        start, *ids = self._ids([first, *(" " + x for x in new)])
-        self.known.update(zip(new, ids, strict=True))
-        return start + b"".join([self.known[x] for x in rest])
+            self.size = 0
+        cut = [_CUT.split(t) if _ODD_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else _CUT.split(t) for t in texts]
+        if new := list(set().union(*(pieces[1:] for pieces in cut)).difference(self.known)):
+            self._learn(new)
+        starts = self._ids([pieces[0] for pieces in cut])
+        return [start.tobytes() + b"".join([self.known[x] for x in pieces[1:]]) for start, pieces in zip(starts, cut, strict=True)]
+
+
+@lru_cache(1)
+def _encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder for each worker process, so that its pieces last from task to task."""
+    return PieceEncoder(tokenizer_file)
+
+
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str]]]:
+    """Documents in groups of bounded size."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+            ids.append(doc_id)
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if len(ids) >= TOGETHER or size >= CHARACTERS:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
 
 
 def write_token_shards(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0) -> DataFrame:
@@ -75,7 +117,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, folder: str, end_id
     An empty table gives no shards.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = PieceEncoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, task = _encoder(tokenizer_file), TaskContext.get().partitionId()
         end, width = np.array([end_id], dtype=encoder.dtype).tobytes(), encoder.dtype.itemsize
         ids, parts, size, made = [], [], 0, 0
 
@@ -87,10 +129,10 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, folder: str, end_id
                 wavelet.write_shard(out, np.array(ids), ends, matrix)
             return pa.RecordBatch.from_pydict({"shard": [task << 20 | made], "path": [path], "documents": [len(ids)], "tokens": [size]})
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+        for group, texts in _together(batches):
+            for doc_id, encoded in zip(group, encoder.encode(texts), strict=True):
                 ids.append(doc_id)
-                parts.append(encoder.encode(text.as_py() or "") + end)
+                parts.append(encoded + end)
                 size += len(parts[-1]) // width
                 if size >= SHARD_TOKENS:
                     yield close()
