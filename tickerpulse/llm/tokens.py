@@ -11,9 +11,11 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ CACHE_BYTES = 200_000_000
 #: What an entry takes beside its characters and ids.
 ENTRY_BYTES = 200
 #: Documents, and characters, whose new pieces are encoded together.
-TOGETHER, CHARACTERS = 500, 4_000_000
+TOGETHER, CHARACTERS = 2_000, 8_000_000
 #: A space that is followed by white space, or that ends the text.
 _ODD_SPACE = re.compile(r" (?:\s|$)")
 _CUT = re.compile(r"(?= \S)")
@@ -53,24 +55,25 @@ class PieceEncoder:
         self.dtype = np.dtype("<u2" if self.bits <= 16 else "<u4")
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how the vocabulary writes a space
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}  # only a text's first piece can be empty
         self.size = 0
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, dtype=self.dtype) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of ``pieces``, which begin with a space."""
-        ids = self._ids(["".join(pieces)])[0]
+    def _learn(self, pieces: list[str]) -> list[bytes]:
+        """Find and remember the ids of ``pieces``, each with a space before it."""
+        ids = self._ids([" " + " ".join(pieces)])[0]
         cuts = np.flatnonzero(self.opens[ids])
         if len(cuts) == len(pieces) and cuts[0] == 0:
             data, width = ids.tobytes(), self.dtype.itemsize
             ends = [*(cuts[1:] * width).tolist(), len(data)]
             found = [data[a:b] for a, b in zip((cuts * width).tolist(), ends, strict=True)]
         else:
-            found = [x.tobytes() for x in self._ids(pieces)]
+            found = [x.tobytes() for x in self._ids([" " + x for x in pieces])]
         self.known.update(zip(pieces, found, strict=True))
         self.size += sum(map(len, pieces)) + sum(map(len, found)) + ENTRY_BYTES * len(pieces)
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian integers of ``dtype``.
@@ -78,13 +81,33 @@ class PieceEncoder:
         A special token's string in a text becomes that token, as the tokenizer has it.
         """
         if self.size > CACHE_BYTES:
-            self.known.clear()
-            self.size = 0
-        cut = [_CUT.split(t) if _ODD_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else _CUT.split(t) for t in texts]
-        if new := list(set().union(*(pieces[1:] for pieces in cut)).difference(self.known)):
-            self._learn(new)
-        starts = self._ids([pieces[0] for pieces in cut])
-        return [start.tobytes() + b"".join([self.known[x] for x in pieces[1:]]) for start, pieces in zip(starts, cut, strict=True)]
+            self.known, self.size = {"": b""}, 0
+        odd = [i for i, t in enumerate(texts) if _ODD_SPACE.search(t)]
+        plain = pc.split_pattern(pa.array(["" if i in odd else t for i, t in enumerate(texts)] if odd else texts, pa.large_string()), " ")
+        pieces = plain.flatten().dictionary_encode()
+        words, codes, ends = pieces.dictionary.to_pylist(), pieces.indices.to_numpy().astype(np.int64), plain.offsets.to_numpy()
+        known = list(map(self.known.get, words))
+        if new := [i for i, ids in enumerate(known) if ids is None]:
+            for i, ids in zip(new, self._learn([words[i] for i in new]), strict=True):
+                known[i] = ids
+        # Where a text begins, no space stands before its first piece.
+        first = ends[:-1]
+        starts = self._ids([words[c] for c in codes[first].tolist()])
+        codes[first] = np.arange(len(words), len(words) + len(texts))
+        found = [np.frombuffer(b"".join(known), self.dtype), *starts]
+        sizes = np.concatenate([np.fromiter(map(len, known), np.int64, len(known)) // self.dtype.itemsize, [len(x) for x in starts]]).astype(np.int64)
+        count = sizes[codes]
+        places = np.concatenate([[0], np.cumsum(count)])
+        ids = np.concatenate(found)[np.repeat((np.cumsum(sizes) - sizes)[codes] - places[:-1], count) + np.arange(places[-1])]
+        bounds = places[ends].tolist()
+        encoded = [ids[x:y].tobytes() for x, y in pairwise(bounds)]
+        for i in odd:
+            start, *rest = _CUT.split(texts[i])
+            rest = [x[1:] for x in rest]
+            if new := list(set(rest).difference(self.known)):
+                self._learn(new)
+            encoded[i] = self._ids([start])[0].tobytes() + b"".join([self.known[x] for x in rest])
+        return encoded
 
 
 @lru_cache(1)
