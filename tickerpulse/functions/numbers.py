@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,15 @@ def cap_billions(cap: Column) -> Column:
             .otherwise(formatted.try_cast("double")))
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it.
+
+    For costly expressions inside higher-order functions, where Spark does not
+    share what is written twice.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def label_score(label: Column) -> Column:
     """1 for exactly 'Positive', 0 for exactly 'Neutral', otherwise -1 (NULL included)."""
     return (F.when(label == "Positive", F.lit(1).cast("bigint"))

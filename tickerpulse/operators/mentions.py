@@ -67,7 +67,7 @@ def mention_pairs(posts: DataFrame, keys: SymbolKeys, extra_cols: tuple[str, ...
 
     Repeated posts give repeated pairs; callers remove them where needed.
     """
-    toks = spread(posts.select("id", "text", *extra_cols)).select(
+    toks = spread(posts.select("id", "text", *[c for c in extra_cols if c != "text"])).select(
         "id", *extra_cols, ticker_tokens(F.col("text")).alias("_toks"))
     grams = toks.select("id", *extra_cols, F.explode(ngrams(F.col("_toks"), keys.max_tokens)).alias("key"))
     return grams.join(_symbol_side(keys), "key").select("id", "Symbol", *extra_cols)

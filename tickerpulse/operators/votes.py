@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.numbers import with_value
+
 
 def plurality_vote(labelled: DataFrame, keys: list[str], label: str = "label",
                    order: list[Column] | None = None, out: str = "data",
@@ -42,7 +44,10 @@ def array_plurality(labels: Column) -> Column:
     NULL elements cast no vote; a tie goes to the tied label that occurs first
     in the array; an array without a non-NULL element gives NULL.
     """
-    present = F.filter(labels, lambda x: x.isNotNull())
+    return with_value(F.filter(labels, lambda x: x.isNotNull()), _most_frequent)
+
+
+def _most_frequent(present: Column) -> Column:
     distinct = F.array_distinct(present)
     scored = F.transform(
         distinct,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions.numbers import blank_to_null
 from tickerpulse.functions.text import mask_text
 from tickerpulse.operators import posts as P
+from tickerpulse.operators.influence import author_influence as influence_of
 from tickerpulse.operators.mentions import (bounded_broadcast, daily_mention_counts as count_daily_mentions,
                                             mention_pairs, symbol_keys)
 from tickerpulse.operators.search import (DEFAULT_K, recent_posts_per_ticker as recent_posts,
@@ -173,6 +174,11 @@ def top_mentioned_tickers(spark: SparkSession, base_dir: str, start=None, end=No
         Window.orderBy(F.col("posts").desc(), F.col("Symbol"))).cast("bigint"))
 
 
+def author_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of the conversation each account carries; all values sum to 1."""
+    return influence_of(tables.posts(spark, base_dir))
+
+
 def approx_distinct_authors_per_ticker(spark: SparkSession, base_dir: str,
                                        lg_k: int = AUTHOR_SKETCH_LG_K) -> DataFrame:
     """Distinct authors per ticker, estimated with a mergeable HLL sketch."""

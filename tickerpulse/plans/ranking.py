@@ -25,8 +25,11 @@ from tickerpulse.operators.posts import (DAY, DEFAULT_LAG, DEFAULT_LANGUAGE, DEF
 from tickerpulse.operators.search import DEFAULT_K, newest_k
 from tickerpulse.operators.votes import label_counts, plurality_vote, rank_rows
 from tickerpulse.scoring.model import LexiconScorer
+from tickerpulse.sources.days import replace_days
 from tickerpulse.sources.screener import stock_descriptors
 
+RANKING_SCHEMA = ("day date, Symbol string, Name string, Market_Cap_B double, Country string, Sector string, Indutry string, "
+                  "data string, score bigint, R bigint")
 RANKING_COLUMNS = ("Symbol", "Name", "Market_Cap_B", "Country", "Sector", "Indutry", "data", "score", "R")
 
 
@@ -35,15 +38,18 @@ def kept_posts(run_posts: DataFrame, keys: SymbolKeys, run_keys: list[str], k: i
     """(run keys, Symbol, id, created_at, text, pos): the k newest posts per run and ticker.
 
     ``run_posts`` holds (run keys, id, text, created_at) of eligible posts,
-    repeats allowed.  Texts are joined back after the limit, so the mention
-    explode carries only ids and timestamps.
+    repeats allowed.  A single run keeps few posts: they are broadcast, and the
+    texts are joined back to them.  Over many runs the texts go along instead.
+    The limit applies within each task before the shuffle, so only the texts
+    of posts that a task may keep are shuffled, never those of all posts.
     """
+    if run_keys or keys.count * k > MAX_BROADCAST_SYMBOLS:
+        whole = mention_pairs(run_posts, keys, extra_cols=(*run_keys, "created_at", "text", *carry))
+        return newest_k(whole, [*run_keys, "Symbol"], k)
     pairs = mention_pairs(run_posts.select(*run_keys, "id", "text", "created_at"), keys,
                           extra_cols=(*run_keys, "created_at"))
     kept = newest_k(pairs, [*run_keys, "Symbol"], k)
-    if not run_keys and keys.count * k <= MAX_BROADCAST_SYMBOLS:
-        # One run keeps at most k posts per listed symbol: a bounded set.
-        kept = F.broadcast(kept)
+    kept = F.broadcast(kept)  # at most k posts for each listed symbol
     texts = run_posts.select(*run_keys, "id", "text", *carry)
     return kept.join(texts, [*run_keys, "id"]).dropDuplicates([*run_keys, "Symbol", "id"])
 
@@ -138,28 +144,20 @@ def daily_ranking(posts: DataFrame, screener: DataFrame, first_day: dt.date, las
 
 
 def write_days(ranking: DataFrame, path: str, days: list[dt.date]) -> None:
-    """Write one partition per day, replacing exactly ``days``.
+    """Write one partition per day, replacing exactly ``days``, also those without rows.
 
-    A day without rows gets a single row of NULLs, which takes the place of
-    what an earlier run stored for it; :func:`read_days` leaves it out.  The
-    ranking has one row per stock and day, so it is kept while it is written.
+    The ranking has one row per stock and day, so it is kept while it is written.
     """
     ranking = ranking.persist()
     try:
-        ranked = {r["day"] for r in ranking.select("day").distinct().collect()}
-        empty = [(d,) for d in days if d not in ranked]
-        rows = ranking
-        if empty:
-            rows = ranking.unionByName(ranking.sparkSession.createDataFrame(empty, "day date"), allowMissingColumns=True)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(path))
+        replace_days(ranking, path, days)
     finally:
         ranking.unpersist()
 
 
 def read_days(spark: SparkSession, path: str) -> DataFrame:
     """The stored rankings of all days."""
-    return spark.read.parquet(path).where(F.col("Symbol").isNotNull()).select("day", *RANKING_COLUMNS)
+    return spark.read.schema(RANKING_SCHEMA).parquet(path).select("day", *RANKING_COLUMNS)
 
 
 def post_day_range(posts: DataFrame) -> tuple[dt.date, dt.date]:

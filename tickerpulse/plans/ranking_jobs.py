@@ -11,7 +11,7 @@ from tickerpulse.functions.numbers import id_number, label_score
 from tickerpulse.functions.text import mask_text
 from tickerpulse.operators import posts as P
 from tickerpulse.operators.labels import human_label_majority as majority_of
-from tickerpulse.operators.mentions import mention_pairs, symbol_keys
+from tickerpulse.operators.mentions import bounded_broadcast, mention_pairs, symbol_keys
 from tickerpulse.operators.numbering import number_rows
 from tickerpulse.operators.search import DEFAULT_K, bundle_posts, kept_posts_with_text
 from tickerpulse.operators.search import recent_posts_per_ticker as recent_posts
@@ -124,6 +124,39 @@ def label_counts_per_stock(spark: SparkSession, base_dir: str, as_of=None, k: in
                                     k=k, scorer=LexiconScorer())
 
 
+def author_engagement(posts: DataFrame, before: dt.datetime) -> DataFrame:
+    """``author_id`` and ``engagement``: what an author's posts from before an instant drew, each post counted once."""
+    drawn = sum((F.coalesce(f"public_metrics.{m}", F.lit(0)) for m in ("retweet_count", "reply_count", "like_count", "quote_count")), F.lit(0))
+    own = posts.where(F.col("created_at") < F.lit(before)).select("id", "author_id", drawn.alias("drawn"))
+    return P.distinct_posts(own).groupBy("author_id").agg(F.sum("drawn").alias("engagement"))
+
+
+def author_weighted_ranking(spark: SparkSession, base_dir: str, as_of=None,
+                            lookback: dt.timedelta = P.DEFAULT_LOOKBACK, lag: dt.timedelta = P.DEFAULT_LAG,
+                            language: str = P.DEFAULT_LANGUAGE, k: int = DEFAULT_K) -> DataFrame:
+    """Stocks ranked with each post's vote weighted by its author's engagement, next to one vote per post.
+
+    A vote weighs 1 plus the author's engagement.  Engagement is summed only for
+    authors with a kept post, of whom there are at most ``k`` for each listed stock.
+    """
+    use_utc(spark)
+    posts = tables.posts(spark, base_dir)
+    as_of, keys = P.resolve_as_of(posts, as_of), symbol_keys(tables.screener(spark, base_dir))
+    window = P.window_posts(posts, as_of, lookback, lag, language).select("id", "text", "created_at", "author_id")
+    labelled = R.labelled_posts(R.kept_posts(window, keys, [], k, carry=("author_id",)))
+    authors = bounded_broadcast(labelled.select("author_id").distinct(), keys.count * k)
+    engagement = author_engagement(posts.join(authors, "author_id", "left_semi"), as_of - lag)
+    weighted = labelled.join(engagement, "author_id", "left").withColumn("weight", 1 + F.coalesce("engagement", F.lit(0)))
+    per_label = weighted.groupBy("Symbol", "label").agg(
+        F.count("*").alias("n"), F.sum("weight").alias("weight"), F.max(F.struct("created_at", id_number(F.col("id")))).alias("newest"))
+    votes = per_label.groupBy("Symbol").agg(
+        F.max_by("label", F.struct("weight", "newest")).alias("data"), F.sum("weight").alias("weight"),
+        F.max_by("label", F.struct("n", "newest")).alias("plain_data"))
+    scored = votes.withColumn("score", label_score(F.col("data"))).withColumn("plain_score", label_score(F.col("plain_data")))
+    ranked = rank_rows(rank_rows(scored, [F.desc("score"), F.col("Symbol")]), [F.desc("plain_score"), F.col("Symbol")], out="plain_R")
+    return ranked.select("Symbol", "data", "weight", "score", "R", "plain_data", "plain_R")
+
+
 # --- stage one: bundles and stock messages ----------------------------------
 
 def bundle_messages(bundles: DataFrame, order: DataFrame) -> DataFrame:

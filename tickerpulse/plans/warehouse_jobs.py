@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,10 +82,14 @@ def validate_lake_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy("Symbol", "problem").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def text_vote(texts: Column) -> Column:
+    """The plurality label of an array of texts under the word-list scorer, inside the row; NULL without a text."""
+    return array_plurality(F.transform(texts, lexicon.lexicon_label))
+
+
 def classify_rows_lexicon(lake: DataFrame) -> DataFrame:
     """Label each text with the word-list scorer and vote inside the row (no shuffle)."""
-    labels = F.transform("data", lambda t: lexicon.lexicon_label(t))
-    return (lake.withColumn("data", array_plurality(labels))
+    return (lake.withColumn("data", text_vote(F.col("data")))
             .select("Symbol", "Name", cap_billions(F.col("Market_Cap")).alias("Market_Cap_B"),
                     "Country", "Sector", "Indutry", "data"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.numbers import argmax_label, softmax3
+from tickerpulse.functions.numbers import argmax_label, softmax3, with_value
 from tickerpulse.functions.text import mask_text, word_runs
 
 # Words that count towards Positive.
@@ -43,14 +43,15 @@ def lexicon_label(text: Column) -> Column:
 
     NULL texts give NULL.
     """
-    neg, neu, pos = lexicon_logits(mask_text(text))
-    return F.when(text.isNotNull(), argmax_label(neg, neu, pos))
+    counts = with_value(word_runs(mask_text(text)), lambda runs: F.struct(
+        _count_in(runs, NEGATIVE_WORDS).alias("negative"), _count_in(runs, POSITIVE_WORDS).alias("positive")))
+    return F.when(text.isNotNull(), with_value(counts, lambda n: argmax_label(n["negative"], F.lit(NEUTRAL_LOGIT), n["positive"])))
 
 
 def score_texts(df: DataFrame, text_col: str = "masked_text") -> DataFrame:
     """Add p_negative, p_neutral, p_positive and label for a masked text column."""
     neg, neu, pos = lexicon_logits(F.col(text_col))
-    pn, pu, pp = softmax3(neg, neu, pos)
+    pn, pu, pp = softmax3(F.col("_ln"), neu, F.col("_lp"))
     return (df.withColumn("_ln", neg).withColumn("_lp", pos)
             .withColumn("p_negative", pn)
             .withColumn("p_neutral", pu)

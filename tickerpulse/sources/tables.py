@@ -26,14 +26,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when a scan arrived in fewer splits than cores.
+    """Spread rows over all cores when a scan arrived in a single split.
 
     Parquet splits by row groups, so a small table written as one row group
     is read by one task, and the per-row text work (regexes over post texts)
     then runs on one core.  Only in that case are the rows dealt round-robin
-    to as many partitions as the session has cores; a large input already
-    has many more splits than cores and passes through untouched.  Streams
-    are left alone.
+    to as many partitions as the session has cores.  One split holds at most
+    ``spark.sql.files.maxPartitionBytes``, so this shuffle stays small; any
+    larger input passes through untouched.  Streams are left alone.
     """
     if df.isStreaming:
         return df
@@ -42,7 +42,7 @@ def spread(df: DataFrame) -> DataFrame:
         splits = df.rdd.getNumPartitions()
     except Exception:
         return df
-    if splits >= cores:
+    if splits != 1 or cores == 1:
         return df
     return df.repartition(cores)
 

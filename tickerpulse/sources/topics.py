@@ -153,11 +153,14 @@ def decode_stock_messages(records: DataFrame) -> DataFrame:
     return usable(records, STOCK_TOPIC).select("partition", "offset", *stock_fields(F.col("text")))
 
 
+def bundle_time(created: Column) -> Column:
+    """A bundled post's ``created_at`` as a timestamp; NULL in any other form."""
+    return F.when(created.rlike(BUNDLE_TIME_PATTERN), F.try_to_timestamp(created, F.lit(BUNDLE_TIME_FORMAT)))
+
+
 def flatten_post_bundles(bundles: DataFrame) -> DataFrame:
     """One row per bundled post (NULL elements included) with pos and a real timestamp."""
-    created = F.col("p.created_at")
-    ts = F.when(created.rlike(BUNDLE_TIME_PATTERN),
-                F.try_to_timestamp(created, F.lit(BUNDLE_TIME_FORMAT)))
+    ts = bundle_time(F.col("p.created_at"))
     return (bundles.select("partition", "offset", "ticker", F.posexplode("data").alias("i", "p"))
             .select("partition", "offset", "ticker", (F.col("i") + 1).cast("bigint").alias("pos"),
                     F.col("p.id").alias("id"), F.col("p.text").alias("text"), ts.alias("created_at")))
