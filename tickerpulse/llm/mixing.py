@@ -70,7 +70,7 @@ def _settle(open_docs: Column, salt: int) -> Column:
                                             F.round(F.when(first, pa).otherwise(pb)).cast("int").alias("extra")))).alias("done")).cast(kind)
 
     start = F.struct(F.element_at(open_docs, 1).alias("left"), F.array().cast("array<struct<doc_id:bigint,extra:int>>").alias("done")).cast(kind)
-    return F.aggregate(F.slice(open_docs, 2, GROUP * 100), start, trade)
+    return F.aggregate(F.slice(open_docs, F.lit(2), F.size(open_docs)), start, trade)
 
 
 def mix(docs: DataFrame, folder: str, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -110,6 +110,7 @@ def mix(docs: DataFrame, folder: str, weights: tuple[int, ...] = (5, 2, 1), shar
             break
     if not settled:
         return wanted.select("doc_id", "source", "size", "source_size", "target", F.col("whole").cast("int").alias("copies"))
-    extra = reduce(DataFrame.unionByName, settled)
+    # Rows of one doc_id with different texts are settled apart; one decision serves them all.
+    extra = reduce(DataFrame.unionByName, settled).groupBy("doc_id").agg(F.max("extra").alias("extra"))
     return wanted.join(extra, "doc_id", "left").select(
         "doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies"))

@@ -36,10 +36,10 @@ def record_chunks(pages: DataFrame, folder: str, least: int = 100) -> DataFrame:
     marked = pages.select("page_id", "url", html.alias("html"), F.octet_length(html).cast("long").alias("payload_bytes"), F.sha2(html, 256).alias("payload_digest"))
     facts = storage.stored(marked.where(F.col("payload_bytes") >= least).select("page_id", "payload_digest"), folder, "digests")
     first = facts.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = facts.join(first, "payload_digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    revisits = facts.join(first, "payload_digest").where("page_id <> refers_to").select("page_id", "payload_digest", "refers_to").distinct()
     payload = F.when(F.col("refers_to").isNull(), F.encode("html", "UTF-8")).otherwise(F.lit(b""))
     count = F.when(F.col("refers_to").isNull(), F.greatest(F.ceil(F.col("payload_bytes") / CHUNK), F.lit(1))).otherwise(1).cast("int")
-    return (marked.join(revisits, "page_id", "left").withColumn("payload", payload).withColumn("chunks", count)
+    return (marked.join(revisits, ["page_id", "payload_digest"], "left").withColumn("payload", payload).withColumn("chunks", count)
             .select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
             .select("page_id", "url", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit").alias("record_type"), "refers_to",
                     "payload_bytes", "payload_digest", "chunk", (F.col("chunk") == F.col("chunks") - 1).alias("last"),
