@@ -1,12 +1,15 @@
 """Stored results follow their inputs when a job runs again on changed tables."""
 
 import datetime as dt
+import glob
+import os
 
 from compare import bag, data_dir
 from pyspark.sql import functions as F
 
-from tickerpulse.plans import ranking_jobs, warehouse_jobs
+from tickerpulse.plans import ranking_jobs, topic_jobs, warehouse_jobs
 from tickerpulse.scoring.model import text_windows
+from tickerpulse.sources import versioned
 
 LOADS = ("load_date date, Symbol string, Name string, Market_Cap_B double, Country string, Sector string, "
          "Indutry string, data string")
@@ -49,3 +52,42 @@ def test_windows_cover_long_texts():
     assert {len(w.ids) for w in windows} == {4}
     assert [sum(w.attention_mask) for w in windows] == [1, 4, 4, 2, 0]
     assert windows[3].ids[:2] == [1, 2]
+
+
+def stock_message(symbol, cap, at, name="n"):
+    """A stock row as its topic delivers it, made up for the test."""
+    when = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=at)
+    return (symbol, when, 0, at, f'{{"{symbol}": {cap}, "{name}": 0}}'.encode(), name, cap, None, None, "i")
+
+
+MESSAGES = ("Symbol string, timestamp timestamp, partition int, offset long, value binary, Name string, Market_Cap double, "
+            "Country string, Sector string, Industry string")
+
+
+def test_stock_history_merges_new_messages_and_outlives_the_topic(spark, scratch):
+    days = [[("A", 1.0), ("B", 5.0)], [("A", 1.0), ("B", 5.0), ("A", 2.0)], [("A", 1.0), ("A", 2.0), ("A", float("nan"))], [("B", 5.0)], [("A", float("nan")), ("A", 3.0), ("C", 1.0)]]
+    messages, at = [], 0
+    for day in days:
+        messages.append([])
+        for symbol, cap in day:
+            messages[-1].append(stock_message(symbol, cap, at, name="n" if at != 5 else "m"))
+            at += 1
+    table = lambda rows: spark.createDataFrame(rows, MESSAGES)
+    want = bag(topic_jobs.merge_stock_history(table(sum(messages, [])), None).drop("seen").collect())
+    history = None
+    for day in messages:  # the topic holds one day only
+        history = versioned.write_version(topic_jobs.merge_stock_history(table(day), history), f"{scratch}/history")
+    assert bag(history.drop("seen").collect()) == want
+    again = topic_jobs.merge_stock_history(table(sum(messages, [])), history)
+    assert bag(again.drop("seen").collect()) == want
+    assert {r["Symbol"]: r["n"] for r in history.groupBy("Symbol").agg(F.count("*").alias("n")).collect()} == {"A": 5, "B": 1, "C": 1}
+
+
+def test_merged_days_leave_other_days_files_alone(spark, scratch):
+    rows = [(dt.date(2026, 12, d), "A", "a", 1.0, "Peru", "Energy", "Oil", "Positive") for d in (1, 2, 3)]
+    spark.createDataFrame(rows, LOADS).write.parquet(f"{scratch}/sentiment_loads.parquet")
+    warehouse_jobs.upsert_daily_scores(spark, scratch, f"{scratch}/history")
+    files = lambda: {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{scratch}/history/load_date=*/*.parquet")}
+    before = files()
+    assert warehouse_jobs.upsert_daily_scores(spark, scratch, f"{scratch}/history", days=[dt.date(2026, 12, 2)]).count() == 3
+    assert {f for f, t in before.items() if files().get(f) != t} == {f for f in before if "2026-12-02" in f}

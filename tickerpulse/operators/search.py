@@ -77,8 +77,8 @@ def kept_posts_with_text(posts: DataFrame, kept: DataFrame, as_of,
     return side.join(window, "id").dropDuplicates(["Symbol", "id"])
 
 
-def bundle_posts(kept_text: DataFrame) -> DataFrame:
-    """One bundle per ticker: its kept posts as an array, newest first.
+def bundle_posts(kept_text: DataFrame, run_keys: tuple[str, ...] = ()) -> DataFrame:
+    """One bundle per ticker (and run): its kept posts as an array, newest first.
 
     Elements carry text, the edit history as JSON array text, created_at as
     UTC text with milliseconds, and id.  Each bundle holds at most k posts.
@@ -88,9 +88,9 @@ def bundle_posts(kept_text: DataFrame) -> DataFrame:
         F.to_json(F.col("edit_history_tweet_ids")).alias("edit_history_tweet_ids"),
         F.date_format(F.col("created_at"), BUNDLE_TIME_FORMAT).alias("created_at"),
         F.col("id").alias("id"))
-    return (kept_text.groupBy(F.col("Symbol").alias("ticker"))
+    return (kept_text.groupBy(*run_keys, F.col("Symbol").alias("ticker"))
             .agg(F.sort_array(F.collect_list(F.struct(F.col("pos"), element.alias("post")))).alias("items"))
-            .select("ticker", F.transform("items", lambda x: x["post"]).alias("data")))
+            .select(*run_keys, "ticker", F.transform("items", lambda x: x["post"]).alias("data")))
 
 
 def collect_post_bundles(posts: DataFrame, screener: DataFrame, as_of,

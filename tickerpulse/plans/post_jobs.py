@@ -27,6 +27,8 @@ from tickerpulse.sources import tables
 
 # Precision of the distinct-author sketch: 2^14 buckets, about 0.8% standard error.
 AUTHOR_SKETCH_LG_K = 14
+# Likewise for posts per ticker; 2^16 counters keep the standard error at 0.4 %.
+MENTION_SKETCH_LG_K = 16
 
 
 def eligible_posts(spark: SparkSession, base_dir: str, as_of=None,
@@ -189,20 +191,20 @@ def approx_distinct_authors_per_ticker(spark: SparkSession, base_dir: str,
 
 
 def approx_top_mentioned_tickers(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
-    """Tickers holding at least ``share`` of all mention pairs, with their counts.
+    """Tickers holding about ``share`` of all mentions or more, with estimated counts.
 
-    One pass: the per-ticker counter combines map-side, and its state is one
-    counter per listed ticker, bounded by the stock list however many posts
-    stream through.
+    One pass: each task keeps a distinct-count sketch of post ids for each ticker,
+    and only the sketches are shuffled.  Repeated posts count once in them.  The
+    standard error is 0.4 %, so a tenth below ``share`` still leaves no ticker out.
     """
     posts = tables.posts(spark, base_dir).select("id", "text")
-    pairs = (mention_pairs(posts, symbol_keys(tables.screener(spark, base_dir)), extra_cols=())
-             .dropDuplicates(["id", "Symbol"]))
-    counts = pairs.groupBy("Symbol").agg(F.count(F.lit(1)).alias("mentions"))
-    total = F.sum("mentions").over(Window.partitionBy())
+    pairs = mention_pairs(posts, symbol_keys(tables.screener(spark, base_dir)), extra_cols=())
+    counts = pairs.groupBy("Symbol").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", MENTION_SKETCH_LG_K)).cast("double").alias("mentions"))
+    total = F.sum("mentions").over(Window.partitionBy())  # one row per listed ticker
     return (counts.withColumn("_total", total)
-            .where(F.col("mentions") >= F.lit(share) * F.col("_total"))
-            .select("Symbol", F.col("mentions").cast("double").alias("mentions")))
+            .where(F.col("mentions") >= F.lit(0.9 * share) * F.col("_total"))
+            .select("Symbol", "mentions"))
 
 
 # --- the stock list ---------------------------------------------------------

@@ -100,29 +100,53 @@ def latest_stock_rows(spark: SparkSession, base_dir: str, table_path: str | None
     return write_version(merged, table_path)
 
 
+HISTORY_COLUMNS = ("Symbol", "valid_from", "valid_to", *STOCK_ATTRIBUTES)
+
+
+def merge_stock_history(messages: DataFrame, history: DataFrame | None) -> DataFrame:
+    """Merge stock messages into a dated history of attributes, closing the versions that end.
+
+    ``messages`` has Symbol, timestamp, partition, offset, value and the attributes; those merged
+    before are skipped, and so are exact repeats.  Each version remembers in ``seen`` the digests of
+    its messages, so that repeats are known even after the topic has dropped the originals.  New
+    messages of a Symbol must be later than its merged ones, as a topic read up to now has them.
+    """
+    order = ("timestamp", "partition", "offset")
+    digest = F.xxhash64("value")
+    fresh = messages.withColumn("digest", digest)
+    if history is not None:
+        known = history.select("Symbol", F.explode("seen").alias("digest"))
+        fresh = fresh.join(known, ["Symbol", "digest"], "left_anti")
+    fresh = (fresh.groupBy("Symbol", "digest").agg(F.min(F.struct(*order, *STOCK_ATTRIBUTES)).alias("m"))
+             .select("Symbol", "m.*", F.array("digest").alias("seen")))
+    if history is not None:  # the open version stands for all messages before
+        open_now = history.where("valid_to is null")
+        changed = fresh.select("Symbol").distinct()
+        standing = open_now.join(changed, "Symbol", "left_semi").withColumnRenamed("valid_from", "timestamp").drop("valid_to")
+        rest = history.where("valid_to is not null").unionByName(open_now.join(changed, "Symbol", "left_anti"))
+        fresh = fresh.unionByName(standing, allowMissingColumns=True)
+    by_time = Window.partitionBy("Symbol").orderBy(*[F.asc_nulls_first(c) for c in order])
+    same = F.lit(True)
+    for attribute in STOCK_ATTRIBUTES:
+        same = same & F.col(attribute).eqNullSafe(F.lag(attribute).over(by_time))
+    starts = (F.lag("timestamp").over(by_time).isNull() | ~same).cast("int")
+    versions = fresh.withColumn("starts", starts).withColumn("version", F.sum("starts").over(by_time))
+    first = F.min_by(F.struct(F.col("timestamp").alias("valid_from"), *STOCK_ATTRIBUTES), F.struct(*order))
+    merged = versions.groupBy("Symbol", "version").agg(first.alias("v"), F.flatten(F.collect_list("seen")).alias("seen")).select("Symbol", "version", "v.*", "seen")
+    following = F.lead("valid_from").over(Window.partitionBy("Symbol").orderBy("version"))
+    merged = merged.withColumn("valid_to", following).select(*HISTORY_COLUMNS, "seen")
+    return merged if history is None else merged.unionByName(rest)
+
+
 def stock_dimension_history(spark: SparkSession, base_dir: str, history_path: str | None = None) -> DataFrame:
     """Dated versions of each stock's attributes, a new one whenever an attribute changes.
 
-    Exact repeats of a message are dropped first (the earliest copy stays), so
-    retried runs never open a version.  Each Symbol's messages are one per
-    publish run, so the per-Symbol window stays small.  The history is derived
-    from every message seen, so a new message closes the open version of its
-    Symbol; it is stored as a new version of the table at ``history_path``.
+    New messages are merged into the history at ``history_path`` (a fresh folder under the shared
+    checkpoint folder by default).  It outlives the messages it came from.
     """
-    msgs = _stock_messages(tables.topic_records(spark, base_dir))
-    first_copy = F.min(F.struct("timestamp", "partition", "offset", *STOCK_ATTRIBUTES))
-    firsts = (msgs.groupBy("Symbol", "value").agg(first_copy.alias("m"))
-              .select("Symbol", "m.*"))
-    order = Window.partitionBy("Symbol").orderBy("timestamp", "partition", "offset")
-    same = None
-    for a in STOCK_ATTRIBUTES:
-        eq = F.col(a).eqNullSafe(F.lag(a).over(order))
-        same = eq if same is None else same & eq
-    starts = firsts.withColumn("_new", F.lag("timestamp").over(order).isNull() | ~same).where("_new")
-    versions = Window.partitionBy("Symbol").orderBy("timestamp", "partition", "offset")
-    history = starts.select("Symbol", F.col("timestamp").alias("valid_from"),
-                            F.lead("timestamp").over(versions).alias("valid_to"), *STOCK_ATTRIBUTES)
-    return write_version(history, history_path or f"{work_folder(spark, None, 'stocks')}/stock_history")
+    path = history_path or f"{work_folder(spark, None, 'stocks')}/stock_history"
+    messages = _stock_messages(tables.topic_records(spark, base_dir))
+    return write_version(merge_stock_history(messages, read_current(spark, path)), path).select(*HISTORY_COLUMNS)
 
 
 def lake_rows(bundles: DataFrame, stocks: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from tickerpulse.operators.votes import array_plurality, rank_rows
 from tickerpulse.scoring import lexicon
 from tickerpulse.session import use_utc, work_folder
 from tickerpulse.sources import tables
-from tickerpulse.sources.versioned import merge_by_key
+from tickerpulse.sources.days import replace_days
+from tickerpulse.sources.drain import _exists
 from tickerpulse.sources.views import publish_view
 
 # The declared schema the classify stage binds snapshot columns to, by name.
@@ -271,6 +272,9 @@ def top_ranked_per_day(spark: SparkSession, base_dir: str, k: int = 10) -> DataF
     return ranks.where(F.col("R") <= k).select("load_date", "Symbol", F.col("score").cast("bigint"), "R")
 
 
+HISTORY_SCHEMA = "load_date date, Symbol string, score bigint, data string, Market_Cap_B double"
+
+
 def history_rows(loads: DataFrame) -> DataFrame:
     scores = day_scores(loads).where(F.col("score").isNotNull())
     return scores.select("load_date", "Symbol", F.col("score").cast("bigint"),
@@ -285,15 +289,20 @@ def upsert_daily_scores(spark: SparkSession, base_dir: str, history_path: str |
     the history at ``history_path`` (a fresh folder under the shared
     checkpoint folder by default): rows of the same (load_date, Symbol) are
     replaced, new ones inserted and every other row is left alone, so merging
-    a day again changes nothing.  A stock loaded again without a label loses its row.  Returns the merged history.
+    a day again changes nothing.  A stock loaded again without a label loses its row.  The history
+    is filed by day, and only the merged days are written.  Returns the merged history.
     """
     loads = tables.sentiment_loads(spark, base_dir)
     if days is not None:
         loads = loads.where(F.col("load_date").isin(list(days)))
     rows = history_rows(loads)
-    history_path = history_path or f"{work_folder(spark, None, 'history')}/daily_scores"
-    merged = merge_by_key(spark, rows, history_path, ["load_date", "Symbol"], replaced=loads)
-    return merged.select("load_date", "Symbol", "score", "data", "Market_Cap_B")
+    path = history_path or f"{work_folder(spark, None, 'history')}/daily_scores"
+    merged = [r[0] for r in loads.select("load_date").distinct().collect()]
+    if _exists(spark, path):
+        stored = spark.read.schema(HISTORY_SCHEMA).parquet(path).where(F.col("load_date").isin(merged))
+        rows = rows.unionByName(stored.join(loads.select("load_date", "Symbol"), ["load_date", "Symbol"], "left_anti"))
+    replace_days(rows, path, merged, "load_date")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select("load_date", "Symbol", "score", "data", "Market_Cap_B")
 
 
 def rolling_sentiment_7d(spark: SparkSession, base_dir: str) -> DataFrame:

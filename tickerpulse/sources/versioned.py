@@ -38,19 +38,3 @@ def write_version(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     writer.parquet(f"{path}/{version}")
     spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("append").text(f"{path}/_CURRENT")
     return spark.read.parquet(f"{path}/{version}")
-
-
-def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                 partition_by: tuple[str, ...] = (), replaced: DataFrame | None = None) -> DataFrame:
-    """Upsert ``updates`` into the table at ``path`` by ``keys``.
-
-    Rows whose key appears in ``updates`` are replaced, others are kept, new
-    keys are inserted.  ``replaced`` names the keys to replace where some of them
-    may have no row in ``updates``; those lose their row.  Merging the same updates twice gives the same table.
-    """
-    current = read_current(spark, path)
-    merged = updates
-    if current is not None:
-        kept = current.select(*updates.columns).join((updates if replaced is None else replaced).select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates)
-    return write_version(merged, path, partition_by)

@@ -20,11 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerpulse.operators import posts as P
 from tickerpulse.operators.mentions import SymbolKeys, mention_pairs, symbol_keys
-from tickerpulse.operators.search import DEFAULT_K
+from tickerpulse.operators.search import DEFAULT_K, bundle_posts, newest_k
 from tickerpulse.plans import ranking as R
 from tickerpulse.plans.ranking_jobs import bundle_messages, publish_order
 from tickerpulse.session import use_utc
 from tickerpulse.sources import topics as TP
+from tickerpulse.sources.days import replace_days
 from tickerpulse.sources.drain import _exists
 
 
@@ -116,10 +117,7 @@ def stream_daily_mention_counts(posts: DataFrame, screener: DataFrame, work_dir:
         recount = (spark.read.parquet(pairs_path).where(F.col("day").isin(touched))
                    .groupBy("day", "Symbol")
                    .agg(F.count_distinct("id").alias("posts"), F.count_distinct("author_id").alias("authors")))
-        # One task per day writes that day's partition, so files do not
-        # multiply with the shuffle partition count.
-        (recount.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(counts_path))
+        replace_days(recount, counts_path, touched)
 
     _run(posts.writeStream.foreachBatch(merge), checkpoint)
     if not _exists(spark, counts_path):
@@ -131,62 +129,59 @@ def stream_daily_post_bundles(posts: DataFrame, screener: DataFrame, work_dir: s
                               lag: dt.timedelta = P.DEFAULT_LAG, k: int = DEFAULT_K,
                               language: str = P.DEFAULT_LANGUAGE,
                               post_topic: str = TP.POST_TOPIC) -> DataFrame:
-    """Publish each day's bundles once the day has closed, and again when late posts change them.
+    """Publish each day's bundles once the day has closed, and again where late posts change them.
 
     A day D closes when the feed has passed D+1 00:00 (by ``ingested_at``).
-    Each micro-batch stores its qualifying posts, then rebuilds the bundles
-    of every closed day it touched or that closed during the batch, publishes
-    them to the post topic and replaces those days in the bundles table.
+    The ``k`` newest posts of each day and ticker are stored.  A micro-batch
+    merges its own into them for the days it touches, so no older post is read
+    again.  Bundles of closed days that differ from what was published before
+    are published and take the old ones' place in the bundles table.
     """
     spark = posts.sparkSession
     keys: SymbolKeys = symbol_keys(screener)
     order = publish_order(screener)
-    seen_path, bundles_path = f"{work_dir}/window_posts", f"{work_dir}/daily_bundles"
-    clock_path = f"{work_dir}/clock"
+    kept_path, bundles_path, clock_path = f"{work_dir}/newest_posts", f"{work_dir}/daily_bundles", f"{work_dir}/clock"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch feeds three actions; keep it so its dedupe runs once.
-        batch = batch.persist()
-        try:
-            rebuild(batch)
-        finally:
-            batch.unpersist()
-
-    def rebuild(batch: DataFrame) -> None:
-        q = P.qualifying(batch, language).select("id", "text", "created_at", "edit_history_tweet_ids",
-                                                 "lang", "referenced_tweets")
-        q = q.withColumn("created_day", P.utc_day(F.col("created_at")))
-        q.write.mode("append").partitionBy("created_day").parquet(seen_path)
-        now = batch.agg(F.max("ingested_at").alias("m")).first()["m"]
-        before = None
-        if _exists(spark, clock_path):
-            before = spark.read.parquet(clock_path).agg(F.max("t").alias("m")).first()["m"]
+        first, last, now = batch.agg(*(f(c) for f, c in ((F.min, "created_at"), (F.max, "created_at"), (F.max, "ingested_at")))).first()
         if now is None:
             return
-        now_day = P.utc(now).date()
-        closed_until = now_day - dt.timedelta(days=1)
-        touched = {r["created_day"] for r in q.select("created_day").distinct().collect()}
-        newly = set()
-        if before is not None:
-            d = P.utc(before).date()
-            while d < now_day:
-                newly.add(d)
-                d += dt.timedelta(days=1)
-        days = sorted(d for d in touched | newly if d <= closed_until)
-        if days:
-            seen = spark.read.parquet(seen_path).where(F.col("created_day").isin(days))
-            run_posts = R.day_range_posts(seen, days[0], days[-1], lag=lag, language=language,
-                                          extra_cols=("edit_history_tweet_ids",))
-            run_posts = run_posts.where(F.col("day").isin(days))
-            kept = R.kept_posts(run_posts, keys, ["day"], k, carry=("edit_history_tweet_ids",))
-            bundles = _bundles_by_day(kept)
-            bundles = bundles.checkpoint()
-            # One publish for all rebuilt days; within it, messages follow day then ticker.
-            TP.publish(bundle_messages(bundles, order).withColumn("seq", F.col("seq") + F.col("_day_rank")),
-                       work_dir, post_topic)
-            (bundles.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day").parquet(bundles_path))
-        spark.createDataFrame([(now,)], "t timestamp").write.mode("append").parquet(clock_path)
+        before = None
+        if _exists(spark, clock_path):
+            before = P.utc(spark.read.parquet(clock_path).agg(F.max("t")).first()[0]).date()
+        closing = max(P.utc(now).date(), before or dt.date.min)  # the first day that is still open
+        touched = store_newest(batch, P.utc(first).date(), P.utc(last).date())
+        closed = [before + dt.timedelta(days=i) for i in range((closing - before).days)] if before else []
+        days = sorted(d for d in {*touched, *closed} if d < closing)
+        if days and _exists(spark, kept_path):
+            publish_changed(days)
+        spark.createDataFrame([(now,)], "t timestamp").coalesce(1).write.mode("append").parquet(clock_path)
+
+    def store_newest(batch: DataFrame, first: dt.date, last: dt.date) -> list[dt.date]:
+        own = R.day_range_posts(batch, first, last, lag=lag, language=language, extra_cols=("edit_history_tweet_ids",))
+        newest = R.kept_posts(own, keys, ["day"], k, carry=("edit_history_tweet_ids",)).drop("pos").persist()
+        try:
+            days = [r[0] for r in newest.select("day").distinct().collect()]
+            both = newest
+            if _exists(spark, kept_path):
+                stored = spark.read.schema(newest.schema).parquet(kept_path).where(F.col("day").isin(days))
+                both = newest.unionByName(stored.select(*newest.columns))
+            if days:
+                replace_days(newest_k(both, ["day", "Symbol"], k).drop("pos"), kept_path, days)
+        finally:
+            newest.unpersist()
+        return days
+
+    def publish_changed(days: list[dt.date]) -> None:
+        kept = newest_k(spark.read.parquet(kept_path).where(F.col("day").isin(days)), ["day", "Symbol"], k)
+        bundles = bundle_posts(kept, ("day",)).checkpoint()
+        changed = bundles
+        if _exists(spark, bundles_path):
+            published = spark.read.schema(bundles.schema).parquet(bundles_path).where(F.col("day").isin(days))
+            changed = bundles.join(published, ["day", "ticker", "data"], "left_anti")
+        # One publish for all changed bundles; within it, messages follow day then ticker.
+        TP.publish(bundle_messages(changed, order).withColumn("seq", F.col("seq") + F.col("_day_rank")), work_dir, post_topic)
+        replace_days(bundles, bundles_path, days)
 
     _run(posts.writeStream.foreachBatch(merge), checkpoint)
     if not _exists(spark, bundles_path):
@@ -195,16 +190,5 @@ def stream_daily_post_bundles(posts: DataFrame, screener: DataFrame, work_dir: s
     return spark.read.parquet(bundles_path).select("day", "ticker", "data")
 
 
-def _bundles_by_day(kept: DataFrame) -> DataFrame:
-    element = F.struct(
-        F.col("text").alias("text"),
-        F.to_json(F.col("edit_history_tweet_ids")).alias("edit_history_tweet_ids"),
-        F.date_format(F.col("created_at"), TP.BUNDLE_TIME_FORMAT).alias("created_at"),
-        F.col("id").alias("id"))
-    return (kept.groupBy("day", F.col("Symbol").alias("ticker"))
-            .agg(F.sort_array(F.collect_list(F.struct(F.col("pos"), element.alias("post")))).alias("items"))
-            .select("day", "ticker", F.transform("items", lambda x: x["post"]).alias("data")))
-
-
 __all__ = ["post_stream", "append_new", "stream_ticker_mentions", "stream_dedupe_posts",
            "stream_daily_mention_counts", "stream_daily_post_bundles"]
