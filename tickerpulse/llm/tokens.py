@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,13 @@ from tickerpulse.llm import storage, wavelet
 
 #: Tokens after which a shard is closed.
 SHARD_TOKENS = 2_000_000
-#: Memory for encoded pieces in a worker process; beyond it the memory starts anew.
-CACHE_BYTES = 200_000_000
+#: Memory for encoded pieces; beyond it, and after each task, only the first ``LASTING`` pieces stay.
+#: Frequent pieces come first, and a worker process has other tasks to do as well.
+CACHE_BYTES, LASTING = 100_000_000, 100_000
 #: What an entry takes beside its characters and ids.
 ENTRY_BYTES = 200
 #: Documents, and characters, whose new pieces are encoded together.
-TOGETHER, CHARACTERS = 2_000, 8_000_000
+TOGETHER, CHARACTERS = 2_000, 4_000_000
 #: A space that is followed by white space, or that ends the text.
 _ODD_SPACE = re.compile(r" (?:\s|$)")
 _CUT = re.compile(r"(?= \S)")
@@ -75,13 +76,18 @@ class PieceEncoder:
         self.size += sum(map(len, pieces)) + sum(map(len, found)) + ENTRY_BYTES * len(pieces)
         return found
 
+    def trim(self) -> None:
+        """Forget all pieces but the first ones."""
+        self.known = dict(islice(self.known.items(), LASTING))
+        self.size = sum(len(piece) + len(ids) + ENTRY_BYTES for piece, ids in self.known.items())
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian integers of ``dtype``.
 
         A special token's string in a text becomes that token, as the tokenizer has it.
         """
         if self.size > CACHE_BYTES:
-            self.known, self.size = {"": b""}, 0
+            self.trim()
         odd = [i for i, t in enumerate(texts) if _ODD_SPACE.search(t)]
         plain = pc.split_pattern(pa.array(["" if i in odd else t for i, t in enumerate(texts)] if odd else texts, pa.large_string()), " ")
         pieces = plain.flatten().dictionary_encode()
@@ -112,7 +118,7 @@ class PieceEncoder:
 
 @lru_cache(1)
 def _encoder(tokenizer_file: str) -> PieceEncoder:
-    """One encoder for each worker process, so that its pieces last from task to task."""
+    """One encoder for each worker process, so that its frequent pieces last from task to task."""
     return PieceEncoder(tokenizer_file)
 
 
@@ -162,6 +168,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, folder: str, end_id
                     ids, parts, size, made = [], [], 0, made + 1
         if ids:
             yield close()
+        encoder.trim()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     manifest = ordered.mapInArrow(write, "shard long, path string, documents long, tokens long")
