@@ -2,9 +2,10 @@
 
 import pytest
 
-from compare import assert_same_bag, data_dir
+from compare import assert_same_bag, data_dir, duckdb_rows
+from pyspark.sql import functions as F
 from tickerpulse.plans import post_jobs, ranking_jobs, staged, topic_jobs, warehouse_jobs
-from tickerpulse.plans.duckdb_sql import duckdb_queries
+from tickerpulse.plans.duckdb_sql import APPROX_TOP_MENTIONED_TICKERS_SQL, duckdb_queries
 
 JOBS = {
     "eligible_posts": post_jobs.eligible_posts,
@@ -56,7 +57,6 @@ JOBS = {
     "stock_dimension_history": topic_jobs.stock_dimension_history,
     "land_lake_snapshot": topic_jobs.land_lake_snapshot,
     "resume_topic_drain": topic_jobs.resume_topic_drain,
-    "approx_top_mentioned_tickers": post_jobs.approx_top_mentioned_tickers,
     "sentiment_flip_alerts": warehouse_jobs.sentiment_flip_alerts,
 }
 
@@ -74,6 +74,19 @@ def test_job_matches_duckdb_sql(spark, name, scale):
     assert_same_bag(JOBS[name](spark, base), base, duckdb_queries()[name])
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_top_mention_estimates_within_tolerance(spark, scale):
+    base = data_dir(scale)
+    found = post_jobs.approx_top_mentioned_tickers(spark, base)
+    plan = found._jdf.queryExecution().toString()
+    assert "hll_sketch_agg" in plan.lower() and "id#" not in "".join(x for x in plan.splitlines() if "Exchange hashpartitioning" in x)
+    got = {r["Symbol"]: r["mentions"] for r in found.collect()}
+    exact = {r["Symbol"]: r["n"] for r in post_jobs.ticker_mentions(spark, base).groupBy("Symbol").agg(F.count("*").alias("n")).collect()}
+    _, heavy = duckdb_rows(base, APPROX_TOP_MENTIONED_TICKERS_SQL)
+    assert heavy and {r[0] for r in heavy} <= set(got)
+    assert all(exact[s] >= 0.005 * sum(exact.values()) and abs(n - exact[s]) <= 0.02 * exact[s] for s, n in got.items())
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_distinct_author_estimates_within_tolerance(spark, scale):
     base = data_dir(scale)

@@ -142,3 +142,13 @@ def test_snapshot_with_a_wrong_column_type_is_rejected(spark):
         conform_lake(bad)
     with pytest.raises(ValueError):
         conform_lake(bad.drop("Indutry").withColumn("data", F.array(F.lit("x"))))
+
+
+def test_message_fields_that_differ_are_reported(spark):
+    # Messages made up for the test.
+    values = ['{"Symbol": "A", "Volume": 5, "Market_Cap": 1, "Name": NaN, "Country": 7, "New": [1], "Last_Sale": "$1.00"}',
+              '{"Symbol": "B", "Volume": 1.5, "Market_Cap": 2.25, "Name": "b", "Country": null, "Other": {"a": "x"}}']
+    rows = spark.createDataFrame([("nasdaq_topic", 0, i, None, None, v.encode(), None) for i, v in enumerate(values)], TP.RECORD_SCHEMA)
+    found = {r["field"]: (r["declared"], (r["found"] or "").partition("<")[0].partition("(")[0]) for r in TP.stock_field_report(rows).collect()}
+    assert found == {"Volume": ("bigint", "DECIMAL"), "Country": ("string", "BIGINT"), "New": (None, "ARRAY"), "Other": (None, "OBJECT"),
+                     **{f: ("string", "") for f in ("Pct_Change", "Sector", "Industry")}, **{f: ("double", "") for f in ("Net_Change", "IPO_Year")}}

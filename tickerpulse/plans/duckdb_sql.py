@@ -681,6 +681,5 @@ def duckdb_queries() -> dict[str, str]:
         "stock_dimension_history": STOCK_DIMENSION_HISTORY_SQL,
         "land_lake_snapshot": LAND_LAKE_SNAPSHOT_SQL,
         "resume_topic_drain": RESUME_TOPIC_DRAIN_SQL,
-        "approx_top_mentioned_tickers": APPROX_TOP_MENTIONED_TICKERS_SQL,
         "sentiment_flip_alerts": SENTIMENT_FLIP_ALERTS_SQL,
     }

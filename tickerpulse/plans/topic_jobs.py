@@ -28,9 +28,16 @@ def decode_post_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
     return TP.decode_post_bundles(tables.topic_records(spark, base_dir))
 
 
-def decode_stock_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stock-topic messages as typed stock rows."""
-    return TP.decode_stock_messages(tables.topic_records(spark, base_dir))
+def decode_stock_messages(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
+    """Stock-topic messages as typed stock rows.
+
+    Message fields that differ from the declared columns are reported in the table at
+    ``report_path`` (a fresh folder under the shared checkpoint folder by default).
+    """
+    records = tables.topic_records(spark, base_dir)
+    path = report_path or f"{work_folder(spark, None, 'stocks')}/field_report"
+    TP.stock_field_report(records).coalesce(1).write.mode("overwrite").parquet(path)
+    return TP.decode_stock_messages(records)
 
 
 def quarantine_bad_messages(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:

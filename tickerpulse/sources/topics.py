@@ -148,6 +148,40 @@ def stock_fields(text: Column) -> list[Column]:
     return cols
 
 
+#: What the messages' own types may be for a declared type.
+FITTING = {"string": ("STRING",), "double": ("DOUBLE", "FLOAT", "DECIMAL", "BIGINT"), "bigint": ("BIGINT",)}
+
+
+def _schema_fields(schema: str) -> list[tuple[str, str]]:
+    """Names and types of the outermost fields in text such as ``OBJECT<a: BIGINT, b: ARRAY<STRING>>``."""
+    depth, start, parts = 0, 0, []
+    inner = schema[len("OBJECT<"):-1]
+    for i, mark in enumerate(inner + ","):
+        depth += (mark in "<(") - (mark in ">)")
+        if mark == "," and not depth:
+            parts.append(inner[start:i].strip())
+            start = i + 1
+    return [(name.strip("`"), kind) for name, _, kind in (p.rpartition(": ") if "<" not in p else p.partition(": ") for p in parts) if name]
+
+
+def stock_field_report(records: DataFrame) -> DataFrame:
+    """Fields of the stock messages that differ from the declared ones: ``field``, ``declared`` and ``found``.
+
+    The messages' own fields and types are inferred in one aggregation over all of them.
+    ``declared`` is null for a field that decoding leaves out, ``found`` for one that no
+    message holds.  Nulls fit any type, and numbers fit a wider one.
+    """
+    parsed = _strict_json(F.col("text"))
+    schema = usable(records, STOCK_TOPIC).agg(F.schema_of_variant_agg(parsed)).first()[0] or ""
+    fields = records.sparkSession.createDataFrame(_schema_fields(schema), "field string, found string")
+    declared = records.sparkSession.createDataFrame([(f.name, f.dataType.simpleString()) for f in STOCK_SCHEMA.fields], "field string, declared string")
+    kind = F.regexp_extract("found", "^[A-Z]+", 0)
+    fits = F.lit(False)
+    for name, kinds in FITTING.items():
+        fits = fits | ((F.col("declared") == name) & kind.isin(*kinds, "VOID"))
+    return declared.join(fields, "field", "full").where(~F.coalesce(fits, F.lit(False))).select("field", "declared", "found")
+
+
 def decode_stock_messages(records: DataFrame) -> DataFrame:
     """Usable stock-topic records as (partition, offset, typed stock fields)."""
     return usable(records, STOCK_TOPIC).select("partition", "offset", *stock_fields(F.col("text")))
