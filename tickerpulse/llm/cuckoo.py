@@ -29,21 +29,25 @@ class CuckooFilter:
         return bucket ^ (np.asarray(mark, dtype=np.int64) * 0x5BD1E995 & len(self.table) - 1)
 
     def add(self, key: int) -> None:
+        """Add a key; a filter that is too full for it raises OverflowError and stays as it was."""
         (mark,), (a,), (b,) = self._places(np.array([key], dtype=np.uint64))
         for bucket in (a, b):
             free = np.flatnonzero(self.table[bucket] == 0)
             if len(free):
                 self.table[bucket, free[0]] = mark
                 return
-        bucket = a
+        bucket, moved = a, []
         for move in range(MOVES):
             slot = move % SLOTS
+            moved.append((bucket, slot))
             mark, self.table[bucket, slot] = self.table[bucket, slot], mark
             bucket = int(self._other(bucket, mark))
             free = np.flatnonzero(self.table[bucket] == 0)
             if len(free):
                 self.table[bucket, free[0]] = mark
                 return
+        for bucket, slot in reversed(moved):
+            mark, self.table[bucket, slot] = self.table[bucket, slot], mark
         raise OverflowError("cuckoo filter is full")
 
     def remove(self, key: int) -> bool:
@@ -79,5 +83,5 @@ class CuckooFilter:
     @classmethod
     def from_bytes(cls, data: bytes) -> CuckooFilter:
         made = cls(1)
-        made.table = np.frombuffer(data, dtype=np.uint16).reshape(-1, SLOTS)
+        made.table = np.frombuffer(data, dtype=np.uint16).reshape(-1, SLOTS).copy()
         return made

@@ -7,8 +7,6 @@ normalised text leads straight back to the original text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,51 +26,46 @@ def words(text: str | None) -> tuple[bytes, list[bytes]]:
     return same_length, same_length.split()
 
 
-def _windows(text: str | None, size: int) -> Iterable[str]:
-    """Runs of ``size`` words (all words of a shorter text), with a space on both sides."""
-    found = words(text)[1]
-    for i in range(max(1, len(found) - size + 1) if found else 0):
-        yield f" {b' '.join(found[i:i + size]).decode('latin-1')} "
-
-
 def _scan(docs: DataFrame, items: list[tuple[str | None, str]], size: int) -> DataFrame:
     def prepare():
-        automaton = ahocorasick.Automaton()
-        owners: dict[str, set] = {}
+        # The automaton runs over word numbers, which takes far fewer states than letters; 0 is any word that no item has.
+        numbers: dict[bytes, int] = {}
+        owners: dict[tuple, set] = {}
         for item, text in items:
-            for window in _windows(text, size):
-                owners.setdefault(window, set()).add(item)
+            found = tuple(numbers.setdefault(w, len(numbers) + 1) for w in words(text)[1])
+            for i in range(max(1, len(found) - size + 1) if found else 0):
+                owners.setdefault(found[i:i + size], set()).add(item)
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         for window, of in owners.items():
             automaton.add_word(window, (len(window), of))
         automaton.make_automaton()
+        known = bool(owners)
+        del owners
 
-        def scan(doc_id, text):
+        def scan(doc_id, row, text):
             same_length, found = words(text)
-            spaced = f" {b' '.join(found).decode('latin-1')} "
-            hits = list(automaton.iter(spaced)) if owners else []
+            hits = list(automaton.iter(tuple([numbers.get(w, 0) for w in found]))) if known and found else []
             spans, of = [], set()
             if hits:
-                gaps = np.flatnonzero(np.frombuffer(spaced.encode("latin-1"), np.uint8) == 32)
                 covered = np.zeros(len(found) + 1, np.int64)
                 for end, (length, items_of) in hits:
-                    first, last = np.searchsorted(gaps, (end - length + 1, end))
-                    covered[first] += 1
-                    covered[last] -= 1
+                    covered[end - length + 1] += 1
+                    covered[end + 1] -= 1
                     of |= items_of
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(covered) > 0, [0]]))).reshape(-1, 2)
                 inside = np.frombuffer(same_length, np.uint8) != 32
                 change = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]])))
+                raw = text.encode()
                 for a, b in edges.tolist():
                     start, end = int(change[2 * a]), int(change[2 * b - 1])
-                    raw = text.encode()
                     at = len(raw[:start].decode())
                     spans.append({"start": at, "end": at + len(raw[start:end].decode()), "first_word": a, "words": b - a})
-            yield doc_id, len(found), spans, sorted(x for x in of if x is not None)
+            yield doc_id, row, len(found), spans, sorted(x for x in of if x is not None)
 
         return scan
 
-    return flat_map(docs.select("doc_id", "text"), prepare,
-                    "doc_id long, n_words long, spans array<struct<start:int,end:int,first_word:int,words:int>>, items array<string>")
+    return flat_map(docs.select("doc_id", F.xxhash64("text").alias("row"), "text"), prepare,
+                    "doc_id long, row long, n_words long, spans array<struct<start:int,end:int,first_word:int,words:int>>, items array<string>")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -82,7 +75,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     columns are ignored.  Spans are in characters of the original text, end exclusive, and
     never overlap.  A null or empty text has no words and no spans; an item without words
     matches nothing.  Items without an id mark words but are not listed, repeated ids are
-    listed once.  Without items, no document has spans.
+    listed once.  Without items, no document has spans.  Each row of ``docs`` gives one row, also
+    where a doc_id repeats; an empty table gives none.
 
     Benchmarks are far smaller than corpora, but no size is assumed: beyond
     ``BLOCK_BYTES`` the items are scanned for in blocks, each with its own automaton.
@@ -94,13 +88,15 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         parts.append(_scan(docs, [tuple(r) for r in own.collect()], window))
     if blocks == 1:
-        return parts[0]
+        return parts[0].drop("row")
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
-    return found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), _merged(F.sort_array(F.flatten(F.collect_list("spans")))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    # Rows that are equal in id and text meet here; each comes back as often as it went in.
+    return found.groupBy("doc_id", "row").agg(
+        F.count("*").alias("n"), F.max("n_words").alias("n_words"), _merged(F.sort_array(F.flatten(F.collect_list("spans")))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
+    ).withColumn("copy", F.explode(F.array_repeat(F.lit(0), (F.col("n") / blocks).cast("int")))).select("doc_id", "n_words", "spans", "items")
 
 
 def _merged(spans):

@@ -73,6 +73,30 @@ def _settle(open_docs: Column, salt: int) -> Column:
     return F.aggregate(F.slice(open_docs, F.lit(2), F.size(open_docs)), start, trade)
 
 
+def _made_up(rounded: DataFrame, folder: str) -> DataFrame:
+    """Give or take a further copy of a few small documents, so that each source comes nearest to its target.
+
+    Each source turns the largest documents that fit into what it misses, of at most ``GROUP``
+    for each power of two in size, and at last one more if that leaves less than before.  Less than half of
+    its smallest document left to turn is then missing.
+    """
+    missing = rounded.groupBy(F.col("source").alias("of")).agg((F.max("target") - F.sum(F.col("size") * (F.col("whole") + F.col("extra")))).alias("missing"))
+    able = rounded.where("size > 0 and part > 0").join(missing, F.col("source").eqNullSafe(F.col("of"))).where(
+        (F.col("size") < 2 * F.abs("missing")) & (F.col("extra") == F.when(F.col("missing") > 0, 0).otherwise(1)))
+    order = Window.partitionBy("source", F.floor(F.log2("size"))).orderBy("size", "doc_id")
+    few = able.withColumn("n", F.row_number().over(order)).where(F.col("n") <= GROUP).groupBy("source").agg(
+        F.max("missing").alias("missing"), F.sort_array(F.collect_set(F.struct("size", "doc_id")), asc=False).alias("few"))
+    kind = "struct<left:double,ids:array<bigint>>"
+    chosen = F.aggregate("few", F.struct(F.abs("missing").alias("left"), F.array().cast("array<bigint>").alias("ids")).cast(kind), lambda s, d: F.when(
+        d["size"] <= s["left"], F.struct((s["left"] - d["size"]).alias("left"), F.array_append(s["ids"], d["doc_id"]).alias("ids")).cast(kind)).otherwise(s))
+    other = F.array_min(F.filter("few", lambda d: ~F.array_contains("chosen.ids", d["doc_id"]) & (d["size"] < 2 * F.col("chosen.left"))))
+    ids = F.array_distinct(F.array_compact(F.array_append("chosen.ids", other["doc_id"])))
+    turned = stored(few.withColumn("chosen", chosen).select(F.col("source").alias("of"), F.explode(ids).alias("id")), folder, "turned")
+    return rounded.join(turned, (F.col("doc_id") == F.col("id")) & F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "doc_id", "source", "size", "source_size", "target",
+        (F.col("whole") + F.when(F.col("id").isNull(), F.col("extra")).otherwise(1 - F.col("extra"))).cast("int").alias("copies"))
+
+
 def mix(docs: DataFrame, folder: str, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """How often the mix takes each document: ``doc_id``, ``source``, ``size`` (words),
     ``source_size``, ``target`` (of the source) and ``copies``.
@@ -83,8 +107,8 @@ def mix(docs: DataFrame, folder: str, weights: tuple[int, ...] = (5, 2, 1), shar
     copies.  The choice depends on the ids alone, so reruns agree.  ``folder`` keeps the
     open documents between the steps.
 
-    The last open document of a source goes to the nearer whole number, so a source misses
-    its target by half a document at most.
+    The last open document of a source goes to the nearer whole number.  What its source then
+    misses is made up with smaller documents, as far as there are any.
     """
     sizes = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), folder, "sizes")
     targets = source_targets(sizes, weights, share, most)
@@ -112,5 +136,4 @@ def mix(docs: DataFrame, folder: str, weights: tuple[int, ...] = (5, 2, 1), shar
         return wanted.select("doc_id", "source", "size", "source_size", "target", F.col("whole").cast("int").alias("copies"))
     # Rows of one doc_id with different texts are settled apart; one decision serves them all.
     extra = reduce(DataFrame.unionByName, settled).groupBy("doc_id").agg(F.max("extra").alias("extra"))
-    return wanted.join(extra, "doc_id", "left").select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies"))
+    return _made_up(stored(wanted.join(extra, "doc_id", "left").withColumn("extra", F.coalesce("extra", F.lit(0))), folder, "rounded"), folder)

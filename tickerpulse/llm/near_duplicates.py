@@ -229,17 +229,30 @@ def _crowd_links(members: DataFrame, texts: DataFrame, folder: str, size: int, p
     return dealt.groupBy("crowd", "x", "y").applyInArrow(compare, "a long, b long")
 
 
+def _with_repeated_ids(docs: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
+    """Rows are grouped under numbers of their own; rows of one doc_id then join their groups."""
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), folder, "rows")
+    found = stored(near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), f"{folder}/by-row", size, percent)
+                   .withColumnRenamed("doc_id", "row").join(rows.select("row", "doc_id"), "row"), folder, "row-groups")
+    least = found.groupBy("component_id").agg(F.min("doc_id").alias("least"))
+    groups = components(found.join(least, "component_id").select(F.col("doc_id").alias("a"), F.col("least").alias("b")), f"{folder}/by-id")
+    return found.join(groups, F.col("doc_id") == F.col("id"), "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that share at least ``percent`` % of the union of their shingles.
 
     Gives ``doc_id``, ``n_shingles`` (distinct runs of ``size`` words; a shorter text is one) and
     ``component_id``, the smallest doc_id that links lead to, for every row of ``docs``
     (``doc_id``, ``text``; other columns are ignored).  Texts without words are linked with
-    nothing.  Rows that repeat a doc_id stay, and count as one document.  ``folder`` keeps the
-    tables between steps.
+    nothing.  Rows that repeat a doc_id stay and count as one document, which links to whatever
+    any of its texts links to.  An empty table gives no rows.  ``folder`` keeps the tables
+    between steps.
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(_sketches(docs, size, percent / 100), folder, "sketches")
+    if not sketches.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
+        return _with_repeated_ids(docs, folder, size, percent)
     alike = sketches.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("id"))
     heads = stored(sketches.join(alike, "same").where("doc_id = id").dropDuplicates(["same"]).select("id", "bands", "signature"), folder, "heads")
 

@@ -103,30 +103,30 @@ def drop_repeated_passages(docs: DataFrame, folder: str, window: int = 50) -> Da
     Gives ``doc_id``, ``text`` (the kept words, joined by one space), ``n_words`` (before) and
     ``n_removed``.  Windows are judged on the input, not on what is left of it.  Words are
     compared as they are.  A null or empty text, or one below ``window`` words, loses nothing.
-    Other columns than ``doc_id`` and ``text`` are ignored.  Of rows that repeat a doc_id, each
-    loses what the smaller doc_ids have.
+    Other columns than ``doc_id`` and ``text`` are ignored.  Rows that repeat a doc_id each lose
+    what smaller doc_ids have, and nothing to one another.  An empty table gives no rows.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("row"), "text")
 
     def anchors():
-        return lambda doc_id, text: [(doc_id, a) for a in set(_anchored(text, window)[0].tolist())]
+        return lambda doc_id, row, text: [(doc_id, a) for a in set(_anchored(text, window)[0].tolist())]
 
     filed = stored(flat_map(docs, anchors, "doc_id long, anchor long"), folder, "anchors")
     common = filed.groupBy("anchor").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x <> y").select("anchor")
     wanted = filed.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
     def passages():
-        def cut(doc_id, text, anchors):
+        def cut(doc_id, row, text, anchors):
             anchors, (data, edges), out = set(anchors), bounds(text), []
             for anchor, first, last in zip(*(x.tolist() for x in _anchored(text, window)), strict=True):
                 if anchor in anchors:
                     words = b" ".join([data[a:b].tobytes() for a, b in edges[first:last + window].tolist()])
-                    out.append((anchor, xxhash.xxh3_128_digest(words), doc_id, first, last + window, words.decode()))
+                    out.append((anchor, xxhash.xxh3_128_digest(words), doc_id, row, first, last + window, words.decode()))
             return out
 
         return cut
 
-    cut = stored(flat_map(docs.join(wanted, "doc_id"), passages, "anchor long, key binary, doc_id long, start int, end int, words string"), folder, "passages")
+    cut = stored(flat_map(docs.join(wanted, "doc_id"), passages, "anchor long, key binary, doc_id long, row long, start int, end int, words string"), folder, "passages")
     distinct = stored(cut.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.any_value("words").alias("words")), folder, "distinct")
     # An anchor with a single passage is settled by the passage's first document.
     several = stored(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), folder, "several")
@@ -139,14 +139,14 @@ def drop_repeated_passages(docs: DataFrame, folder: str, window: int = 50) -> Da
         _earlier(window), "key binary, earlier array<struct<from:int,to:int>>").where(F.size("earlier") > 0)
 
     # In its first document a passage loses what smaller documents have; in all others, everything.
-    repeated = cut.select("key", "doc_id", "start", "end").join(distinct.select("key", "first"), "key")
-    whole = repeated.where("doc_id <> first").select("doc_id", "start", "end")
-    partly = repeated.where("doc_id = first").join(earlier, "key").select("doc_id", "start", F.inline("earlier")).select(
-        "doc_id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
-    spans = whole.unionByName(partly).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    repeated = cut.select("key", "doc_id", "row", "start", "end").join(distinct.select("key", "first"), "key")
+    whole = repeated.where("doc_id <> first").select("doc_id", "row", "start", "end")
+    partly = repeated.where("doc_id = first").join(earlier, "key").select("doc_id", "row", "start", F.inline("earlier")).select(
+        "doc_id", "row", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
+    spans = whole.unionByName(partly).groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def remove():
-        def kept(doc_id, text, spans):
+        def kept(doc_id, row, text, spans):
             data, edges = bounds(text)
             stay = np.ones(len(edges), bool)
             for span in spans or ():
@@ -156,4 +156,4 @@ def drop_repeated_passages(docs: DataFrame, folder: str, window: int = 50) -> Da
 
         return kept
 
-    return flat_map(docs.join(spans, "doc_id", "left"), remove, "doc_id long, text string, n_words long, n_removed long")
+    return flat_map(docs.join(spans, ["doc_id", "row"], "left"), remove, "doc_id long, text string, n_words long, n_removed long")
