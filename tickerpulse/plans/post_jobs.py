@@ -20,6 +20,7 @@ from tickerpulse.operators.mentions import (bounded_broadcast, daily_mention_cou
                                             mention_pairs, symbol_keys)
 from tickerpulse.operators.search import (DEFAULT_K, recent_posts_per_ticker as recent_posts,
                                           unmatched_stocks)
+from tickerpulse.operators.terms import daily_ticker_terms as terms_of
 from tickerpulse.scoring import lexicon
 from tickerpulse.session import work_folder
 from tickerpulse.sources import screener as S
@@ -181,6 +182,11 @@ def author_influence(spark: SparkSession, base_dir: str) -> DataFrame:
     return influence_of(tables.posts(spark, base_dir))
 
 
+def daily_ticker_terms(spark: SparkSession, base_dir: str, language: str = P.DEFAULT_LANGUAGE, k: int = 5) -> DataFrame:
+    """What each day's posts about a ticker were about: the words that set them apart."""
+    return terms_of(P.qualifying(tables.posts(spark, base_dir), language), symbol_keys(tables.screener(spark, base_dir)), k)
+
+
 def approx_distinct_authors_per_ticker(spark: SparkSession, base_dir: str,
                                        lg_k: int = AUTHOR_SKETCH_LG_K) -> DataFrame:
     """Distinct authors per ticker, estimated with a mergeable HLL sketch."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions.numbers import id_number, label_score
 from tickerpulse.functions.text import mask_text
 from tickerpulse.operators import posts as P
+from tickerpulse.operators.consensus import annotator_consensus as consensus_of
 from tickerpulse.operators.labels import human_label_majority as majority_of
 from tickerpulse.operators.mentions import bounded_broadcast, mention_pairs, symbol_keys
 from tickerpulse.operators.numbering import number_rows
@@ -29,6 +30,16 @@ def human_label_majority(spark: SparkSession, base_dir: str) -> DataFrame:
     return majority_of(tables.post_labels(spark, base_dir))
 
 
+def annotator_consensus(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each annotated post's label probabilities, with careful annotators weighing more.
+
+    The annotators' reliability and number of votes are stored as the table ``annotators`` in the work folder.
+    """
+    posts, annotators = consensus_of(tables.post_labels(spark, base_dir))
+    annotators.write.mode("overwrite").parquet(f"{work_folder(spark, work_dir, 'consensus')}/annotators")
+    return posts
+
+
 def fit_sentiment_scorer(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Train the stand-in classifier, save it, and report its held-out predictions."""
     model_path = model_path or f"{work_folder(spark, None, 'scorer')}/model"
