@@ -7,6 +7,8 @@ normalised text leads straight back to the original text.
 
 from __future__ import annotations
 
+from itertools import repeat
+
 import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tickerpulse.llm.rows import flat_map
 
-#: Bytes of benchmark text whose windows share one automaton.
-BLOCK_BYTES = 4_000_000
+#: Bytes of benchmark text whose windows share one automaton; they hold fewer different words than there are characters.
+BLOCK_BYTES = 3_000_000
 #: Lower-cases A-Z and turns every other ASCII character but digits and letters into a space.
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -28,14 +30,14 @@ def words(text: str | None) -> tuple[bytes, list[bytes]]:
 
 def _scan(docs: DataFrame, items: list[tuple[str | None, str]], size: int) -> DataFrame:
     def prepare():
-        # The automaton runs over word numbers, which takes far fewer states than letters; 0 is any word that no item has.
-        numbers: dict[bytes, int] = {}
-        owners: dict[tuple, set] = {}
+        # One character stands for each word, which takes far fewer states than letters; NUL is any word that no item has.
+        signs: dict[bytes, str] = {}
+        owners: dict[str, set] = {}
         for item, text in items:
-            found = tuple(numbers.setdefault(w, len(numbers) + 1) for w in words(text)[1])
+            found = "".join([signs.setdefault(w, chr(len(signs) + 1)) for w in words(text)[1]])
             for i in range(max(1, len(found) - size + 1) if found else 0):
                 owners.setdefault(found[i:i + size], set()).add(item)
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        automaton = ahocorasick.Automaton()
         for window, of in owners.items():
             automaton.add_word(window, (len(window), of))
         automaton.make_automaton()
@@ -44,7 +46,7 @@ def _scan(docs: DataFrame, items: list[tuple[str | None, str]], size: int) -> Da
 
         def scan(doc_id, row, text):
             same_length, found = words(text)
-            hits = list(automaton.iter(tuple([numbers.get(w, 0) for w in found]))) if known and found else []
+            hits = list(automaton.iter("".join(map(signs.get, found, repeat("\0"))))) if known else []
             spans, of = [], set()
             if hits:
                 covered = np.zeros(len(found) + 1, np.int64)
