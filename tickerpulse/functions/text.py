@@ -53,6 +53,19 @@ def symbol_tokens(symbol: Column) -> Column:
     return F.regexp_extract_all(F.lower(symbol), F.lit(TICKER_RUN), 0)
 
 
+def names_clearly(text: Column, symbol: Column) -> Column:
+    """Whether a text that mentions ``symbol`` surely means the stock and not a common word.
+
+    It does when a white-space piece starts with the symbol as listed (``ABC``), or holds it
+    in any case after ``$`` or ``#`` (``($abc``).  A letter or digit may not follow, and
+    pieces that ``ticker_tokens`` drops do not count.
+    """
+    kept = F.regexp_replace(text, "(?i)" + DROPPED_PIECE, " ")
+    name = F.regexp_replace(symbol, "([^A-Za-z0-9])", r"\\$1")
+    ends = F.lit("(?![A-Za-z0-9])")
+    return F.regexp_like(kept, F.concat(F.lit(r"(?:^|\s)"), name, ends, F.lit("|[$#](?i:"), name, F.lit(")"), ends))
+
+
 def word_runs(text: Column) -> Column:
     """Maximal runs of a-z in the lower-cased text."""
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_RUN), 0)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.text import ngrams, symbol_tokens, ticker_tokens
+from tickerpulse.functions.text import names_clearly, ngrams, symbol_tokens, ticker_tokens
 from tickerpulse.sources.tables import spread
 
 # Largest symbol table that is broadcast to every task; above it the planner
@@ -73,6 +73,12 @@ def mention_pairs(posts: DataFrame, keys: SymbolKeys, extra_cols: tuple[str, ...
     return grams.join(_symbol_side(keys), "key").select("id", "Symbol", *extra_cols)
 
 
+def clear_mention_pairs(posts: DataFrame, keys: SymbolKeys, extra_cols: tuple[str, ...] = ("created_at",)) -> DataFrame:
+    """The ``mention_pairs`` whose text surely means the stock; the texts are not shuffled for it."""
+    pairs = mention_pairs(posts, keys, tuple(dict.fromkeys(("text", *extra_cols))))
+    return pairs.where(names_clearly(F.col("text"), F.col("Symbol"))).select("id", "Symbol", *extra_cols)
+
+
 def ticker_mentions(posts: DataFrame, screener: DataFrame) -> DataFrame:
     """One row per distinct (id, Symbol) over all posts, with created_at."""
     return mention_pairs(posts, symbol_keys(screener)).dropDuplicates(["id", "Symbol"])

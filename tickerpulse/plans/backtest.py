@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.operators import posts as P
+from tickerpulse.operators.accounts import track_record
+from tickerpulse.operators.mentions import clear_mention_pairs, symbol_keys
 from tickerpulse.plans.warehouse_jobs import day_scores
+from tickerpulse.scoring.lexicon import lexicon_label
 from tickerpulse.session import use_utc
 from tickerpulse.sources import tables
 
@@ -41,3 +45,12 @@ def backtest_daily_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     spread = F.coalesce("long_return", F.lit(0.0)) - F.coalesce("short_return", F.lit(0.0))
     so_far = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)  # one row per trading day
     return daily.withColumn("spread", spread).withColumn("growth", F.product(1 + F.col("spread")).over(so_far))
+
+
+def author_track_record(spark: SparkSession, base_dir: str, language: str = P.DEFAULT_LANGUAGE) -> DataFrame:
+    """Accounts ranked by how often stocks rose after their praise and fell after their blame."""
+    use_utc(spark)
+    posts = P.qualifying(tables.posts(spark, base_dir), language).select("id", "text", "created_at", "author_id", lexicon_label(F.col("text")).alias("label"))
+    calls = clear_mention_pairs(posts.where("label in ('Positive', 'Negative')"), symbol_keys(tables.screener(spark, base_dir)), ("created_at", "author_id", "label"))
+    exports = tables.read_table(spark, base_dir, "screener_exports")
+    return track_record(calls.withColumn("positive", F.col("label") == "Positive"), stock_returns(exports), exports.select(F.col("export_date").alias("trade_date")))

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions.numbers import blank_to_null
 from tickerpulse.functions.text import mask_text
+from tickerpulse.operators import accounts
 from tickerpulse.operators import posts as P
 from tickerpulse.operators.influence import author_influence as influence_of
-from tickerpulse.operators.mentions import (bounded_broadcast, daily_mention_counts as count_daily_mentions,
+from tickerpulse.operators.mentions import (bounded_broadcast, clear_mention_pairs, daily_mention_counts as count_daily_mentions,
                                             mention_pairs, symbol_keys)
 from tickerpulse.operators.search import (DEFAULT_K, recent_posts_per_ticker as recent_posts,
                                           unmatched_stocks)
 from tickerpulse.operators.terms import daily_ticker_terms as terms_of
 from tickerpulse.scoring import lexicon
-from tickerpulse.session import work_folder
+from tickerpulse.session import use_utc, work_folder
 from tickerpulse.sources import screener as S
 from tickerpulse.sources import tables
 
@@ -187,6 +188,13 @@ def daily_ticker_terms(spark: SparkSession, base_dir: str, language: str = P.DEF
     return terms_of(P.qualifying(tables.posts(spark, base_dir), language), symbol_keys(tables.screener(spark, base_dir)), k)
 
 
+def coordinated_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of accounts that keep posting about the same stocks within minutes of each other."""
+    use_utc(spark)
+    posts = tables.posts(spark, base_dir).select("id", "text", "created_at", "author_id")
+    return accounts.coordinated_accounts(clear_mention_pairs(posts, symbol_keys(tables.screener(spark, base_dir)), ("created_at", "author_id")))
+
+
 def approx_distinct_authors_per_ticker(spark: SparkSession, base_dir: str,
                                        lg_k: int = AUTHOR_SKETCH_LG_K) -> DataFrame:
     """Distinct authors per ticker, estimated with a mergeable HLL sketch."""

@@ -13,16 +13,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.numbers import id_number, label_score
-from tickerpulse.functions.text import mask_text
+from tickerpulse.functions.text import mask_text, names_clearly
 from tickerpulse.operators.mentions import (MAX_BROADCAST_SYMBOLS, SymbolKeys, bounded_broadcast, mention_pairs,
                                             symbol_keys)
 from tickerpulse.operators.posts import (DAY, DEFAULT_LAG, DEFAULT_LANGUAGE, DEFAULT_LOOKBACK,
                                          day_start, qualifying, utc, utc_day, window_posts)
-from tickerpulse.operators.search import DEFAULT_K, newest_k
+from tickerpulse.operators.search import DEFAULT_K, newest_first, newest_k
 from tickerpulse.operators.votes import label_counts, plurality_vote, rank_rows
 from tickerpulse.scoring.model import LexiconScorer
 from tickerpulse.sources.days import replace_days
@@ -143,6 +143,30 @@ def daily_ranking(posts: DataFrame, screener: DataFrame, first_day: dt.date, las
     return rank_runs(run_posts, screener, ["day"], k, scorer)
 
 
+def false_mention_effect(posts: DataFrame, screener: DataFrame, first_day: dt.date, last_day: dt.date,
+                         lag: dt.timedelta = DEFAULT_LAG, language: str = DEFAULT_LANGUAGE, k: int = DEFAULT_K, scorer=None) -> DataFrame:
+    """What each day's labels would be if only posts that surely mean the stock had a vote.
+
+    One row per day and ticker of which a counted post is ``unclear``: their number, the label
+    as it was (``old_data``) and the label from the ``k`` newest clear posts (``new_data``,
+    NULL without any).  The ``k`` newest of clear and of unclear posts together hold both sets.
+    """
+    run = day_range_posts(posts, first_day, last_day, lag=lag, language=language)
+    pairs = mention_pairs(run, symbol_keys(screener), ("day", "created_at", "text")).withColumn("clear", names_clearly(F.col("text"), F.col("Symbol")))
+    newest = newest_k(pairs, ["day", "Symbol", "clear"], k)
+    counted = F.row_number().over(Window.partitionBy("day", "Symbol").orderBy(*newest_first())) <= k
+    labelled = labelled_posts(newest.withColumn("counted", counted), scorer)
+
+    def votes(who):
+        return F.struct(F.count_if(who).alias("n"), F.max(F.when(who, F.struct("created_at", id_number(F.col("id"))))).alias("newest"))
+
+    per_label = labelled.groupBy("day", "Symbol", "label").agg(
+        votes(F.col("counted")).alias("old"), votes(F.col("clear")).alias("new"), F.count_if(F.col("counted") & ~F.col("clear")).alias("unclear"))
+    winner = lambda side: F.max_by(F.when(F.col(f"{side}.n") > 0, F.col("label")), F.when(F.col("label").isNotNull(), F.col(side)))
+    return (per_label.groupBy("day", "Symbol").agg(F.sum("unclear").alias("unclear"), winner("old").alias("old_data"), winner("new").alias("new_data"))
+            .where("unclear > 0"))
+
+
 def write_days(ranking: DataFrame, path: str, days: list[dt.date]) -> None:
     """Write one partition per day, replacing exactly ``days``, also those without rows.
 

@@ -271,6 +271,16 @@ def daily_lexicon_backfill(spark: SparkSession, base_dir: str, first_day=None, l
                           output_path=output_path)
 
 
+def false_mention_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days and tickers whose label rests on posts that may not mean the stock, with the label without them."""
+    use_utc(spark)
+    posts = tables.posts(spark, base_dir)
+    first, last = R.post_day_range(posts)
+    if first is None:
+        first = last = dt.date(1970, 1, 1)
+    return R.false_mention_effect(posts, tables.screener(spark, base_dir), first, last)
+
+
 def daily_sentiment_backfill(spark: SparkSession, base_dir: str, first_day=None, last_day=None,
                              lag: dt.timedelta = P.DEFAULT_LAG, lookback: dt.timedelta = P.DEFAULT_LOOKBACK,
                              scorer=None, model_path: str | None = None,
