@@ -55,7 +55,7 @@ def stream_mention_bursts(posts: DataFrame, screener: DataFrame, work_dir: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.agg(F.min("created_at").alias("t")).write.mode("append").parquet(start_path)
         own = clear_mention_pairs(P.qualifying(batch, language).where("created_at is not null"), keys)
-        own = own.select(P.utc_day(F.col("created_at")).alias("day"), "Symbol", F.floor(F.unix_seconds("created_at") / 3600).alias("hour"), "id").distinct().persist()
+        own = own.select(P.utc_day(F.col("created_at")).alias("day"), "Symbol", F.floor(F.unix_seconds("created_at") / 3600).alias("hour"), "id").persist()
         try:
             own.write.mode("append").partitionBy("day").parquet(pairs_path)
             touched = [r[0] for r in own.select("day").distinct().collect()]
