@@ -1,16 +1,18 @@
 """Substring dedup: passages that an earlier document has already are removed from later ones.
 
-Passages are compared by suffix automata of reference shards.  So that equal passages meet
+Documents are streamed past suffix automata of reference shards.  So that equal passages meet
 in one shard, every window of words is filed under its anchor, the run of a few words
 inside it with the smallest hash.  Anchors that only one document has need no comparing.
-Around each of the others its passage is cut out, equal passages are reduced to one, and a
-shard's passages pass through its automaton in the order of their first documents.  An
-anchor with more passages than a shard holds is dealt to several.
+Around each of the others its passage is cut out; passages of a shard make up its automaton,
+which knows for every run of words the first document that has it.  Automata lie in the shared
+folder, where any task can open them, so many tasks stream passages past one automaton.  A text
+that many documents share is streamed once for all of them.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import pickle
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.rows import flat_map
-from tickerpulse.llm.storage import stored
+from tickerpulse.llm.storage import new_file, open_file, stored
+from tickerpulse.llm.suffix_automaton import SuffixAutomaton
 from tickerpulse.llm.words import bounds, run_hashes, word_hashes
 
 #: Words of an anchor, and passages in a shard.
-ANCHOR, SHARD = 10, 3000
+ANCHOR, SHARD = 10, 2000
 
 
 def _anchored(text: str | None, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,46 +46,53 @@ def _anchored(text: str | None, window: int) -> tuple[np.ndarray, np.ndarray, np
     return least[first].view(np.int64), first, np.concatenate([first[1:], [len(least)]]) - 1
 
 
-def _earlier(window: int):
-    """Of one shard's passages, the windows that a passage with a smaller first document has too."""
-    from tickerpulse.llm.suffix_automaton import SuffixAutomaton
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("first", "ascending"), ("key", "ascending")])
-        keys = table["key"].to_pylist()
-        table = table.take([i for i, key in enumerate(keys) if not i or key != keys[i - 1]])
-        passages = [t.split(" ") for t in table["words"].to_pylist()]
-        firsts = table["first"].to_pylist()
-        # A window that only one passage has is nowhere else: its words stay out of the automaton.
-        hashes = [run_hashes(word_hashes(t), window).tolist() for t in table["words"].to_pylist()]
-        times = Counter(h for own in hashes for h in set(own))
-        automaton, waiting, found = SuffixAutomaton(), [], []
-        for i, (words, own) in enumerate(zip(passages, hashes, strict=True)):
-            if i and firsts[i] != firsts[i - 1]:
-                for part in waiting:
-                    automaton.add(part)
-                waiting = []
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], [times[h] > 1 for h in own], [0]]))).reshape(-1, 2).tolist()
-            spans = []
-            for a, b in edges:
-                part = words[a:b + window - 1]
-                ends = np.array(automaton.matches(part)) >= window
-                if not ends[window - 1:].all():
-                    waiting.append(part)
-                for x, y in np.flatnonzero(np.diff(np.concatenate([[0], ends, [0]]))).reshape(-1, 2).tolist():
-                    spans.append({"from": a + x - window + 1, "to": a + y})
-            found.append(spans)
-        return pa.table({"key": table["key"], "earlier": pa.array(found, pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())])))})
-
-    return compare
-
-
-def _batches(passages: DataFrame, folder: str, window: int) -> DataFrame:
-    """Shards of bounded size for anchors with ``n`` passages each, too many for one shard.
-
-    To know what is earlier, a passage need only meet those of documents that are the first to
-    have some repeated window.  However many documents share a text, these are few.  Every batch of
-    an anchor's passages meets every block of them.
+def _write_automata(reference: DataFrame, folder: str, window: int) -> None:
+    """One file per ``shard``, with the automaton of its passages (``first`` document, ``words``)."""
+    def write(table: pa.Table) -> pa.Table:
+        automaton = SuffixAutomaton()
+        for first, words in zip(table["first"].to_pylist(), table["words"].to_pylist(), strict=True):
+            automaton.add(word_hashes(words).tolist(), first)
+        with new_file(f"{folder}/automata/{table['shard'][0].as_py()}") as out:
+            out.write(pickle.dumps((automaton, automaton.smallest_sources(window))))
+        return table.select(["shard"]).slice(0, 1)
+
+    stored(reference.select("shard", "first", "words").groupBy("shard").applyInArrow(write, "shard long"), folder, "automata-written")
+
+
+def _streamed(passages: DataFrame, folder: str, window: int) -> DataFrame:
+    """Parts of passages (``shard``, ``key``, ``last`` document, ``words``) that some document before the last one has.
+
+    Gives ``key``, ``from``, ``to`` and ``earliest``, the first document with every window of that part.
+    """
+    def match():
+        held: list = [None, None, None]
+
+        def parts(shard, key, last, words):
+            if held[0] != shard:
+                with open_file(f"{folder}/automata/{shard}") as file:
+                    held[:] = shard, *pickle.loads(file.read())
+            at, out = 0, []
+            for earliest, run in groupby(held[1].first_sources(word_hashes(words).tolist(), window, held[2])[window - 1:]):
+                n = sum(1 for _ in run)
+                if earliest is not None and earliest < last:
+                    out.append((key, at, at + n + window - 1, earliest))
+                at += n
+            return out
+
+        return parts
+
+    # Neighbouring shards share a task, and a shard with many passages is dealt to several.
+    dealt = passages.select("shard", "key", "last", "words").repartitionByRange("shard", "key").sortWithinPartitions("shard")
+    return flat_map(dealt, match, "key binary, from int, to int, earliest long")
+
+
+def _common_anchors(passages: DataFrame, folder: str, window: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """For anchors with too many passages for one shard: reference passages, passages to stream, and copied passages.
+
+    What other passages have earlier can only stand in documents that are the first to have some
+    window of several passages.  However many documents share a text, these are few.  They are cut
+    into shards of bounded size, and every passage of the anchor is streamed past each of its shards.
+    A passage that several documents have as it is was in the first of them from end to end.
     """
     def windows():
         return lambda first, words: [(h, first) for h in np.unique(run_hashes(word_hashes(words), window)).view(np.int64).tolist()]
@@ -90,11 +100,12 @@ def _batches(passages: DataFrame, folder: str, window: int) -> DataFrame:
     repeated = flat_map(passages.select("first", "words"), windows, "window long, first long").groupBy("window").agg(
         F.min("first").alias("first"), F.max("first").alias("last")).where("first < last")
     holders = stored(passages.join(repeated.select("first").distinct(), "first").select(passages.columns), folder, "holders")
-    blocks = F.broadcast(holders.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD).alias("blocks")))
-    batches, every = F.ceil(F.col("n") / SHARD), lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
-    asked = passages.join(blocks, "anchor").withColumn("batch", F.pmod(F.xxhash64("key"), batches)).withColumn("block", every(F.col("blocks")))
-    given = holders.join(blocks, "anchor").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks"))).withColumn("batch", every(batches))
-    return asked.unionByName(given).select(F.xxhash64("anchor", "batch", "block").alias("shard"), "key", "first", "words")
+    blocks = holders.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD).alias("blocks"))
+    shard = F.xxhash64("anchor", "block").alias("shard")
+    given = holders.join(blocks, "anchor").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
+    asked = passages.join(blocks, "anchor").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    copied = passages.where("first < last").select("key", F.lit(0).alias("from"), F.size(F.split("words", " ")).alias("to"), F.col("first").alias("earliest"))
+    return given.select(shard, "first", "words"), asked.select(shard, "key", "last", "words"), copied
 
 
 def drop_repeated_passages(docs: DataFrame, folder: str, window: int = 50) -> DataFrame:
@@ -121,29 +132,26 @@ def drop_repeated_passages(docs: DataFrame, folder: str, window: int = 50) -> Da
             for anchor, first, last in zip(*(x.tolist() for x in _anchored(text, window)), strict=True):
                 if anchor in anchors:
                     words = b" ".join([data[a:b].tobytes() for a, b in edges[first:last + window].tolist()])
-                    out.append((anchor, xxhash.xxh3_128_digest(words), doc_id, row, first, last + window, words.decode()))
+                    out.append((anchor, xxhash.xxh3_128_digest(words), doc_id, row, first, words.decode()))
             return out
 
         return cut
 
-    cut = stored(flat_map(docs.join(wanted, "doc_id"), passages, "anchor long, key binary, doc_id long, row long, start int, end int, words string"), folder, "passages")
+    cut = stored(flat_map(docs.join(wanted, "doc_id"), passages, "anchor long, key binary, doc_id long, row long, start int, words string"), folder, "passages")
     distinct = stored(cut.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.any_value("words").alias("words")), folder, "distinct")
-    # An anchor with a single passage is settled by the passage's first document.
-    several = stored(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), folder, "several")
-    shards, large = max(1, -(-distinct.count() // SHARD)), several.where(F.col("n") > SHARD)
-    compared = distinct.join(F.broadcast(large), "anchor", "left_anti").join(several, "anchor").select(
-        F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "key", "first", "words")
+    shards = max(1, -(-distinct.count() // SHARD))
+    large = stored(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > SHARD).select("anchor"), folder, "large")
+    reference = asked = distinct.join(large, "anchor", "left_anti").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    asked = asked.select("shard", "key", "last", "words")
     if not large.isEmpty():
-        compared = compared.unionByName(_batches(distinct.join(F.broadcast(large), "anchor"), folder, window))
-    earlier = compared.groupBy("shard").applyInArrow(
-        _earlier(window), "key binary, earlier array<struct<from:int,to:int>>").where(F.size("earlier") > 0)
-
-    # In its first document a passage loses what smaller documents have; in all others, everything.
-    repeated = cut.select("key", "doc_id", "row", "start", "end").join(distinct.select("key", "first"), "key")
-    whole = repeated.where("doc_id <> first").select("doc_id", "row", "start", "end")
-    partly = repeated.where("doc_id = first").join(earlier, "key").select("doc_id", "row", "start", F.inline("earlier")).select(
-        "doc_id", "row", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
-    spans = whole.unionByName(partly).groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        *more, copied = _common_anchors(distinct.join(large, "anchor", "left_semi"), folder, window)
+        reference, asked = reference.select("shard", "first", "words").unionByName(more[0]), asked.unionByName(more[1])
+    _write_automata(reference, folder, window)
+
+    found = _streamed(asked, folder, window)
+    found = stored(found if large.isEmpty() else found.unionByName(copied), folder, "found")
+    spans = (cut.select("key", "doc_id", "row", "start").join(found, "key").where("earliest < doc_id")
+             .groupBy("doc_id", "row").agg(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))).alias("spans")))
 
     def remove():
         def kept(doc_id, row, text, spans):
