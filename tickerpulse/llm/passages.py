@@ -5,8 +5,8 @@ in one shard, every window of words is filed under its anchor, the run of a few
 inside it with the smallest hash.  Anchors that only one document has need no comparing.
 Around each of the others its passage is cut out; passages of a shard make up its automaton,
 which knows for every run of words the first document that has it.  Automata lie in the shared
-folder, where any task can open them, so many tasks stream passages past one automaton.  A text
-that many documents share is streamed once for all of them.
+folder, where any task can open them, so many tasks stream passages past one automaton.  A
+passage that several documents have as it is counts as the first one's, and is streamed once.
 """
 
 from __future__ import annotations
@@ -60,39 +60,38 @@ def _write_automata(reference: DataFrame, folder: str, window: int) -> None:
 
 
 def _streamed(passages: DataFrame, folder: str, window: int) -> DataFrame:
-    """Parts of passages (``shard``, ``key``, ``last`` document, ``words``) that some document before the last one has.
+    """Parts of passages (``shard``, ``key``, ``first`` document, ``words``) that a document before the first one has.
 
-    Gives ``key``, ``from``, ``to`` and ``earliest``, the first document with every window of that part.
+    Gives ``key``, ``from`` and ``to``, in words.
     """
     def match():
         held: list = [None, None, None]
 
-        def parts(shard, key, last, words):
+        def parts(shard, key, first, words):
             if held[0] != shard:
                 with open_file(f"{folder}/automata/{shard}") as file:
                     held[:] = shard, *pickle.loads(file.read())
             at, out = 0, []
             for earliest, run in groupby(held[1].first_sources(word_hashes(words).tolist(), window, held[2])[window - 1:]):
                 n = sum(1 for _ in run)
-                if earliest is not None and earliest < last:
-                    out.append((key, at, at + n + window - 1, earliest))
+                if earliest is not None and earliest < first:
+                    out.append((key, at, at + n + window - 1))
                 at += n
             return out
 
         return parts
 
     # Neighbouring shards share a task, and a shard with many passages is dealt to several.
-    dealt = passages.select("shard", "key", "last", "words").repartitionByRange("shard", "key").sortWithinPartitions("shard")
-    return flat_map(dealt, match, "key binary, from int, to int, earliest long")
+    dealt = passages.select("shard", "key", "first", "words").repartitionByRange("shard", "key").sortWithinPartitions("shard")
+    return flat_map(dealt, match, "key binary, from int, to int")
 
 
-def _common_anchors(passages: DataFrame, folder: str, window: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """For anchors with too many passages for one shard: reference passages, passages to stream, and copied passages.
+def _common_anchors(passages: DataFrame, folder: str, window: int) -> tuple[DataFrame, DataFrame]:
+    """For anchors with too many passages for one shard: reference passages and passages to stream.
 
     What other passages have earlier can only stand in documents that are the first to have some
     window of several passages.  However many documents share a text, these are few.  They are cut
     into shards of bounded size, and every passage of the anchor is streamed past each of its shards.
-    A passage that several documents have as it is was in the first of them from end to end.
     """
     def windows():
         return lambda first, words: [(h, first) for h in np.unique(run_hashes(word_hashes(words), window)).view(np.int64).tolist()]
@@ -104,8 +103,7 @@ def _common_anchors(passages: DataFrame, folder: str, window: int) -> tuple[Data
     shard = F.xxhash64("anchor", "block").alias("shard")
     given = holders.join(blocks, "anchor").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
     asked = passages.join(blocks, "anchor").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    copied = passages.where("first < last").select("key", F.lit(0).alias("from"), F.size(F.split("words", " ")).alias("to"), F.col("first").alias("earliest"))
-    return given.select(shard, "first", "words"), asked.select(shard, "key", "last", "words"), copied
+    return given.select(shard, "first", "words"), asked.select(shard, "key", "first", "words")
 
 
 def drop_repeated_passages(docs: DataFrame, folder: str, window: int = 50) -> DataFrame:
@@ -132,26 +130,30 @@ def drop_repeated_passages(docs: DataFrame, folder: str, window: int = 50) -> Da
             for anchor, first, last in zip(*(x.tolist() for x in _anchored(text, window)), strict=True):
                 if anchor in anchors:
                     words = b" ".join([data[a:b].tobytes() for a, b in edges[first:last + window].tolist()])
-                    out.append((anchor, xxhash.xxh3_128_digest(words), doc_id, row, first, words.decode()))
+                    out.append((anchor, xxhash.xxh3_128_digest(words), doc_id, row, first, last + window, words.decode()))
             return out
 
         return cut
 
-    cut = stored(flat_map(docs.join(wanted, "doc_id"), passages, "anchor long, key binary, doc_id long, row long, start int, words string"), folder, "passages")
-    distinct = stored(cut.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.any_value("words").alias("words")), folder, "distinct")
-    shards = max(1, -(-distinct.count() // SHARD))
-    large = stored(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > SHARD).select("anchor"), folder, "large")
-    reference = asked = distinct.join(large, "anchor", "left_anti").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    asked = asked.select("shard", "key", "last", "words")
-    if not large.isEmpty():
-        *more, copied = _common_anchors(distinct.join(large, "anchor", "left_semi"), folder, window)
+    cut = stored(flat_map(docs.join(wanted, "doc_id"), passages, "anchor long, key binary, doc_id long, row long, start int, end int, words string"), folder, "passages")
+    distinct = stored(cut.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.any_value("words").alias("words")), folder, "distinct")
+    # An anchor with a single passage has nothing to compare.
+    several = stored(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), folder, "several")
+    shards, compared = max(1, -(-distinct.count() // SHARD)), distinct.join(several, "anchor")
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
+    reference = asked = compared.where(F.col("n") <= SHARD).select(shard, "key", "first", "words")
+    if not several.where(F.col("n") > SHARD).isEmpty():
+        more = _common_anchors(compared.where(F.col("n") > SHARD).drop("n"), folder, window)
         reference, asked = reference.select("shard", "first", "words").unionByName(more[0]), asked.unionByName(more[1])
     _write_automata(reference, folder, window)
-
-    found = _streamed(asked, folder, window)
-    found = stored(found if large.isEmpty() else found.unionByName(copied), folder, "found")
-    spans = (cut.select("key", "doc_id", "row", "start").join(found, "key").where("earliest < doc_id")
-             .groupBy("doc_id", "row").agg(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))).alias("spans")))
+    earlier = stored(_streamed(asked, folder, window), folder, "earlier")
+
+    # In its first document a passage loses what smaller documents have; in all others, everything.
+    repeated = cut.select("key", "doc_id", "row", "start", "end").join(distinct.select("key", "first"), "key")
+    whole = repeated.where("doc_id <> first").select("doc_id", "row", "start", "end")
+    partly = repeated.where("doc_id = first").join(earlier, "key").select(
+        "doc_id", "row", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
+    spans = whole.unionByName(partly).groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def remove():
         def kept(doc_id, row, text, spans):
