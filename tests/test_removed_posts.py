@@ -49,6 +49,8 @@ def test_a_ticker_and_a_day_without_posts_lose_their_rows(spark, scratch, events
         streams = [jobs.post_stream(spark, f"{scratch}/{name}", table.schema) for name, table in (("posts", posts), ("events", events))]
         counts = removals.stream_counts_with_deletions(*streams, stocks, scratch, f"{scratch}/ckpt")
     assert counts.count() and counts.where("day(day) < 20").count() == 0
+    # Spark itself keeps the posts' state; a Python call for every post takes hours on large feeds.
+    assert {r[0] for r in spark.read.format("state-metadata").load(f"{scratch}/ckpt").select("operatorName").collect()} == {"stateStoreSave"}
 
 
 def files(folder):
