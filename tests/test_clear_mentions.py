@@ -130,6 +130,14 @@ def test_coordinated_accounts(spark):
     assert (50, 51) in want and (51, 52) not in want and (60, 61) not in want and pairs_of(found) == want
 
 
+def test_meetings_of_accounts_are_shuffled_once(spark, monkeypatch, capsys):
+    mentions = spark.createDataFrame([("A", 1, dt.datetime(2026, 11, 2))], "Symbol string, author_id long, created_at timestamp")
+    keep = type(mentions).checkpoint
+    monkeypatch.setattr(type(mentions), "checkpoint", lambda frame, *args: (frame.explain(), keep(frame, *args))[1])
+    assert accounts.coordinated_accounts(mentions).count() == 0
+    assert capsys.readouterr().out.count("hashpartitioning(author_a#") == 1
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_coordinated_accounts_of_whole_tables(spark, scale):
     base = data_dir(scale)
