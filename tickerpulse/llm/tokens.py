@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,10 @@ from tickerpulse.llm import storage, wavelet
 
 #: Tokens after which a shard is closed.
 SHARD_TOKENS = 2_000_000
-#: Memory for encoded pieces; beyond it, and after each task, only the first ``LASTING`` pieces stay.
-#: Frequent pieces come first, and a worker process has other tasks to do as well.
-CACHE_BYTES, LASTING = 100_000_000, 100_000
-#: What an entry takes beside its characters and ids.
-ENTRY_BYTES = 200
+#: Memory for encoded pieces.  Beyond it, only the most used ones stay, in half of it.
+CACHE_BYTES = 40_000_000
+#: What a piece takes beside its characters and ids: where both end, and its uses.
+ENTRY_BYTES = 24
 #: Documents, and characters, whose new pieces are encoded together.
 TOGETHER, CHARACTERS = 2_000, 4_000_000
 #: A space that is followed by white space, or that ends the text.
@@ -43,7 +42,8 @@ class PieceEncoder:
     another character, so a text may be cut there and the pieces encoded apart.
     Words repeat, and looking up a piece is far cheaper than encoding it again.
     For the same reason, new pieces are encoded as one text: a piece begins
-    wherever a token begins with a space.
+    wherever a token begins with a space.  Known pieces lie in Arrow arrays, which
+    are small enough for a worker process to keep from task to task.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -56,64 +56,70 @@ class PieceEncoder:
         self.dtype = np.dtype("<u2" if self.bits <= 16 else "<u4")
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how the vocabulary writes a space
-        self.known: dict[str, bytes] = {"": b""}  # only a text's first piece can be empty
-        self.size = 0
+        # Pieces, the ids of each and how often it was used.  Only a text's first piece can be empty.
+        self.known, self.ids, self.uses = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary()), np.zeros(1, np.int64)
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, dtype=self.dtype) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[str]) -> list[bytes]:
+    def _learn(self, pieces: pa.Array) -> None:
         """Find and remember the ids of ``pieces``, each with a space before it."""
-        ids = self._ids([" " + " ".join(pieces)])[0]
+        texts = pieces.to_numpy(zero_copy_only=False)
+        # With a space inside, a piece cannot be told from two.
+        whole = pc.invert(pc.match_substring(pieces, " ")).to_numpy(zero_copy_only=False)
+        ids = self._encoded([" " + " ".join(texts[whole])])[0]
         cuts = np.flatnonzero(self.opens[ids])
-        if len(cuts) == len(pieces) and cuts[0] == 0:
-            data, width = ids.tobytes(), self.dtype.itemsize
-            ends = [*(cuts[1:] * width).tolist(), len(data)]
-            found = [data[a:b] for a, b in zip((cuts * width).tolist(), ends, strict=True)]
-        else:
-            found = [x.tobytes() for x in self._ids([" " + x for x in pieces])]
-        self.known.update(zip(pieces, found, strict=True))
-        self.size += sum(map(len, pieces)) + sum(map(len, found)) + ENTRY_BYTES * len(pieces)
-        return found
-
-    def trim(self) -> None:
-        """Forget all pieces but the first ones."""
-        self.known = dict(islice(self.known.items(), LASTING))
-        self.size = sum(len(piece) + len(ids) + ENTRY_BYTES for piece, ids in self.known.items())
+        if len(cuts) != np.count_nonzero(whole) or len(cuts) and cuts[0]:
+            whole[:], cuts, ids = False, cuts[:0], ids[:0]
+        ends = np.append(cuts, len(ids)) * self.dtype.itemsize
+        found = pa.concat_arrays([
+            pa.Array.from_buffers(pa.large_binary(), len(cuts), [None, pa.py_buffer(ends), pa.py_buffer(ids)]),
+            pa.array([x.tobytes() for x in self._encoded([" " + x for x in texts[~whole]])], pa.large_binary())])
+        self.known, self.uses = pa.concat_arrays([self.known, pieces]), np.append(self.uses, np.zeros(len(texts), np.int64))
+        self.ids = pa.concat_arrays([self.ids, found.take(pa.array(np.argsort(np.argsort(~whole, kind="stable"))))])
+
+    def _trim(self) -> None:
+        """Forget the least used pieces once all of them take more than ``CACHE_BYTES``."""
+        sizes = pc.add(pc.binary_length(self.known), pc.binary_length(self.ids)).to_numpy() + ENTRY_BYTES
+        if sizes.sum() > CACHE_BYTES:
+            order = np.argsort(self.uses[1:], kind="stable")[::-1] + 1  # of equals, the newest first
+            stay = np.append(0, order[np.cumsum(sizes[order]) <= CACHE_BYTES // 2])
+            self.known, self.ids, self.uses = self.known.take(pa.array(stay)), self.ids.take(pa.array(stay)), self.uses[stay]
+
+    def _pieces(self, texts: list[str]) -> pa.Array:
+        """Each text's pieces, without the spaces between them."""
+        odd = [i for i, t in enumerate(texts) if _ODD_SPACE.search(t)]
+        if not odd:
+            return pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        texts = texts.copy()
+        cut = [_CUT.split(texts[i]) for i in odd]
+        for i in odd:
+            texts[i] = ""
+        plain = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        places = np.arange(len(texts))
+        places[odd] = len(texts) + np.arange(len(odd))
+        return pa.concat_arrays([plain, pa.array([[start, *(x[1:] for x in rest)] for start, *rest in cut], plain.type)]).take(pa.array(places))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian integers of ``dtype``.
 
         A special token's string in a text becomes that token, as the tokenizer has it.
         """
-        if self.size > CACHE_BYTES:
-            self.trim()
-        odd = [i for i, t in enumerate(texts) if _ODD_SPACE.search(t)]
-        plain = pc.split_pattern(pa.array(["" if i in odd else t for i, t in enumerate(texts)] if odd else texts, pa.large_string()), " ")
-        pieces = plain.flatten().dictionary_encode()
-        words, codes, ends = pieces.dictionary.to_pylist(), pieces.indices.to_numpy().astype(np.int64), plain.offsets.to_numpy()
-        known = list(map(self.known.get, words))
-        if new := [i for i, ids in enumerate(known) if ids is None]:
-            for i, ids in zip(new, self._learn([words[i] for i in new]), strict=True):
-                known[i] = ids
+        cut, before = self._pieces(texts), len(self.known)
+        # Known pieces come first, so each has its place in them as its code, and new ones have the next.
+        pieces = pa.concat_arrays([self.known, cut.flatten()]).dictionary_encode()
+        codes, ends = pieces.indices.to_numpy()[before:].copy(), cut.offsets.to_numpy()
+        if len(pieces.dictionary) > before:
+            self._learn(pieces.dictionary[before:])
+        self.uses += np.bincount(codes, minlength=len(self.uses))
         # Where a text begins, no space stands before its first piece.
         first = ends[:-1]
-        starts = self._ids([words[c] for c in codes[first].tolist()])
-        codes[first] = np.arange(len(words), len(words) + len(texts))
-        found = [np.frombuffer(b"".join(known), self.dtype), *starts]
-        sizes = np.concatenate([np.fromiter(map(len, known), np.int64, len(known)) // self.dtype.itemsize, [len(x) for x in starts]]).astype(np.int64)
-        count = sizes[codes]
-        places = np.concatenate([[0], np.cumsum(count)])
-        ids = np.concatenate(found)[np.repeat((np.cumsum(sizes) - sizes)[codes] - places[:-1], count) + np.arange(places[-1])]
-        bounds = places[ends].tolist()
-        encoded = [ids[x:y].tobytes() for x, y in pairwise(bounds)]
-        for i in odd:
-            start, *rest = _CUT.split(texts[i])
-            rest = [x[1:] for x in rest]
-            if new := list(set(rest).difference(self.known)):
-                self._learn(new)
-            encoded[i] = self._ids([start])[0].tobytes() + b"".join([self.known[x] for x in rest])
-        return encoded
+        starts = self._encoded(pieces.dictionary.take(pa.array(codes[first])).to_pylist())
+        codes[first] = len(self.known) + np.arange(len(texts))
+        ids = pa.concat_arrays([self.ids, pa.array([x.tobytes() for x in starts], pa.large_binary())]).take(pa.array(codes))
+        bounds, data = np.frombuffer(ids.buffers()[1], np.int64)[ends].tolist(), ids.buffers()[2]
+        self._trim()
+        return [data[x:y].to_pybytes() for x, y in pairwise(bounds)]
 
 
 @lru_cache(1)
@@ -168,7 +174,6 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, folder: str, end_id
                     ids, parts, size, made = [], [], 0, made + 1
         if ids:
             yield close()
-        encoder.trim()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     manifest = ordered.mapInArrow(write, "shard long, path string, documents long, tokens long")
