@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.rows import flat_map
-from tickerpulse.llm.storage import new_file, open_file, stored
+from tickerpulse.llm.storage import Compressed, new_file, open_file, stored
 from tickerpulse.llm.suffix_automaton import SuffixAutomaton
 from tickerpulse.llm.words import bounds, run_hashes, word_hashes
 
 #: Words of an anchor, and passages in a shard.
 ANCHOR, SHARD = 10, 2000
+#: Bits for each id in a bitmap of ids, and ids up to which tasks are given one (64 MB).
+BITS, MARKED = 16, 32_000_000
 
 
 def _anchored(text: str | None, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,6 +48,23 @@ def _anchored(text: str | None, window: int) -> tuple[np.ndarray, np.ndarray, np
     return least[first].view(np.int64), first, np.concatenate([first[1:], [len(least)]]) - 1
 
 
+def _marked(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """``rows`` with ``marked``: true where ``ids`` has the value of column ``name``, and for few others.
+
+    Texts are long, so only those of marked rows should be shuffled to a join with ``ids``.
+    """
+    count = ids.count()
+    if count > MARKED:
+        return rows.withColumn("marked", F.lit(True))
+    place = F.pmod(F.xxhash64(name), F.lit(BITS * max(count, 1)))
+    bitmaps = ids.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit")).groupBy("part").agg(
+        F.bitmap_construct_agg("bit").alias("bits"))
+    bit = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(byte.bitwiseAND(F.element_at(F.array(*(F.lit(1 << i) for i in range(8))), bit % 8 + 1)) != 0, F.lit(False))
+    return rows.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bitmaps), "part", "left").select(*rows.columns, marked.alias("marked"))
+
+
 def _write_automata(reference: DataFrame, folder: str, window: int) -> None:
     """One file per ``shard``, with the automaton of its passages (``first`` document, ``words``)."""
     def write(table: pa.Table) -> pa.Table:
@@ -53,7 +72,7 @@ def _write_automata(reference: DataFrame, folder: str, window: int) -> None:
         for first, words in zip(table["first"].to_pylist(), table["words"].to_pylist(), strict=True):
             automaton.add(word_hashes(words).tolist(), first)
         with new_file(f"{folder}/automata/{table['shard'][0].as_py()}") as out:
-            out.write(pickle.dumps((automaton, automaton.smallest_sources(window))))
+            out.write(pickle.dumps(Compressed((automaton, automaton.smallest_sources(window)))))
         return table.select(["shard"]).slice(0, 1)
 
     stored(reference.select("shard", "first", "words").groupBy("shard").applyInArrow(write, "shard long"), folder, "automata-written")
@@ -122,7 +141,7 @@ def drop_repeated_passages(docs: DataFrame, folder: str, window: int = 50) -> Da
 
     filed = stored(flat_map(docs, anchors, "doc_id long, anchor long"), folder, "anchors")
     common = filed.groupBy("anchor").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x <> y").select("anchor")
-    wanted = filed.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    wanted = stored(filed.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), folder, "wanted")
 
     def passages():
         def cut(doc_id, row, text, anchors):
@@ -135,11 +154,13 @@ def drop_repeated_passages(docs: DataFrame, folder: str, window: int = 50) -> Da
 
         return cut
 
-    cut = stored(flat_map(docs.join(wanted, "doc_id"), passages, "anchor long, key binary, doc_id long, row long, start int, end int, words string"), folder, "passages")
-    distinct = stored(cut.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.any_value("words").alias("words")), folder, "distinct")
+    cut = stored(flat_map(_marked(docs, wanted, "doc_id").where("marked").drop("marked").join(wanted.hint("merge"), "doc_id"), passages, "anchor long, key binary, doc_id long, row long, start int, end int, words string"), folder, "passages")
+    distinct = stored(cut.groupBy("anchor", "key").agg(F.min("doc_id").alias("first")), folder, "distinct")
     # An anchor with a single passage has nothing to compare.
     several = stored(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), folder, "several")
-    shards, compared = max(1, -(-distinct.count() // SHARD)), distinct.join(several, "anchor")
+    compared = stored(_marked(cut, several, "anchor").where("marked").groupBy("anchor", "key").agg(
+        F.min("doc_id").alias("first"), F.any_value("words").alias("words")).join(several, "anchor"), folder, "compared")
+    shards = max(1, -(-distinct.count() // SHARD))
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
     reference = asked = compared.where(F.col("n") <= SHARD).select(shard, "key", "first", "words")
     if not several.where(F.col("n") > SHARD).isEmpty():
@@ -153,7 +174,7 @@ def drop_repeated_passages(docs: DataFrame, folder: str, window: int = 50) -> Da
     whole = repeated.where("doc_id <> first").select("doc_id", "row", "start", "end")
     partly = repeated.where("doc_id = first").join(earlier, "key").select(
         "doc_id", "row", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
-    spans = whole.unionByName(partly).groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = stored(whole.unionByName(partly).groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "end")).alias("spans")), folder, "spans")
 
     def remove():
         def kept(doc_id, row, text, spans):
@@ -166,4 +187,7 @@ def drop_repeated_passages(docs: DataFrame, folder: str, window: int = 50) -> Da
 
         return kept
 
-    return flat_map(docs.join(spans, ["doc_id", "row"], "left"), remove, "doc_id long, text string, n_words long, n_removed long")
+    marked = _marked(docs, spans, "doc_id")
+    untouched = marked.where("not marked").drop("marked").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    joined = marked.where("marked").drop("marked").join(spans.hint("merge"), ["doc_id", "row"], "left")
+    return flat_map(joined.unionByName(untouched), remove, "doc_id long, text string, n_words long, n_removed long")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import io
+import pickle
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
@@ -24,6 +26,21 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _unpacked(size: int, data: bytes) -> object:
+    return pickle.loads(pa.decompress(data, size, "zstd"))
+
+
+class Compressed:
+    """Is pickled in compressed form, and loaded as the bare ``value``."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self):
+        data = pickle.dumps(self.value, pickle.HIGHEST_PROTOCOL)
+        return _unpacked, (len(data), pa.compress(data, "zstd", asbytes=True))
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:/"):
         return fs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
